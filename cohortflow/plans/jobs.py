@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import DEFAULT_CONFIG, FlowConfig
+from ..operators import audits as au
+from ..operators import cohorts as co
 from ..operators import flows as fl
 from ..operators import history as hi
 from ..operators import panel as pa
@@ -178,3 +180,130 @@ def heavy_hitter_communes(
     spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     return hi.heavy_hitter_communes(read_table(spark, data_dir, "secondary_enrolment"), config)
+
+
+# Student-level analyses.
+
+def _student_histories(spark: SparkSession, data_dir: str, config: FlowConfig) -> DataFrame:
+    r = _regs(spark, data_dir)
+    rows = pa.panel_rows(r.primary, r.secondary, config).where("ele_id IS NOT NULL")
+    return co.student_histories(rows.select("school_year_start", "ele_id", "grade"))
+
+
+def _student_rows(spark: SparkSession, data_dir: str, config: FlowConfig) -> DataFrame:
+    return co.student_rows(_student_histories(spark, data_dir, config))
+
+
+def student_gap_years(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
+    return co.student_gap_years(_student_histories(spark, data_dir, config))
+
+
+def grade_transition_matrix(
+    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    return co.grade_transition_matrix(_student_rows(spark, data_dir, config))
+
+
+def progression_rates(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
+    return co.progression_rates(_student_rows(spark, data_dir, config), config)
+
+
+def repeat_rate_by_grade(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
+    return co.repeat_rate_by_grade(_student_rows(spark, data_dir, config), config)
+
+
+def system_exits(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
+    return co.system_exits(_student_rows(spark, data_dir, config), config)
+
+
+def system_entries(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
+    return co.system_entries(_student_rows(spark, data_dir, config), config)
+
+
+def same_year_grade_conflicts(
+    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    r = _regs(spark, data_dir)
+    return co.same_year_grade_conflicts(pa.panel_rows(r.primary, r.secondary, config))
+
+
+def commune_moves(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
+    r = _regs(spark, data_dir)
+    return co.commune_moves(pa.panel_rows(r.primary, r.secondary, config))
+
+
+def national_grade_headcount(
+    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    return co.national_grade_headcount(enrolment_panel(spark, data_dir, config))
+
+
+def commune_grade_cube(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
+    return co.commune_grade_cube(enrolment_panel(spark, data_dir, config), config)
+
+
+def cohort_survival(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
+    return co.cohort_survival(read_table(spark, data_dir, "secondary_enrolment"), config)
+
+
+def primary_secondary_transition(
+    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    r = _regs(spark, data_dir)
+    return co.primary_secondary_transition(r.primary, r.secondary, config)
+
+
+# Register audits.
+
+def _tagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    r = _regs(spark, data_dir)
+    return au.tagged_registers(r.primary, r.secondary)
+
+
+def unmatched_residence_audit(
+    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    return au.unmatched_residence_audit(_tagged(spark, data_dir), config)
+
+
+def unknown_commune_audit(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
+    return au.unknown_commune_audit(_tagged(spark, data_dir), read_table(spark, data_dir, "communes"))
+
+
+def commune_dimension_audit(
+    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    return au.commune_dimension_audit(read_table(spark, data_dir, "communes"))
+
+
+def late_load_audit(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
+    return au.late_load_audit(_tagged(spark, data_dir))
+
+
+def register_quality_report(
+    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    return au.register_quality_report(_tagged(spark, data_dir))
+
+
+def register_snapshot_as_of(
+    spark: SparkSession,
+    data_dir: str,
+    config: FlowConfig = DEFAULT_CONFIG,
+    as_of: str | None = None,
+) -> DataFrame:
+    """Register headcounts as loaded by ``as_of`` (default: the cutoff of the base school year)."""
+    from pyspark.sql import functions as F
+
+    moment = (
+        F.to_timestamp(F.lit(as_of))
+        if as_of is not None
+        else au.school_year_cutoff(F.lit(config.base_year))
+    )
+    return au.register_snapshot_as_of(_tagged(spark, data_dir), moment, config)
+
+
+def approx_distinct_students(
+    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    return au.approx_distinct_students(_tagged(spark, data_dir), config)
