@@ -8,6 +8,7 @@ from .registers import (
     SECONDARY_SCHEMA,
     Registers,
     read_catalog_table,
+    read_stream,
     read_table,
     table_path,
 )
@@ -20,6 +21,7 @@ __all__ = [
     "SECONDARY_SCHEMA",
     "Registers",
     "read_catalog_table",
+    "read_stream",
     "read_table",
     "table_path",
 ]

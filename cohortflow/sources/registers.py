@@ -94,3 +94,24 @@ class Registers:
             secondary=read_table(spark, data_dir, "secondary_enrolment"),
             communes=read_table(spark, data_dir, "communes"),
         )
+
+
+def read_stream(
+    spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Read table ``name`` from ``data_dir`` as a stream of its files, with the declared schema.
+
+    A table stored as a folder streams its files as they arrive; a table
+    stored as one file streams that file. ``max_files_per_trigger`` bounds
+    the size of a micro-batch.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    path = table_path(data_dir, name)
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
+        return reader.option("pathGlobFilter", jpath.getName()).parquet(jpath.getParent().toString())
+    return reader.parquet(path)

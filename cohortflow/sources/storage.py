@@ -35,7 +35,7 @@ def shared_root(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="cohortflow-")
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -100,3 +100,122 @@ def read_latest(spark: SparkSession, table_root: str, schema=None) -> DataFrame
         return None
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path)
+
+
+def input_fingerprint(spark: SparkSession, *frames: DataFrame, extra: tuple[str, ...] = ()) -> str:
+    """Digest of the files behind ``frames`` (path, length, modification time) and ``extra``.
+
+    Only file metadata is listed on the driver, never data, so a rerun over
+    unchanged inputs maps to the same label and can reuse a finished output.
+    """
+    entries = list(extra)
+    for df in frames:
+        for path in sorted(df.inputFiles()):
+            fs, jpath = _fs(spark, path)
+            status = fs.getFileStatus(jpath)
+            entries.append(f"{path}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha1("\x00".join(entries).encode()).hexdigest()[:20]
+
+
+def complete_version(spark: SparkSession, table_root: str, label: str) -> str | None:
+    """Path of a complete version of the table carrying ``label``, or None."""
+    fs, root = _fs(spark, table_root)
+    if not fs.exists(root):
+        return None
+    jvm = spark.sparkContext._jvm
+    prefix = f"{VERSION_PREFIX}{label}-"
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                return status.getPath().toString()
+    return None
+
+
+def publish_once(
+    spark: SparkSession,
+    df: DataFrame,
+    table_root: str,
+    label: str,
+    partition_by: list[str] | None = None,
+) -> str:
+    """Write ``df`` as the version ``label`` of the table unless it is already complete.
+
+    A run that stopped half-way left only an incomplete folder, which readers
+    ignore; the rerun writes a fresh folder with the same content. Returns
+    the path of the complete version.
+    """
+    done = complete_version(spark, table_root, label)
+    if done is not None:
+        return done
+    return write_version(df, table_root, label, partition_by)
+
+
+BATCH_PREFIX = "batch-"
+
+
+def append_batch(spark: SparkSession, df: DataFrame, table_root: str, batch_id: int) -> str:
+    """Append ``df`` to the table as the part of micro-batch ``batch_id``, exactly once.
+
+    A streaming query replays an unfinished batch with the same id and the
+    same rows after a restart; if the part of that id is already complete it
+    is kept and nothing is written, otherwise a fresh folder is written and an
+    incomplete one is left for readers to ignore.
+    """
+    fs, root = _fs(spark, table_root)
+    jvm = spark.sparkContext._jvm
+    prefix = f"{BATCH_PREFIX}{batch_id:012d}-"
+    if fs.exists(root):
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(prefix):
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                    return status.getPath().toString()
+    path = f"{table_root.rstrip('/')}/{prefix}{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def complete_batches(spark: SparkSession, table_root: str) -> list[str]:
+    """Paths of the complete parts of an appended table, one per batch id, in batch order."""
+    fs, root = _fs(spark, table_root)
+    if not fs.exists(root):
+        return []
+    jvm = spark.sparkContext._jvm
+    parts: dict[str, str] = {}
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith(BATCH_PREFIX)):
+            continue
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        batch = name[len(BATCH_PREFIX):].rsplit("-", 1)[0]
+        parts.setdefault(batch, status.getPath().toString())
+    return [parts[b] for b in sorted(parts)]
+
+
+def read_appended(spark: SparkSession, table_root: str, schema) -> DataFrame:
+    """All complete parts of an appended table; an empty frame of ``schema`` if there are none."""
+    parts = complete_batches(spark, table_root)
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*parts)
+
+
+def latest_version_before(spark: SparkSession, table_root: str, label: str) -> str | None:
+    """Path of the newest complete version whose label sorts before ``label``."""
+    fs, root = _fs(spark, table_root)
+    if not fs.exists(root):
+        return None
+    jvm = spark.sparkContext._jvm
+    best = None
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith(VERSION_PREFIX)):
+            continue
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        key = name[len(VERSION_PREFIX):].rsplit("-", 1)[0]
+        if key < label and (best is None or key > best[0]):
+            best = (key, status.getPath().toString())
+    return None if best is None else best[1]

@@ -29,10 +29,8 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="cohortflow-test-")
-        session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cohortflow-test-"))
     yield session
     session.stop()
 
@@ -55,6 +53,8 @@ def odd_dir():
 @pytest.fixture()
 def scratch(spark):
     """A fresh folder under the session's checkpoint folder."""
-    root = spark.conf.get("spark.checkpoint.dir").replace("file:", "")
+    from cohortflow.sources.storage import shared_root
+
+    root = shared_root(spark).replace("file:", "")
     os.makedirs(root, exist_ok=True)
     return tempfile.mkdtemp(prefix="t-", dir=root)
