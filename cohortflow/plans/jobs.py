@@ -6,6 +6,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..config import DEFAULT_CONFIG, FlowConfig
@@ -13,10 +15,14 @@ from ..operators import audits as au
 from ..operators import cohorts as co
 from ..operators import flows as fl
 from ..operators import history as hi
+from ..operators import markov as mk
 from ..operators import panel as pa
 from ..operators import projection as pr
+from ..operators import regression as rg
 from ..operators import report as rp
+from ..operators import risk as rk
 from ..sources import Registers, read_table
+from . import backtest as bt
 from . import forecast as fc
 
 
@@ -307,3 +313,42 @@ def approx_distinct_students(
     spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     return au.approx_distinct_students(_tagged(spark, data_dir), config)
+
+
+# Models and backtests.
+
+def markov_grade_projection(
+    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Headcount per commune and grade for the forecast years from repeated transition probabilities."""
+    return mk.markov_projection(enrolment_panel(spark, data_dir, config), config)
+
+
+def difference_regression_forecast(
+    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Commune headcount forecast from a line fitted to the yearly headcount differences."""
+    return rg.difference_regression_forecast(headcount_history(spark, data_dir, config), config)
+
+
+def _model_panel(spark: SparkSession, data_dir: str, config: FlowConfig) -> DataFrame:
+    """Known students' distinct (year, grade) rows over all history years."""
+    r = _regs(spark, data_dir)
+    wide = replace(config, first_panel_year=config.first_history_year)
+    return pa.student_panel(r.primary, r.secondary, wide)
+
+
+def dropout_risk_model(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each base-year student's probability of leaving the school system next year."""
+    return rk.risk_scores(_model_panel(spark, data_dir, config), "left", config)
+
+
+def repeat_risk_model(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each base-year student's probability of repeating the grade next year."""
+    return rk.risk_scores(_model_panel(spark, data_dir, config), "repeated", config)
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Forecasts from two years before the base year beside the actual headcount of the later years."""
+    r = _regs(spark, data_dir)
+    return bt.forecast_backtest(r.primary, r.secondary, config)

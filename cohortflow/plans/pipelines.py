@@ -10,15 +10,19 @@ table. Every job returns the table it wrote, read back.
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, FlowConfig
 from ..operators import audits as au
 from ..operators import corrections as cr
+from ..operators import flows as fl
+from ..operators import history as hi
 from ..operators import validation as va
-from ..sources import Registers, read_table
+from ..sources import Registers, read_table, table_path
 from ..sources import storage as st
 from . import forecast as fc
 
@@ -112,3 +116,45 @@ def forecast_publish(
     )
     path = st.publish_once(spark, report.repartition(1), folder, label)
     return spark.read.parquet(path).select(*report.columns)
+
+
+def incremental_year_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    config: FlowConfig = DEFAULT_CONFIG,
+    output_root: str | None = None,
+    new_year: int | None = None,
+) -> DataFrame:
+    """Append a newly delivered school year to the register store and refresh the outputs.
+
+    The store keeps each register as an append-only table of parts: the
+    years before ``new_year`` form the first part, written once, and each
+    delivered year is a part of its own, so a delivery writes only its own
+    rows and a repeated delivery of the same year is not appended twice.
+    The registers in ``data_dir`` stand for what has been delivered; their
+    rows of ``new_year`` are the new delivery (default: the configured base
+    year). Flows, history and the enrolment report are then recomputed from
+    the store with ``new_year`` as base year and written as versions labelled
+    by the store's parts. Returns the refreshed report.
+    """
+    year = config.base_year if new_year is None else new_year
+    run_config = config if year == config.base_year else config.with_base_year(year)
+    root = _root(spark, output_root)
+    raw = Registers.load(spark, data_dir)
+    source = hashlib.sha1(table_path(data_dir, "primary_enrolment").encode()).hexdigest()[:16]
+    store = f"{root}/register_store/{source}"
+    stored = {}
+    for name, df in (("primary_enrolment", raw.primary), ("secondary_enrolment", raw.secondary)):
+        table = f"{store}/{name}"
+        if not st.complete_batches(spark, table):
+            st.append_part(spark, df.where(F.col("school_year_start") < year), table, f"upto-{year - 1}")
+        st.append_part(spark, df.where(F.col("school_year_start") == year), table, f"year-{year}")
+        stored[name] = st.read_appended(spark, table, df.schema)
+    primary, secondary = stored["primary_enrolment"], stored["secondary_enrolment"]
+    label = st.input_fingerprint(spark, primary, secondary, raw.communes, extra=(_config_tag(run_config),))
+    model = fc.flow_model(primary, secondary, run_config)
+    st.publish_once(spark, fl.flow_table(model.flows, run_config), f"{root}/flow_table", label)
+    st.publish_once(spark, hi.history_pivot(secondary, run_config), f"{root}/history_pivot", label)
+    report = fc.enrolment_report(primary, secondary, raw.communes, run_config)
+    path = st.publish_once(spark, report.repartition(1), f"{root}/enrolment_report", label)
+    return spark.read.parquet(path).select(*report.columns)

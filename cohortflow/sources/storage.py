@@ -162,20 +162,34 @@ def append_batch(spark: SparkSession, df: DataFrame, table_root: str, batch_id:
     is kept and nothing is written, otherwise a fresh folder is written and an
     incomplete one is left for readers to ignore.
     """
-    fs, root = _fs(spark, table_root)
-    jvm = spark.sparkContext._jvm
-    prefix = f"{BATCH_PREFIX}{batch_id:012d}-"
-    if fs.exists(root):
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(prefix):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    return status.getPath().toString()
-    path = f"{table_root.rstrip('/')}/{prefix}{uuid.uuid4().hex[:8]}"
+    return append_part(spark, df, table_root, f"{batch_id:012d}")
+
+
+def append_part(spark: SparkSession, df: DataFrame, table_root: str, key: str) -> str:
+    """Append ``df`` as the part ``key`` of the table unless that part is already complete."""
+    done = complete_part(spark, table_root, key)
+    if done is not None:
+        return done
+    path = f"{table_root.rstrip('/')}/{BATCH_PREFIX}{key}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
+def complete_part(spark: SparkSession, table_root: str, key: str) -> str | None:
+    """Path of the complete part ``key`` of an appended table, or None."""
+    fs, root = _fs(spark, table_root)
+    if not fs.exists(root):
+        return None
+    jvm = spark.sparkContext._jvm
+    prefix = f"{BATCH_PREFIX}{key}-"
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                return status.getPath().toString()
+    return None
+
+
 def complete_batches(spark: SparkSession, table_root: str) -> list[str]:
     """Paths of the complete parts of an appended table, one per batch id, in batch order."""
     fs, root = _fs(spark, table_root)
