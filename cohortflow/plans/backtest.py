@@ -64,3 +64,22 @@ def forecast_backtest(
         err.alias("error"),
         F.when(act != 0, F.abs(err) / act).alias("abs_pct_error"),
     )
+
+
+def accuracy_summary(backtest: DataFrame) -> DataFrame:
+    """Per method and horizon: communes, actual and forecast totals, weighted and mean absolute percentage error.
+
+    ``wape`` is the sum of absolute errors over the sum of actual headcounts;
+    ``mape`` averages ``abs_pct_error`` over communes with a non-zero actual.
+    """
+    return (
+        backtest.withColumn("horizon", F.col("school_year_start") - F.col("base_year"))
+        .groupBy("method", "base_year", "horizon")
+        .agg(
+            F.count(F.lit(1)).alias("communes"),
+            F.sum("actual").alias("actual"),
+            F.sum("forecast").alias("forecast"),
+            (F.sum(F.abs("error")) / F.sum("actual")).alias("wape"),
+            F.avg("abs_pct_error").alias("mape"),
+        )
+    )

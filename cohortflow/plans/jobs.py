@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..config import DEFAULT_CONFIG, FlowConfig
 from ..operators import audits as au
 from ..operators import cohorts as co
+from ..operators import corrections as cr
 from ..operators import flows as fl
 from ..operators import history as hi
 from ..operators import markov as mk
@@ -352,3 +353,22 @@ def forecast_backtest(spark: SparkSession, data_dir: str, config: FlowConfig = D
     """Forecasts from two years before the base year beside the actual headcount of the later years."""
     r = _regs(spark, data_dir)
     return bt.forecast_backtest(r.primary, r.secondary, config)
+
+
+def forecast_accuracy_summary(
+    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Backtest errors of each forecast method summarised per horizon."""
+    return bt.accuracy_summary(forecast_backtest(spark, data_dir, config))
+
+
+def corrected_enrolment_report(
+    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The enrolment report computed on the registers after the correction feed is applied."""
+    r = _regs(spark, data_dir)
+    winners = cr.winning_corrections(read_table(spark, data_dir, "register_corrections"))
+    corrected = cr.apply_corrections(au.tagged_registers(r.primary, r.secondary), winners)
+    return fc.enrolment_report(
+        cr.native_register(corrected, "primary"), cr.native_register(corrected, "secondary"), r.communes, config
+    )

@@ -96,6 +96,11 @@ class Registers:
         )
 
 
+# Files per micro-batch unless the caller says otherwise: a first run over a large
+# table is split into bounded batches instead of one batch holding the whole table.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
+
 def read_stream(
     spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -105,9 +110,8 @@ def read_stream(
     stored as one file streams that file. ``max_files_per_trigger`` bounds
     the size of a micro-batch.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = DEFAULT_FILES_PER_TRIGGER if max_files_per_trigger is None else max_files_per_trigger
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files)
     path = table_path(data_dir, name)
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -225,3 +225,18 @@ def test_forecast_publish_writes_dated_report(spark, sf_dir, scratch):
     assert len([v for v in os.listdir(folder) if v.startswith("version-")]) == 1
     pl.forecast_publish(spark, sf_dir, output_root=scratch, run_date=day)
     assert len([v for v in os.listdir(folder) if v.startswith("version-")]) == 1
+
+
+def test_accuracy_summary_recomputes_from_backtest_rows(spark, sf_dir):
+    rows = jobs.forecast_backtest(spark, sf_dir).collect()
+    groups = defaultdict(list)
+    for r in rows:
+        groups[(r.method, r.base_year, r.school_year_start - r.base_year)].append(r)
+    got = {(s.method, s.base_year, s.horizon): s for s in jobs.forecast_accuracy_summary(spark, sf_dir).collect()}
+    assert set(got) == set(groups)
+    for key, rs in groups.items():
+        s = got[key]
+        assert s.communes == len(rs) and s.actual == sum(r.actual for r in rs)
+        assert math.isclose(s.wape, sum(abs(r.error) for r in rs) / sum(r.actual for r in rs), rel_tol=1e-9)
+        pct = [r.abs_pct_error for r in rs if r.abs_pct_error is not None]
+        assert math.isclose(s.mape, sum(pct) / len(pct), rel_tol=1e-9)
