@@ -27,6 +27,11 @@ from ..sources import storage as st
 from . import forecast as fc
 
 CLEAN_COLUMNS = ["register", "school_year_start", "ele_id", "com_id", "grade", "loaded_at"]
+REGISTERS = ("primary_enrolment", "secondary_enrolment")
+
+
+def _tables(data_dir: str, names) -> list[str]:
+    return [table_path(data_dir, n) for n in names]
 
 
 def _root(spark: SparkSession, output_root: str | None) -> str:
@@ -54,7 +59,7 @@ def register_load(
     primary = read_table(spark, data_dir, "primary_enrolment")
     secondary = read_table(spark, data_dir, "secondary_enrolment")
     judged = va.judged(au.tagged_registers(primary, secondary), config)
-    label = st.input_fingerprint(spark, primary, secondary, extra=("register_load", _config_tag(config)))
+    label = st.input_fingerprint(spark, *_tables(data_dir, REGISTERS), extra=("register_load", _config_tag(config)))
     root = _root(spark, output_root)
     clean_path = st.publish_once(
         spark, va.clean_rows(judged, config), f"{root}/clean_register", label, ["school_year_start"]
@@ -85,7 +90,9 @@ def register_correction_merge(
     secondary = read_table(spark, data_dir, "secondary_enrolment")
     corrections = read_table(spark, data_dir, "register_corrections")
     corrected = cr.apply_corrections(au.tagged_registers(primary, secondary), cr.winning_corrections(corrections))
-    label = st.input_fingerprint(spark, primary, secondary, corrections, extra=("register_correction_merge",))
+    label = st.input_fingerprint(
+        spark, *_tables(data_dir, (*REGISTERS, "register_corrections")), extra=("register_correction_merge",)
+    )
     path = st.publish_once(
         spark, corrected, f"{_root(spark, output_root)}/corrected_registers", label, ["register", "school_year_start"]
     )
@@ -112,7 +119,7 @@ def forecast_publish(
         f"{_root(spark, output_root)}/forecast/base_year={config.base_year}/horizon={config.horizon}/run_date={day}"
     )
     label = st.input_fingerprint(
-        spark, regs.primary, regs.secondary, regs.communes, extra=("forecast_publish", _config_tag(config))
+        spark, *_tables(data_dir, (*REGISTERS, "communes")), extra=("forecast_publish", _config_tag(config))
     )
     path = st.publish_once(spark, report.repartition(1), folder, label)
     return spark.read.parquet(path).select(*report.columns)
@@ -151,7 +158,13 @@ def incremental_year_refresh(
         st.append_part(spark, df.where(F.col("school_year_start") == year), table, f"year-{year}")
         stored[name] = st.read_appended(spark, table, df.schema)
     primary, secondary = stored["primary_enrolment"], stored["secondary_enrolment"]
-    label = st.input_fingerprint(spark, primary, secondary, raw.communes, extra=(_config_tag(run_config),))
+    label = st.input_fingerprint(
+        spark,
+        f"{store}/primary_enrolment",
+        f"{store}/secondary_enrolment",
+        table_path(data_dir, "communes"),
+        extra=(_config_tag(run_config),),
+    )
     model = fc.flow_model(primary, secondary, run_config)
     st.publish_once(spark, fl.flow_table(model.flows, run_config), f"{root}/flow_table", label)
     st.publish_once(spark, hi.history_pivot(secondary, run_config), f"{root}/history_pivot", label)

@@ -102,18 +102,24 @@ def read_latest(spark: SparkSession, table_root: str, schema=None) -> DataFrame
     return reader.parquet(path)
 
 
-def input_fingerprint(spark: SparkSession, *frames: DataFrame, extra: tuple[str, ...] = ()) -> str:
-    """Digest of the files behind ``frames`` (path, length, modification time) and ``extra``.
-
-    Only file metadata is listed on the driver, never data, so a rerun over
-    unchanged inputs maps to the same label and can reuse a finished output.
+def input_fingerprint(spark: SparkSession, *paths: str, extra: tuple[str, ...] = ()) -> str:
+    """Digest of the data under ``paths`` and of ``extra``.
+
+    Each path contributes its total length, file count and modification
+    time, taken from one summary call per path, so the cost does not grow
+    with the number of files. A rerun over unchanged inputs maps to the same
+    label and can reuse a finished output; adding, removing or resizing a
+    file changes the label.
     """
     entries = list(extra)
-    for df in frames:
-        for path in sorted(df.inputFiles()):
-            fs, jpath = _fs(spark, path)
-            status = fs.getFileStatus(jpath)
-            entries.append(f"{path}|{status.getLen()}|{status.getModificationTime()}")
+    for path in paths:
+        fs, jpath = _fs(spark, path)
+        if not fs.exists(jpath):
+            entries.append(f"{path}|missing")
+            continue
+        summary = fs.getContentSummary(jpath)
+        changed = fs.getFileStatus(jpath).getModificationTime()
+        entries.append(f"{path}|{summary.getLength()}|{summary.getFileCount()}|{changed}")
     return hashlib.sha1("\x00".join(entries).encode()).hexdigest()[:20]
 
 
