@@ -111,3 +111,33 @@ def risk_scores(student_panel: DataFrame, label: str, config: FlowConfig = DEFAU
     model = fit_risk_model(features, label, config.base_year)
     base = features.where(F.col("school_year_start") == config.base_year)
     return score(model, base).select("ele_id", "school_year_start", "grade", "probability")
+
+
+def calibration(features: DataFrame, label: str, holdout_year: int, bins: int = 10) -> DataFrame:
+    """Reliability of the ``label`` model on a held-out year.
+
+    The model is fitted on the years before ``holdout_year`` and scores that
+    year's labelled rows; rows are put in equal-width probability bins (no
+    global sort). Columns: model, bin, lower, upper, students, predicted
+    (mean probability), observed (share with the label).
+    """
+    model = fit_risk_model(features, label, holdout_year)
+    held = score(model, features.where((F.col("school_year_start") == holdout_year) & F.col(label).isNotNull()))
+    b = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)).cast("int")
+    return (
+        held.groupBy(b.alias("bin"))
+        .agg(
+            F.count(F.lit(1)).alias("students"),
+            F.avg("probability").alias("predicted"),
+            F.avg(label).alias("observed"),
+        )
+        .select(
+            F.lit(label).alias("model"),
+            "bin",
+            (F.col("bin") / F.lit(float(bins))).alias("lower"),
+            ((F.col("bin") + 1) / F.lit(float(bins))).alias("upper"),
+            "students",
+            "predicted",
+            "observed",
+        )
+    )

@@ -372,3 +372,12 @@ def corrected_enrolment_report(
     return fc.enrolment_report(
         cr.native_register(corrected, "primary"), cr.native_register(corrected, "secondary"), r.communes, config
     )
+
+
+def risk_model_calibration(
+    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Held-out reliability of the dropout and repeat models: predicted against observed rate per probability bin."""
+    features = rk.student_features(_model_panel(spark, data_dir, config), config)
+    holdout = config.base_year - 1
+    return rk.calibration(features, "left", holdout).unionByName(rk.calibration(features, "repeated", holdout))

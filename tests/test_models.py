@@ -240,3 +240,19 @@ def test_accuracy_summary_recomputes_from_backtest_rows(spark, sf_dir):
         assert math.isclose(s.wape, sum(abs(r.error) for r in rs) / sum(r.actual for r in rs), rel_tol=1e-9)
         pct = [r.abs_pct_error for r in rs if r.abs_pct_error is not None]
         assert math.isclose(s.mape, sum(pct) / len(pct), rel_tol=1e-9)
+
+
+def test_calibration_bins_recompute_from_scores(spark, features):
+    holdout = C.base_year - 1
+    got = {r.bin: r for r in rk.calibration(features, "left", holdout).collect()}
+    model = rk.fit_risk_model(features, "left", holdout)
+    held = rk.score(model, features.where((F.col("school_year_start") == holdout) & F.col("left").isNotNull()))
+    bins = defaultdict(list)
+    for r in held.select("probability", "left").collect():
+        bins[min(int(r.probability * 10), 9)].append(r)
+    assert set(got) == set(bins)
+    for b, rs in bins.items():
+        g = got[b]
+        assert g.students == len(rs) and g.lower <= g.predicted <= g.upper
+        assert math.isclose(g.observed, sum(r.left for r in rs) / len(rs), rel_tol=1e-9)
+    assert sum(g.students for g in got.values()) == held.count()
