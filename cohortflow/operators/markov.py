@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, FlowConfig
+from ..sources.storage import shared_root
 
 STATE = ["com_id", "grade"]
 
@@ -86,12 +87,14 @@ def markov_projection(
     ``panel`` is the de-duplicated enrolment panel (school_year_start,
     com_id, ele_id, grade). Columns: com_id, grade, school_year_start,
     headcount (double). The transition and entry tables are small and are
-    checkpointed once, so the student shuffle runs once for all steps.
+    checkpointed once to the shared checkpoint folder, so the student shuffle
+    runs once for all steps and each step's lineage stays short.
     """
     moves = student_moves(panel, config).where(F.col("school_year_start") >= config.first_panel_year)
     probs = transition_probabilities(moves, config)
     entries = mean_entries(moves, config)
     if checkpoint:
+        shared_root(panel.sparkSession)
         probs, entries = probs.checkpoint(), entries.checkpoint()
     stock = (
         panel.where(F.col("school_year_start") == config.base_year)
