@@ -53,53 +53,101 @@ def student_moves(panel: DataFrame, config: FlowConfig = DEFAULT_CONFIG) -> Data
     )
 
 
-def transition_probabilities(moves: DataFrame, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
-    """P(state -> state') over the panel's transition years; leaving has no row.
+def _record(to_com_id, to_grade, w, n, e) -> F.Column:
+    return F.struct(
+        to_com_id.cast("int").alias("to_com_id"),
+        to_grade.cast("int").alias("to_grade"),
+        w.cast("double").alias("w"),
+        n.cast("long").alias("n"),
+        e.cast("long").alias("e"),
+    )
 
-    Columns: com_id, grade, to_com_id, to_grade, p.
+
+def state_counts(moves: DataFrame, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Everything the projection needs from the students, in one small table.
+
+    Rows keyed (com_id, grade, to_com_id, to_grade): ``w`` is the weight that
+    moved from the state to the target state over the transition years; rows
+    with NULL targets carry ``n``, the rows that could move, and ``e``, the
+    entries into the state. Each move row emits its records as one array,
+    exploded into a single aggregate, so the moves are read once.
     """
-    origins = moves.where(F.col("school_year_start") < config.base_year)
-    totals = origins.groupBy(*STATE).agg(F.count(F.lit(1)).alias("n"))
-    split = origins.where(F.size("next") > 0).select(
-        *STATE, (F.lit(1.0) / F.size("next")).alias("w"), F.explode("next").alias("to")
+    t = F.col("school_year_start")
+    none = F.lit(None)
+    # The panel ends at the base year, so rows of the base year have no next rows.
+    flows = F.transform(
+        "next", lambda x: _record(x["com_id"], x["grade"], F.lit(1.0) / F.size("next"), F.lit(0), F.lit(0))
     )
-    flows = split.groupBy(*STATE, F.col("to")["com_id"].alias("to_com_id"), F.col("to")["grade"].alias("to_grade")).agg(
-        F.sum("w").alias("w")
+    marks = F.filter(
+        F.array(
+            F.when(t < config.base_year, _record(none, none, F.lit(0.0), F.lit(1), F.lit(0))),
+            F.when(F.col("entered") & (t > config.first_panel_year), _record(none, none, F.lit(0.0), F.lit(0), F.lit(1))),
+        ),
+        lambda x: x.isNotNull(),
     )
+    records = moves.select(*STATE, F.explode(F.concat(flows, marks)).alias("r"))
+    return records.groupBy(*STATE, F.col("r")["to_com_id"].alias("to_com_id"), F.col("r")["to_grade"].alias("to_grade")).agg(
+        F.sum(F.col("r")["w"]).alias("w"), F.sum(F.col("r")["n"]).alias("n"), F.sum(F.col("r")["e"]).alias("e")
+    )
+
+
+def transition_probabilities(counts: DataFrame) -> DataFrame:
+    """P(state -> state') from ``state_counts``; leaving has no row.
+
+    Columns: com_id, grade, to_com_id, to_grade, p.
+    """
+    totals = counts.where(F.col("to_com_id").isNull() & (F.col("n") > 0)).select(*STATE, "n")
+    flows = counts.where(F.col("to_com_id").isNotNull()).select(*STATE, "to_com_id", "to_grade", "w")
     return flows.join(totals, STATE).select(*STATE, "to_com_id", "to_grade", (F.col("w") / F.col("n")).alias("p"))
 
 
-def mean_entries(moves: DataFrame, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
+def mean_entries(counts: DataFrame, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
     """Mean yearly rows of students absent the year before, per state, over the panel's later years."""
     years = config.base_year - config.first_panel_year
-    return (
-        moves.where(F.col("entered") & (F.col("school_year_start") > config.first_panel_year))
-        .groupBy(*STATE)
-        .agg((F.count(F.lit(1)) / F.lit(float(years))).alias("entries"))
+    return counts.where(F.col("to_com_id").isNull() & (F.col("e") > 0)).select(
+        *STATE, (F.col("e") / F.lit(float(years))).alias("entries")
     )
 
 
+def _reliable(df: DataFrame) -> DataFrame:
+    """Checkpoint a small table to the shared folder, computing it once.
+
+    The table is cached while the checkpoint writes it, so the write reads
+    the cache instead of recomputing the plan.
+    """
+    df = df.persist()
+    try:
+        return df.checkpoint()
+    finally:
+        df.unpersist()
+
+
 def markov_projection(
     panel: DataFrame, config: FlowConfig = DEFAULT_CONFIG, checkpoint: bool = True
 ) -> DataFrame:
     """Projected headcount per (commune, grade) for every forecast year.
 
-    ``panel`` is the de-duplicated enrolment panel (school_year_start,
-    com_id, ele_id, grade). Columns: com_id, grade, school_year_start,
-    headcount (double). The transition and entry tables are small and are
-    checkpointed once to the shared checkpoint folder, so the student shuffle
-    runs once for all steps and each step's lineage stays short.
+    ``panel`` holds the panel rows (school_year_start, com_id, ele_id,
+    grade), repeats allowed: the student grouping and the base-year count
+    both ignore repeats, so no separate de-duplication shuffle is needed. Columns: com_id, grade, school_year_start,
+    headcount (double). The state counts (at most states x states rows) are
+    checkpointed to the shared checkpoint folder, so the student shuffle runs
+    once, and so is each year's stock, so every step plans and runs as a join
+    of two small tables instead of repeating the steps before it.
     """
-    moves = student_moves(panel, config).where(F.col("school_year_start") >= config.first_panel_year)
-    probs = transition_probabilities(moves, config)
-    entries = mean_entries(moves, config)
+    counts = state_counts(student_moves(panel, config), config)
     if checkpoint:
         shared_root(panel.sparkSession)
-        probs, entries = probs.checkpoint(), entries.checkpoint()
+        counts = _reliable(counts)
+    probs = transition_probabilities(counts)
+    entries = mean_entries(counts, config)
+    # Distinct panel rows per state: distinct known students, and one row for
+    # the unknown students of a state if there are any.
+    unknown = F.max(F.col("ele_id").isNull().cast("int"))
     stock = (
         panel.where(F.col("school_year_start") == config.base_year)
         .groupBy(*STATE)
-        .agg(F.count(F.lit(1)).cast("double").alias("headcount"))
+        .agg((F.count_distinct("ele_id") + unknown).cast("double").alias("headcount"))
     )
     steps = []
     for year in config.forecast_years:
@@ -118,7 +166,7 @@ def markov_projection(
             )
         )
         if checkpoint:
-            stock = stock.checkpoint()
+            stock = _reliable(stock)
         steps.append(stock.select(*STATE, F.lit(year).alias("school_year_start"), "headcount"))
     out = steps[0]
     for step in steps[1:]:

@@ -322,7 +322,8 @@ def markov_grade_projection(
     spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Headcount per commune and grade for the forecast years from repeated transition probabilities."""
-    return mk.markov_projection(enrolment_panel(spark, data_dir, config), config)
+    r = _regs(spark, data_dir)
+    return mk.markov_projection(pa.panel_rows(r.primary, r.secondary, config), config)
 
 
 def difference_regression_forecast(

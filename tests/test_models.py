@@ -122,12 +122,12 @@ def test_markov_projection_matches_brute_force_on_tables(spark, small_dir):
 def test_markov_first_year_total_is_kept_stock_plus_entries(spark, sf_dir):
     # Mass balance: each state keeps the share of its stock that stays in the system.
     panel = jobs.enrolment_panel(spark, sf_dir)
-    moves = mk.student_moves(panel, C)
+    counts = mk.state_counts(mk.student_moves(panel, C), C)
     stay = {
         (r.com_id, r.grade): r.p
-        for r in mk.transition_probabilities(moves, C).groupBy("com_id", "grade").agg(F.sum("p").alias("p")).collect()
+        for r in mk.transition_probabilities(counts).groupBy("com_id", "grade").agg(F.sum("p").alias("p")).collect()
     }
-    entries = sum(r.entries for r in mk.mean_entries(moves, C).collect())
+    entries = sum(r.entries for r in mk.mean_entries(counts, C).collect())
     stock = panel.where(F.col("school_year_start") == C.base_year).groupBy("com_id", "grade").count().collect()
     want = sum(r["count"] * stay.get((r.com_id, r.grade), 0.0) for r in stock) + entries
     proj = jobs.markov_grade_projection(spark, sf_dir)
