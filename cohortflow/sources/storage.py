@@ -196,8 +196,11 @@ def complete_part(spark: SparkSession, table_root: str, key: str) -> str | None:
     return None
 
 
-def complete_batches(spark: SparkSession, table_root: str) -> list[str]:
-    """Paths of the complete parts of an appended table, one per batch id, in batch order."""
+def complete_batches(spark: SparkSession, table_root: str, after: str | None = None) -> list[str]:
+    """Paths of the complete parts of an appended table, one per key, in key order.
+
+    With ``after``, only parts whose key sorts after it.
+    """
     fs, root = _fs(spark, table_root)
     if not fs.exists(root):
         return []
@@ -210,13 +213,14 @@ def complete_batches(spark: SparkSession, table_root: str) -> list[str]:
         if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             continue
         batch = name[len(BATCH_PREFIX):].rsplit("-", 1)[0]
-        parts.setdefault(batch, status.getPath().toString())
+        if after is None or batch > after:
+            parts.setdefault(batch, status.getPath().toString())
     return [parts[b] for b in sorted(parts)]
 
 
-def read_appended(spark: SparkSession, table_root: str, schema) -> DataFrame:
-    """All complete parts of an appended table; an empty frame of ``schema`` if there are none."""
-    parts = complete_batches(spark, table_root)
+def read_appended(spark: SparkSession, table_root: str, schema, after: str | None = None) -> DataFrame:
+    """All complete parts of an appended table (with ``after``, those after that key); empty if none."""
+    parts = complete_batches(spark, table_root, after)
     if not parts:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*parts)

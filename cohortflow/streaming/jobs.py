@@ -202,12 +202,17 @@ def register_stream_quarantine(
 
 # Corrections.
 
+# Log parts merged into a new snapshot of the winning corrections once this many accumulate.
+COMPACT_EVERY = 32
+
+
 def register_correction_stream(
     spark: SparkSession,
     data_dir: str,
     config: FlowConfig = DEFAULT_CONFIG,
     output_root: str | None = None,
     max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Apply the correction feed, read as a stream, to the two registers.
 
@@ -217,26 +222,51 @@ def register_correction_stream(
     registers are the base registers merged with the log on read; because
     the winner is a ``max``, merging the log in any order, or a part twice,
     gives the same registers, so arrival order and batch split do not matter.
+
+    Once ``compact_every`` parts have accumulated since the last snapshot,
+    the batch also writes a snapshot of the winners labelled by its id;
+    readers take the newest snapshot plus the parts after it, so reading
+    cost does not grow with the number of batches.
     """
     _prefer_rocksdb(spark)
     folder = stream_folder(
         spark, "register_correction_stream", output_root, table_path(data_dir, "register_corrections")
     )
-    log = f"{folder}/correction_log"
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        st.append_batch(spark, batch, log, batch_id)
+        st.append_batch(spark, batch, f"{folder}/correction_log", batch_id)
+        snapshot = st.latest_version(spark, f"{folder}/winners_snapshot")
+        after = None if snapshot is None else _version_label(snapshot)
+        if len(st.complete_batches(spark, f"{folder}/correction_log", after)) >= compact_every:
+            label = f"{batch_id:012d}"
+            if st.complete_version(spark, f"{folder}/winners_snapshot", label) is None:
+                st.write_version(current_winners(spark, folder), f"{folder}/winners_snapshot", label)
 
     source = read_stream(spark, data_dir, "register_corrections", max_files_per_trigger)
     winners = cr.winning_corrections(source)
     _run(winners.writeStream.outputMode("update"), f"{folder}/checkpoint", append)
-    return corrected_registers(spark, data_dir, log)
+    return corrected_registers(spark, data_dir, folder)
+
+
+def _version_label(path: str) -> str:
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    return name[len(st.VERSION_PREFIX):].rsplit("-", 1)[0]
+
+
+def current_winners(spark: SparkSession, folder: str) -> DataFrame:
+    """The winning correction per key: the newest snapshot merged with the log parts after it."""
+    snapshot = st.latest_version(spark, f"{folder}/winners_snapshot")
+    if snapshot is None:
+        return cr.winning_corrections(st.read_appended(spark, f"{folder}/correction_log", WINNERS_SCHEMA))
+    after = _version_label(snapshot)
+    base = spark.read.schema(WINNERS_SCHEMA).parquet(snapshot)
+    newer = st.read_appended(spark, f"{folder}/correction_log", WINNERS_SCHEMA, after)
+    return cr.winning_corrections(base.unionByName(newer))
 
 
-def corrected_registers(spark: SparkSession, data_dir: str, log: str) -> DataFrame:
-    """The base registers of ``data_dir`` with the correction log at ``log`` applied."""
+def corrected_registers(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """The base registers of ``data_dir`` with the winning corrections of the stream at ``folder`` applied."""
     registers = au.tagged_registers(
         read_table(spark, data_dir, "primary_enrolment"), read_table(spark, data_dir, "secondary_enrolment")
     )
-    winners = cr.winning_corrections(st.read_appended(spark, log, WINNERS_SCHEMA))
-    return cr.apply_corrections(registers, winners)
+    return cr.apply_corrections(registers, current_winners(spark, folder))
