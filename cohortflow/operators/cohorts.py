@@ -188,6 +188,7 @@ def cohort_survival(secondary: DataFrame, config: FlowConfig = DEFAULT_CONFIG, e
     counts = present.join(cohort, "ele_id", "left_semi").groupBy("school_year_start").agg(
         F.count(F.lit(1)).alias("students")
     )
+    # ``counts`` has one row per panel year, so this unpartitioned window sees only those few rows.
     size = F.max(F.when(F.col("school_year_start") == first, F.col("students"))).over(Window.partitionBy())
     return counts.select("school_year_start", "students", (F.col("students") / size).alias("share"))
 
