@@ -13,18 +13,26 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def bucket_of_folded(folded: Column, config: FlowConfig = DEFAULT_CONFIG) -> Column:
+    """Country bucket of an already folded residence text, by exact match.
+
+    One map lookup, so the folded text is computed once per row however many
+    countries there are. The result is never NULL: anything unmatched,
+    NULL included, falls into ``config.unknown_bucket``.
+    """
+    pairs = []
+    for name, bucket in config.country_buckets.items():
+        pairs += [F.lit(name), F.lit(bucket)]
+    return F.coalesce(F.try_element_at(F.create_map(*pairs), folded), F.lit(config.unknown_bucket))
+
+
 def residence_bucket(pays_res: Column | str, config: FlowConfig = DEFAULT_CONFIG) -> Column:
     """Country bucket of a residence text: the folded text must match exactly.
 
     Texts with blanks around them, empty texts, unknown countries and NULL
     all fall into ``config.unknown_bucket``.
     """
-    folded = fold_text(_col(pays_res))
-    expr = None
-    for name, bucket in config.country_buckets.items():
-        cond = folded == F.lit(name)
-        expr = F.when(cond, F.lit(bucket)) if expr is None else expr.when(cond, F.lit(bucket))
-    return expr.otherwise(F.lit(config.unknown_bucket))
+    return bucket_of_folded(fold_text(_col(pays_res)), config)
 
 
 def resolve_residence(
@@ -33,10 +41,10 @@ def resolve_residence(
     """Commune id used by every count.
 
     A known commune id is kept as it is, even when it collides with a bucket
-    code; only a NULL id consults the residence text.
+    code; only a NULL id consults the residence text (``coalesce`` stops at
+    the first non-NULL value, so known ids never fold any text).
     """
-    raw = _col(raw_com_id)
-    return F.when(raw.isNotNull(), raw).otherwise(residence_bucket(pays_res, config)).cast("int")
+    return F.coalesce(_col(raw_com_id), residence_bucket(pays_res, config)).cast("int")
 
 
 def bucket_label(com_id: Column | str, config: FlowConfig = DEFAULT_CONFIG) -> Column | None:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, FlowConfig
-from ..functions import fold_text, resolve_residence
+from ..functions import bucket_of_folded, fold_text, resolve_residence
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -47,14 +47,6 @@ def strip_blanks(col: Column) -> Column:
     return F.regexp_replace(col, r"^\s+|\s+$", "")
 
 
-def _bucket_of_folded(folded: Column, config: FlowConfig) -> Column:
-    expr = None
-    for name, bucket in config.country_buckets.items():
-        cond = folded == F.lit(name)
-        expr = F.when(cond, F.lit(bucket)) if expr is None else expr.when(cond, F.lit(bucket))
-    return expr.otherwise(F.lit(config.unknown_bucket))
-
-
 def unmatched_residence_audit(registers: DataFrame, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
     """Residence texts of students without a commune that land in the unknown bucket.
 
@@ -66,11 +58,11 @@ def unmatched_residence_audit(registers: DataFrame, config: FlowConfig = DEFAULT
         .groupBy("pays_res")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    bucket = _bucket_of_folded(fold_text("pays_res"), config)
+    bucket = bucket_of_folded(fold_text("pays_res"), config)
     return texts.where(bucket == config.unknown_bucket).select(
         "pays_res",
         "rows",
-        _bucket_of_folded(fold_text(strip_blanks(F.col("pays_res"))), config).cast("int").alias("bucket_if_trimmed"),
+        bucket_of_folded(fold_text(strip_blanks(F.col("pays_res"))), config).cast("int").alias("bucket_if_trimmed"),
     )
 
 
