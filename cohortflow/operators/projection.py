@@ -74,23 +74,32 @@ def projection_column(h: int) -> str:
     return f"p{h}"
 
 
-def cohort_projection_scaled(ladder: DataFrame, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Closed-form projection; columns com_id, grade (labelled grade + 1) and p1..pH scaled."""
-    w = Window.partitionBy("com_id").orderBy("grade")
+def horizon_columns(w: Window, T: str, R: str, I: str, E: str, config: FlowConfig, prefix: str = "p") -> list[Column]:
+    """The closed form over window ``w`` for every horizon, named ``<prefix>1..<prefix>H``.
+
+    ``T``, ``R``, ``I`` and ``E`` name the scaled stock, repeaters, arrivals
+    and departures of each ladder row, NULL-free.
+    """
     z = F.lit(0).cast("long")
-    t = _terms(ladder, config)
 
     def back(c: str, k: int) -> Column:
         return F.col(c) if k == 0 else F.coalesce(F.lag(c, k).over(w), z)
 
-    r_next = F.coalesce(F.lead("R", 1).over(w), z)
+    r_next = F.coalesce(F.lead(R, 1).over(w), z)
     cols = []
     for h in range(1, config.horizon + 1):
         k = h - 1
-        arrivals = F.coalesce(F.sum("I").over(w.rowsBetween(1 - k, 1)), z)
-        departures = F.coalesce(F.sum("E").over(w.rowsBetween(-k, 0)), z)
-        cols.append((back("T", k) - back("R", k) + r_next + arrivals - departures).alias(projection_column(h)))
-    return t.select("com_id", (F.col("grade") + 1).alias("grade"), *cols)
+        arrivals = F.coalesce(F.sum(I).over(w.rowsBetween(1 - k, 1)), z)
+        departures = F.coalesce(F.sum(E).over(w.rowsBetween(-k, 0)), z)
+        cols.append((back(T, k) - back(R, k) + r_next + arrivals - departures).alias(f"{prefix}{h}"))
+    return cols
+
+
+def cohort_projection_scaled(ladder: DataFrame, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Closed-form projection; columns com_id, grade (labelled grade + 1) and p1..pH scaled."""
+    w = Window.partitionBy("com_id").orderBy("grade")
+    t = _terms(ladder, config)
+    return t.select("com_id", (F.col("grade") + 1).alias("grade"), *horizon_columns(w, "T", "R", "I", "E", config))
 
 
 def cohort_projection_iterative_scaled(ladder: DataFrame, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -16,6 +16,7 @@ from ..operators import cohorts as co
 from ..operators import corrections as cr
 from ..operators import flows as fl
 from ..operators import history as hi
+from ..operators import intervals as iv
 from ..operators import markov as mk
 from ..operators import panel as pa
 from ..operators import projection as pr
@@ -126,6 +127,11 @@ def forecast_totals(spark: SparkSession, data_dir: str, config: FlowConfig = DEF
     return fc.flow_model(r.primary, r.secondary, config).totals
 
 
+def forecast_interval(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per commune and forecast year, the forecast with the range that the spread of the yearly flows allows."""
+    return iv.forecast_interval(iv.flow_ranges(_cells(spark, data_dir, config), config), config)
+
+
 # History and the report.
 
 def headcount_history(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
