@@ -2,8 +2,8 @@
 
 * No Python evaluation: every expression stays in the JVM.
 * No cartesian product or nested-loop join.
-* No unpartitioned window or single-partition exchange, except over tables
-  bounded by a handful of rows (a per-year table, a top-k result).
+* No unpartitioned window or single-partition exchange, except over a table
+  bounded by a handful of rows (one row per panel year).
 * Building a job's DataFrame runs no Spark job.
 * The flagship report prunes register columns, pushes the year filters into
   the scans and shuffles student-level rows exactly once.
