@@ -150,7 +150,7 @@ def register_snapshot_as_of(registers: DataFrame, as_of: Column, config: FlowCon
 
 
 def approx_distinct_students(
-    registers: DataFrame, config: FlowConfig = DEFAULT_CONFIG, rsd: float = 0.01
+    registers: DataFrame, config: FlowConfig = DEFAULT_CONFIG, rsd: float = 0.02
 ) -> DataFrame:
     """Approximate distinct known students per resolved commune and history year (HyperLogLog++)."""
     return (
