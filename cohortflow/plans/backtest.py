@@ -3,7 +3,9 @@
 The run keeps the history start and the panel length of the configuration
 and moves the base year back; the cohort-flow forecast and the
 difference-regression forecast of that run are set beside the actual
-secondary headcount of every later year the registers hold.
+secondary headcount of every later year the registers hold. The forecast
+range of that run is checked the same way: how often the actual headcount
+falls inside it.
 """
 
 from __future__ import annotations
@@ -14,7 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, FlowConfig
+from ..operators import flows as fl
 from ..operators import history as hi
+from ..operators import intervals as iv
+from ..operators import panel as pa
 from ..operators import regression as rg
 from . import forecast as fc
 
@@ -83,3 +88,48 @@ def accuracy_summary(backtest: DataFrame) -> DataFrame:
             F.avg("abs_pct_error").alias("mape"),
         )
     )
+
+
+def interval_coverage(
+    primary: DataFrame,
+    secondary: DataFrame,
+    config: FlowConfig = DEFAULT_CONFIG,
+    base_year: int | None = None,
+) -> DataFrame:
+    """Per later year: how often the actual headcount fell inside the forecast range of an earlier base year.
+
+    The range is the one ``forecast_interval`` gives when run from
+    ``base_year`` (default two years before the configured base year); a
+    commune the range covers but that has no rows in a year has actual 0.
+    Columns: base_year, horizon, school_year_start, communes, inside, below,
+    above, coverage (inside / communes), mean_width (mean of high - low).
+    """
+    past = backtest_config(config, base_year if base_year is not None else config.base_year - 2)
+    later = [y for y in past.forecast_years if y <= config.base_year]
+    cells = fl.event_cells(fl.panel_events(pa.panel_rows(primary, secondary, past), past))
+    year = F.col("school_year_start")
+    ranges = iv.forecast_interval(iv.flow_ranges(cells, past), past).where(year.isin(*later))
+    actual = hi.headcount_history(secondary, config).where(year.isin(*later))
+    act = F.coalesce(F.col("tot"), F.lit(0)).cast("long")
+    return (
+        ranges.join(actual, ["com_id", "school_year_start"], "left")
+        .groupBy("school_year_start")
+        .agg(
+            F.count(F.lit(1)).alias("communes"),
+            F.count_if(act.between(F.col("low"), F.col("high"))).alias("inside"),
+            F.count_if(act < F.col("low")).alias("below"),
+            F.count_if(act > F.col("high")).alias("above"),
+            F.avg((F.col("high") - F.col("low")).cast("double")).alias("mean_width"),
+        )
+        .select(
+            F.lit(past.base_year).alias("base_year"),
+            (year - past.base_year).alias("horizon"),
+            "school_year_start",
+            "communes",
+            "inside",
+            "below",
+            "above",
+            (F.col("inside") / F.col("communes")).alias("coverage"),
+            "mean_width",
+        )
+    )

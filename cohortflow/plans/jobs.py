@@ -362,6 +362,14 @@ def forecast_backtest(spark: SparkSession, data_dir: str, config: FlowConfig = D
     return bt.forecast_backtest(r.primary, r.secondary, config)
 
 
+def interval_backtest_coverage(
+    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Share of communes whose actual headcount fell inside the forecast range from two years before the base year."""
+    r = _regs(spark, data_dir)
+    return bt.interval_coverage(r.primary, r.secondary, config)
+
+
 def forecast_accuracy_summary(
     spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG
 ) -> DataFrame:

@@ -131,3 +131,38 @@ def test_interval_forecast_equals_forecast_totals(spark, sf_dir):
     for row in rows:
         assert row.forecast == totals[row.com_id][str(row.school_year_start)]
         assert row.low <= row.forecast <= row.high
+
+
+def test_backtest_coverage_recomputes_from_ranges_and_history(spark, sf_dir):
+    from cohortflow.operators import history as hi
+    from cohortflow.plans import backtest as bt
+    from cohortflow.sources import Registers
+
+    r = Registers.load(spark, sf_dir)
+    past = bt.backtest_config(DEFAULT_CONFIG, DEFAULT_CONFIG.base_year - 2)
+    cells = fl.event_cells(fl.panel_events(pa.panel_rows(r.primary, r.secondary, past), past))
+    ranges = iv.forecast_interval(iv.flow_ranges(cells, past), past).collect()
+    actual = {(h.com_id, h.school_year_start): h.tot for h in hi.headcount_history(r.secondary).collect()}
+    later = [y for y in past.forecast_years if y <= DEFAULT_CONFIG.base_year]
+    want = {}
+    for row in ranges:
+        if row.school_year_start not in later:
+            continue
+        a = actual.get((row.com_id, row.school_year_start), 0)
+        n, inside, below, above, width = want.get(row.school_year_start, (0, 0, 0, 0, 0))
+        want[row.school_year_start] = (n + 1, inside + (row.low <= a <= row.high), below + (a < row.low),
+                                       above + (a > row.high), width + row.high - row.low)
+    got = {g.school_year_start: g for g in bt.interval_coverage(r.primary, r.secondary).collect()}
+    assert set(got) == set(later) == set(want)
+    for year, (n, inside, below, above, width) in want.items():
+        g = got[year]
+        assert (g.base_year, g.horizon) == (past.base_year, year - past.base_year)
+        assert (g.communes, g.inside, g.below, g.above) == (n, inside, below, above)
+        assert g.coverage == pytest.approx(inside / n)
+        assert g.mean_width == pytest.approx(width / n)
+    cohort = {
+        (b.com_id, b.school_year_start): b.forecast
+        for b in bt.forecast_backtest(r.primary, r.secondary).collect()
+        if b.method == "cohort_flow"
+    }
+    assert {(x.com_id, x.school_year_start): float(x.forecast) for x in ranges if x.school_year_start in later} == cohort
