@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, FlowConfig
-from ..sources.storage import shared_root
+from ..sources.storage import reliable
 
 STATE = ["com_id", "grade"]
 
@@ -109,19 +109,6 @@ def mean_entries(counts: DataFrame, config: FlowConfig = DEFAULT_CONFIG) -> Data
     )
 
 
-def _reliable(df: DataFrame) -> DataFrame:
-    """Checkpoint a small table to the shared folder, computing it once.
-
-    The table is cached while the checkpoint writes it, so the write reads
-    the cache instead of recomputing the plan.
-    """
-    df = df.persist()
-    try:
-        return df.checkpoint()
-    finally:
-        df.unpersist()
-
-
 def markov_projection(
     panel: DataFrame, config: FlowConfig = DEFAULT_CONFIG, checkpoint: bool = True
 ) -> DataFrame:
@@ -137,8 +124,7 @@ def markov_projection(
     """
     counts = state_counts(student_moves(panel, config), config)
     if checkpoint:
-        shared_root(panel.sparkSession)
-        counts = _reliable(counts)
+        counts = reliable(counts)
     probs = transition_probabilities(counts)
     entries = mean_entries(counts, config)
     # Distinct panel rows per state: distinct known students, and one row for
@@ -166,7 +152,7 @@ def markov_projection(
             )
         )
         if checkpoint:
-            stock = _reliable(stock)
+            stock = reliable(stock)
         steps.append(stock.select(*STATE, F.lit(year).alias("school_year_start"), "headcount"))
     out = steps[0]
     for step in steps[1:]:

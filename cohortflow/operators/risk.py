@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
 from ..config import DEFAULT_CONFIG, FlowConfig
+from ..sources.storage import reliable
 
 NUMERIC_FEATURES = ["seen_years", "prior_repeats", "had_gap", "first_seen", "multi_grade"]
 LABELS = ("left", "repeated")
@@ -102,12 +103,18 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
-def risk_scores(student_panel: DataFrame, label: str, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
+def risk_scores(
+    student_panel: DataFrame, label: str, config: FlowConfig = DEFAULT_CONFIG, checkpoint: bool = True
+) -> DataFrame:
     """Probability of ``label`` next year for every base-year student row, trained on earlier years.
 
-    Columns: ele_id, school_year_start, grade, probability.
+    Columns: ele_id, school_year_start, grade, probability. The features are
+    checkpointed to the shared folder (``checkpoint``), so training and
+    scoring read one computation of the student histories.
     """
     features = student_features(student_panel, config)
+    if checkpoint:
+        features = reliable(features)
     model = fit_risk_model(features, label, config.base_year)
     base = features.where(F.col("school_year_start") == config.base_year)
     return score(model, base).select("ele_id", "school_year_start", "grade", "probability")

@@ -24,6 +24,7 @@ from ..operators import regression as rg
 from ..operators import report as rp
 from ..operators import risk as rk
 from ..sources import Registers, read_table
+from ..sources.storage import reliable
 from . import backtest as bt
 from . import forecast as fc
 
@@ -393,6 +394,6 @@ def risk_model_calibration(
     spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Held-out reliability of the dropout and repeat models: predicted against observed rate per probability bin."""
-    features = rk.student_features(_model_panel(spark, data_dir, config), config)
+    features = reliable(rk.student_features(_model_panel(spark, data_dir, config), config))
     holdout = config.base_year - 1
     return rk.calibration(features, "left", holdout).unionByName(rk.calibration(features, "repeated", holdout))

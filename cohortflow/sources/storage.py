@@ -39,6 +39,22 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def reliable(df: DataFrame) -> DataFrame:
+    """``df`` computed once and checkpointed to the shared checkpoint folder.
+
+    Later reads take the written copy, so a lost executor costs a re-read
+    instead of recomputing the plan, and every consumer shares one
+    computation. The table is cached while the checkpoint writes it, so the
+    write reads the cache instead of running the plan a second time.
+    """
+    shared_root(df.sparkSession)
+    df = df.persist()
+    try:
+        return df.checkpoint()
+    finally:
+        df.unpersist()
+
+
 def job_folder(spark: SparkSession, job: str, *identity: str) -> str:
     """Stable folder of ``job`` for the given inputs under the shared root."""
     digest = hashlib.sha1("\x00".join(identity).encode()).hexdigest()[:16]
