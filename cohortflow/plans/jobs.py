@@ -381,9 +381,15 @@ def forecast_accuracy_summary(
 def corrected_enrolment_report(
     spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """The enrolment report computed on the registers after the correction feed is applied."""
+    """The enrolment report computed on the registers after the correction feed is applied.
+
+    The winning corrections (a small fraction of the register) are computed
+    once and checkpointed to the shared folder: the three register reads of
+    the report (primary, secondary history, secondary panel) each join them,
+    and would otherwise each aggregate the feed again.
+    """
     r = _regs(spark, data_dir)
-    winners = cr.winning_corrections(read_table(spark, data_dir, "register_corrections"))
+    winners = reliable(cr.winning_corrections(read_table(spark, data_dir, "register_corrections")))
     corrected = cr.apply_corrections(au.tagged_registers(r.primary, r.secondary), winners)
     return fc.enrolment_report(
         cr.native_register(corrected, "primary"), cr.native_register(corrected, "secondary"), r.communes, config
