@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, FlowConfig
 from ..operators import flows as fl
@@ -53,3 +54,28 @@ def enrolment_report(
 ) -> DataFrame:
     """Per commune: secondary headcount history beside the cohort-flow forecast, labelled."""
     return rp.enrolment_report(history_with_forecast(primary, secondary, config), communes, config)
+
+
+def forecast_change(before: DataFrame, after: DataFrame, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Two runs' forecast totals side by side, one row per commune and forecast year.
+
+    ``before`` and ``after`` are forecast totals (com_id and one column per
+    forecast year). A commune forecast by only one run keeps a NULL for the
+    other and a NULL change. Columns: com_id, school_year_start, forecast,
+    corrected_forecast, change.
+    """
+    years = [str(y) for y in config.forecast_years]
+
+    def long(totals: DataFrame, name: str) -> DataFrame:
+        return totals.unpivot("com_id", years, "year", name).select(
+            "com_id", F.col("year").cast("int").alias("school_year_start"), name
+        )
+
+    joined = long(before, "forecast").join(long(after, "corrected_forecast"), ["com_id", "school_year_start"], "full")
+    return joined.select(
+        "com_id",
+        "school_year_start",
+        "forecast",
+        "corrected_forecast",
+        (F.col("corrected_forecast") - F.col("forecast")).alias("change"),
+    )

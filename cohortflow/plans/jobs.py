@@ -378,21 +378,35 @@ def forecast_accuracy_summary(
     return bt.accuracy_summary(forecast_backtest(spark, data_dir, config))
 
 
-def corrected_enrolment_report(
-    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG
-) -> DataFrame:
-    """The enrolment report computed on the registers after the correction feed is applied.
+def _corrected_registers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Both registers after the correction feed, in their own column names.
 
     The winning corrections (a small fraction of the register) are computed
-    once and checkpointed to the shared folder: the three register reads of
-    the report (primary, secondary history, secondary panel) each join them,
-    and would otherwise each aggregate the feed again.
+    once and checkpointed to the shared folder: every register read that
+    follows joins them, and would otherwise aggregate the feed again.
     """
     r = _regs(spark, data_dir)
     winners = reliable(cr.winning_corrections(read_table(spark, data_dir, "register_corrections")))
     corrected = cr.apply_corrections(au.tagged_registers(r.primary, r.secondary), winners)
-    return fc.enrolment_report(
-        cr.native_register(corrected, "primary"), cr.native_register(corrected, "secondary"), r.communes, config
+    return cr.native_register(corrected, "primary"), cr.native_register(corrected, "secondary")
+
+
+def corrected_enrolment_report(
+    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The enrolment report computed on the registers after the correction feed is applied."""
+    primary, secondary = _corrected_registers(spark, data_dir)
+    return fc.enrolment_report(primary, secondary, _regs(spark, data_dir).communes, config)
+
+
+def correction_forecast_impact(
+    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Per commune and forecast year, the cohort-flow forecast before and after the correction feed."""
+    r = _regs(spark, data_dir)
+    primary, secondary = _corrected_registers(spark, data_dir)
+    return fc.forecast_change(
+        fc.flow_model(r.primary, r.secondary, config).totals, fc.flow_model(primary, secondary, config).totals, config
     )
 
 

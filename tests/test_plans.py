@@ -20,6 +20,7 @@ from cohortflow.plans import jobs
 # Jobs that train a model or checkpoint while they are built.
 EAGER = {
     "corrected_enrolment_report",
+    "correction_forecast_impact",
     "markov_grade_projection",
     "dropout_risk_model",
     "repeat_risk_model",
