@@ -96,7 +96,7 @@ def mix_sources(
     total_share: float = 1.5,
     max_copies: float = 2.0,
     seed: int = 23,
-    group_rows: int = 50_000,
+    group_rows: int = 2_000,
 ) -> DataFrame:
     """Add ``size`` (words), ``source_size``, ``target`` and ``copies``, how often the mix takes the document."""
     sized = docs.withColumns({"size": F.regexp_count(whole_text(), F.lit(WORD)).cast("long")})
