@@ -32,7 +32,8 @@ _WORDS = re.compile(WORD)
 #: Of each random subset: one lexicon term in so many belongs to it. Short texts need rich subsets, long texts sparse ones.
 RATES = np.repeat(np.array([16, 64, 256], dtype=np.uint64), 16)
 _SALTS = np.arange(1, len(RATES) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-_EMPTY = "-" * 8
+_DIGITS = 4
+_EMPTY = "-" * _DIGITS
 
 
 def terms(text: str) -> np.ndarray:
@@ -42,16 +43,16 @@ def terms(text: str) -> np.ndarray:
 
 
 def fingerprint(text: str, lexicon: np.ndarray) -> str:
-    """Hashes of the text's lexicon terms: all of them, then those in each random subset (8 hex digits each)."""
+    """Hashes of the text's lexicon terms: all of them, then those in each random subset (4 hex digits each)."""
     own = terms(text)
     if len(lexicon) and len(own):
         at = np.minimum(np.searchsorted(lexicon, own), len(lexicon) - 1)
         inside = own[lexicon[at] == own]
         own = inside if len(inside) else own
     mixed = (own[None, :] ^ _SALTS[:, None]) * np.uint64(0xD6E8FEB86659FD93)
-    member = (mixed >> np.uint64(40)) % RATES[:, None] == 0
-    parts = [xxhash.xxh32_hexdigest(own.tobytes())]
-    parts += [xxhash.xxh32_hexdigest(own[m].tobytes()) if m.any() else _EMPTY for m in member]
+    member = (mixed >> np.uint64(40)) & (RATES[:, None] - np.uint64(1)) == 0  # rates are powers of two
+    parts = [xxhash.xxh3_64_hexdigest(own.tobytes())[:_DIGITS]]
+    parts += [xxhash.xxh3_64_hexdigest(own[m].tobytes())[:_DIGITS] if m.any() else _EMPTY for m in member]
     return "".join(parts)
 
 
@@ -100,7 +101,7 @@ def likeness(a: Column, b: Column) -> Column:
     """Share of equal hashes among the subsets that hold a term of either text."""
 
     def one(fingerprint: Column, i: Column) -> Column:
-        return F.substring(fingerprint, i * 8 + 1, F.lit(8))
+        return F.substring(fingerprint, i * _DIGITS + 1, F.lit(_DIGITS))
 
     places = F.sequence(F.lit(0), F.lit(len(RATES)))
     used = F.size(F.filter(places, lambda i: (one(a, i) != _EMPTY) | (one(b, i) != _EMPTY)))
@@ -136,10 +137,9 @@ def with_next(docs: DataFrame, *columns: str, rows_per_part: int = 2_000) -> Dat
         also = np.where(heads[at] == values, before[at], -1).tolist()
         return pa.array([[p] if q < 0 else [p, q] for p, q in zip(own, also)], pa.list_(pa.int32()))
 
-    order = Window.partitionBy("_part").orderBy("_guest", "_id", F.xxhash64(*columns))
+    order = Window.partitionBy("_part").orderBy("_guest", "_id", *columns)
     return (
         docs.withColumn("_id", ids).select("*", F.posexplode(places("_id")).alias("_guest", "_part"))
-        .withColumn("_next", F.lead(F.struct(*columns)).over(order)).where("_guest = 0")
-        .withColumns({f"next_{c}": F.col(f"_next.{c}") for c in columns})
-        .drop("_id", "_guest", "_part", "_next")
+        .withColumns({f"next_{c}": F.lead(c).over(order) for c in columns}).where("_guest = 0")
+        .drop("_id", "_guest", "_part")
     )
