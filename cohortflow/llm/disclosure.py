@@ -124,10 +124,7 @@ def disclosing_words(docs: DataFrame, near: DataFrame, threshold: float, context
         near.groupBy("entity", "word").agg(F.countDistinct("context").alias("contexts"), F.countDistinct(here).alias("both"))
         .where(F.col("contexts") >= contexts)
     )
-    candidates = pairs.select("word").distinct()
     words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
-    if candidates.count() <= 1_000_000:
-        words = words.join(F.broadcast(candidates), "word", "left_semi")
     counts = words.groupBy("word").agg(F.count("*").alias("n_word"))
     entities = near.groupBy("entity").agg(F.countDistinct(here).alias("n_entity"))
     shared = F.log(total * F.col("both") / (F.col("n_entity") * F.col("n_word")))

@@ -139,7 +139,7 @@ def with_next(docs: DataFrame, *columns: str, rows_per_part: int = 2_000) -> Dat
 
     order = Window.partitionBy("_part").orderBy("_guest", "_id", *columns)
     return (
-        docs.withColumn("_id", ids).select("*", F.posexplode(places("_id")).alias("_guest", "_part"))
+        docs.withColumn("_id", ids).select("*", F.posexplode_outer(places("_id")).alias("_guest", "_part"))
         .withColumns({f"next_{c}": F.lead(c).over(order) for c in columns}).where("_guest = 0")
         .drop("_id", "_guest", "_part")
     )

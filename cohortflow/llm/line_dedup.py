@@ -90,7 +90,7 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, b
     """
     lines = stored(
         with_line_keys(docs, min_chars).select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"),
-                                               *row_key("doc_id", "text"), F.posexplode("_keys").alias("line", "key"))
+                                               *row_key("doc_id", "text"), F.posexplode_outer("_keys").alias("line", "key"))
         .where("key is not null")
     )
     index = LineIndex(min_docs)

@@ -16,6 +16,8 @@ gives empty files.
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,11 +28,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cohortflow.llm.byte_bpe import REMEMBERED, pieces
 from cohortflow.llm.common import whole_text
 
-BLOCK_IDS = 4_000_000
-_BINS = 1 << 20
+#: A block and its pair counts fit a core's cache.
+BLOCK_IDS = 1_000_000
+_BITS = 18
+_BINS = 1 << _BITS
+#: Words whose ids a Python worker remembers before it starts afresh.
+REMEMBERED = 1_000_000
+_RUN = re.compile(r"\s\s")
 #: Marks document ends while rules are made, so that none crosses them; the end id itself may also stand for text.
 _END = -1
 BLOCKS = "part int, block int, size long, doc_ids array<long>, ends array<long>, first_rule int, rules binary, lengths binary, symbols binary"
@@ -42,37 +48,36 @@ def repair(ids: np.ndarray, first_rule: int, least: int = 8) -> tuple[np.ndarray
     Each round counts pairs in hashed bins and takes the pair last seen in each
     frequent bin; where chosen pairs overlap, the left one wins.
     """
-    seq, rules = ids.astype(np.int64), []
-    next_rule = first_rule
+    seq, rules, next_rule = ids.astype(np.int32), [], first_rule
     while len(seq) > 1:
         left, right = seq[:-1], seq[1:]
-        bins = ((left * 0x9E3779B1 + right * 0x85EBCA77) >> 7) & (_BINS - 1)
-        free = (left >= 0) & (right >= 0)
-        counts = np.bincount(bins[free], minlength=_BINS)
-        frequent = counts >= max(least, int(counts.max()) // 16)
-        at = np.flatnonzero(frequent[bins] & free)
-        pair = np.zeros((_BINS, 2), dtype=np.int64)
-        pair[bins[at], 0], pair[bins[at], 1] = left[at], right[at]
-        at = at[(pair[bins[at], 0] == left[at]) & (pair[bins[at], 1] == right[at])]
+        bins = ((left * np.int32(-1640531527) + right * np.int32(-2048144777)) >> np.int32(32 - _BITS)) & np.int32(_BINS - 1)
+        bins[(left | right) < 0] = _BINS  # the bin of pairs that no rule may replace
+        counts = np.bincount(bins, minlength=_BINS + 1)[:_BINS]
+        frequent = np.append(counts >= max(least, int(counts.max()) // 16), False)
+        at = np.flatnonzero(frequent[bins])
+        pair = np.zeros((2, _BINS), dtype=np.int32)
+        pair[0, bins[at]], pair[1, bins[at]] = left[at], right[at]
+        at = at[(pair[0, bins[at]] == left[at]) & (pair[1, bins[at]] == right[at])]
         start = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, at, 0))
         at = at[(at - start) % 2 == 0]
         used = np.flatnonzero(np.bincount(bins[at], minlength=_BINS) >= least)
         if not len(used):
             break
-        number = np.zeros(_BINS, dtype=np.int64)
+        number = np.zeros(_BINS, dtype=np.int32)
         number[used] = next_rule + np.arange(len(used))
-        at = at[number[bins[at]] > 0]
-        rules.append(pair[used])
+        symbols = number[bins[at]]
+        at, symbols = at[symbols > 0], symbols[symbols > 0]
+        rules.append(pair[:, used].T)
         next_rule += len(used)
         stay = np.ones(len(seq), dtype=bool)
         stay[at + 1] = False
-        new = seq.copy()
-        new[at] = number[bins[at]]
+        seq[at] = symbols
         few = len(at) < len(seq) // 200
-        seq = new[stay]
+        seq = seq[stay]
         if few:
             break
-    return seq.astype(np.int32), np.concatenate(rules).astype(np.int32) if rules else np.empty((0, 2), np.int32)
+    return seq, np.concatenate(rules) if rules else np.empty((0, 2), np.int32)
 
 
 def rule_lengths(rules: np.ndarray, first_rule: int) -> np.ndarray:
@@ -107,11 +112,12 @@ def expand(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_ru
     return out
 
 
-class PieceEncoder:
-    """Ids of whole texts by the tokenizers library, which sees each distinct piece once.
+class WordEncoder:
+    """Ids of whole texts by the tokenizers library, which sees each distinct word once.
 
-    Byte-level tokenizers merge inside the pieces of a split pattern only, so
-    the ids of a text are those of its pieces.
+    The byte-level split pattern never joins characters across a space that
+    stands alone, so the ids of a text are those of its words, each with the
+    space before it. A text with runs of white space goes to the library whole.
     """
 
     def __init__(self, definition: str) -> None:
@@ -119,22 +125,27 @@ class PieceEncoder:
         self.library.encode_special_tokens = True
         self.size = self.library.get_vocab_size()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [pieces(t) for t in texts]
-        new = list(set().union(*cut).difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = list(set().union(*cut))
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            found = self.library.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update((p, np.array(e.ids, dtype=np.int32).tobytes()) for p, e in zip(part, found))
-        return [b"".join(map(self.known.__getitem__, c)) for c in cut]
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [array("i", e.ids).tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, text: str) -> bytes:
+        if _RUN.search(text):
+            return self._ids([text])[0]
+        first, *words = text.split(" ")
+        known = self.known
+        new = set(words).difference(known)
+        if new:
+            if len(known) + len(new) > REMEMBERED:
+                known.clear()
+                new = set(words)
+            new = list(new)
+            known.update(zip(new, self._ids([" " + w for w in new])))
+        return self._ids([first])[0] + b"".join(map(known.__getitem__, words))
 
 
 @lru_cache(maxsize=2)
-def _encoder(definition: str) -> PieceEncoder:
-    return PieceEncoder(definition)
+def _encoder(definition: str) -> WordEncoder:
+    return WordEncoder(definition)
 
 
 def write_token_blocks(docs: DataFrame, definition: str, path: str, end_id: int) -> None:
@@ -162,12 +173,11 @@ def write_token_blocks(docs: DataFrame, definition: str, path: str, end_id: int)
         layout = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("size", pa.int64()), ("doc_ids", long), ("ends", long), ("first_rule", pa.int32()),
                             ("rules", pa.binary()), ("lengths", pa.binary()), ("symbols", pa.binary())])
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                some = batch.slice(start, 500)
-                for doc, own in zip(some.column(0).to_pylist(), encoder.encode(some.column(1).to_pylist())):
-                    ids.append(doc)
-                    parts += own, end
-                    size += len(own) // 4 + 1
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                own = encoder.encode(text)
+                ids.append(doc)
+                parts += own, end
+                size += len(own) // 4 + 1
                 if size >= BLOCK_IDS:
                     yield block()
                     ids, parts, size, number = [], [], 0, number + 1
