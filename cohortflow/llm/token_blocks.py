@@ -16,6 +16,7 @@ gives empty files.
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from collections.abc import Iterator
@@ -121,6 +122,7 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker on each core already
         self.library, self.known = Tokenizer.from_str(definition), {}
         self.library.encode_special_tokens = True
         self.size = self.library.get_vocab_size()
@@ -128,19 +130,18 @@ class WordEncoder:
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("i", e.ids).tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, text: str) -> bytes:
-        if _RUN.search(text):
-            return self._ids([text])[0]
-        first, *words = text.split(" ")
-        known = self.known
-        new = set(words).difference(known)
-        if new:
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = set(words)
-            new = list(new)
-            known.update(zip(new, self._ids([" " + w for w in new])))
-        return self._ids([first])[0] + b"".join(map(known.__getitem__, words))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        whole = [t for t in texts if _RUN.search(t)]
+        done = dict(zip(whole, self._ids(whole)))
+        words = [t.split(" ") if t not in done else [] for t in texts]
+        heads = self._ids([w.pop(0) if w else "" for w in words])
+        new, known = set().union(*words).difference(self.known), self.known
+        if len(known) + len(new) > REMEMBERED:
+            known.clear()
+            new = set().union(*words)
+        new = list(new)
+        known.update(zip(new, self._ids([" " + w for w in new])))
+        return [done.get(t) or head + b"".join(map(known.__getitem__, w)) for t, head, w in zip(texts, heads, words)]
 
 
 @lru_cache(maxsize=2)
@@ -173,11 +174,12 @@ def write_token_blocks(docs: DataFrame, definition: str, path: str, end_id: int)
         layout = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("size", pa.int64()), ("doc_ids", long), ("ends", long), ("first_rule", pa.int32()),
                             ("rules", pa.binary()), ("lengths", pa.binary()), ("symbols", pa.binary())])
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                own = encoder.encode(text)
-                ids.append(doc)
-                parts += own, end
-                size += len(own) // 4 + 1
+            for start in range(0, batch.num_rows, 200):
+                some = batch.slice(start, 200)
+                for doc, own in zip(some.column(0).to_pylist(), encoder.encode(some.column(1).to_pylist())):
+                    ids.append(doc)
+                    parts += own, end
+                    size += len(own) // 4 + 1
                 if size >= BLOCK_IDS:
                     yield block()
                     ids, parts, size, number = [], [], 0, number + 1
