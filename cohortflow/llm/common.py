@@ -29,7 +29,7 @@ def row_key(*columns: str) -> list[Column]:
     Rows equal in ``columns`` share the key. It does not depend on how the
     table is split into partitions, so a retried or repeated run agrees.
     """
-    return [F.xxhash64(*columns).alias("_k1"), F.hash(*columns).alias("_k2")]
+    return [F.xxhash64(*columns).alias("__k1"), F.hash(*columns).alias("__k2")]
 
 
 def stored(df: DataFrame) -> DataFrame:

@@ -82,36 +82,36 @@ def with_entities(docs: DataFrame) -> DataFrame:
     """Add ``entities``: the personal data of ``text`` by kind, then start."""
     text = whole_text()
     found = docs.withColumns({
-        f"_{kind}": F.when(text.rlike(NEEDS[kind]), located(text, pattern)) for kind, pattern in PATTERNS.items()
+        f"__{kind}": F.when(text.rlike(NEEDS[kind]), located(text, pattern)) for kind, pattern in PATTERNS.items()
     })
 
     def checked(kind: str) -> Column:
-        spans = F.filter(F.coalesce(f"_{kind}", F.array().cast(_SPANS)), lambda s: holds(kind, s["value"]))
+        spans = F.filter(F.coalesce(f"__{kind}", F.array().cast(_SPANS)), lambda s: holds(kind, s["value"]))
         return F.transform(spans, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"], s["end"], s["value"]))
 
-    return found.withColumn("entities", F.concat(*map(checked, PATTERNS))).drop(*(f"_{k}" for k in PATTERNS))
+    return found.withColumn("entities", F.concat(*map(checked, PATTERNS))).drop(*(f"__{k}" for k in PATTERNS))
 
 
 def nearby_words(docs: DataFrame, reach: int) -> DataFrame:
     """Each word within ``reach`` characters of an entity, outside all entities, with its place."""
     keys = row_key("doc_id", "text")
-    text, span = whole_text(), F.col("_span")
+    text, span = whole_text(), F.col("__span")
     start = F.greatest(F.lit(0), span["start"] - reach)
     near = (
         with_entities(docs.select("doc_id", "text")).where(F.size("entities") > 0)
-        .select(*keys, text.alias("text"), "entities", F.explode("entities").alias("_span"))
-        .select("_k1", "_k2", "entities", F.lower(span["value"]).alias("entity"), start.alias("_from"),
-                F.substring("text", start + 1, span["end"] - start + reach).alias("_near"),
-                (start + F.char_length(F.substring("text", start + 1, span["end"] - start + reach)) >= F.char_length("text")).alias("_last"))
-        .withColumn("_word", F.explode(located(F.col("_near"), _LETTERS)))
+        .select(*keys, text.alias("text"), "entities", F.explode("entities").alias("__span"))
+        .select("__k1", "__k2", "entities", F.lower(span["value"]).alias("entity"), start.alias("__from"),
+                F.substring("text", start + 1, span["end"] - start + reach).alias("__near"),
+                (start + F.char_length(F.substring("text", start + 1, span["end"] - start + reach)) >= F.char_length("text")).alias("__last"))
+        .withColumn("__word", F.explode(located(F.col("__near"), _LETTERS)))
     )
-    word = F.col("_word")
+    word = F.col("__word")
     # a word at the cut of the context may be the rest of a longer one
-    whole = ((word["start"] > 0) | (F.col("_from") == 0)) & ((word["end"] < F.char_length("_near")) | F.col("_last"))
-    begin, end = F.col("_from") + word["start"], F.col("_from") + word["end"]
+    whole = ((word["start"] > 0) | (F.col("__from") == 0)) & ((word["end"] < F.char_length("__near")) | F.col("__last"))
+    begin, end = F.col("__from") + word["start"], F.col("__from") + word["end"]
     inside = F.exists("entities", lambda e: (e["start"] < end) & (e["end"] > begin))
     return near.where(whole & ~inside).select(
-        "_k1", "_k2", "entity", F.xxhash64("_near").alias("context"), F.lower(word["value"]).alias("word"),
+        "__k1", "__k2", "entity", F.xxhash64("__near").alias("context"), F.lower(word["value"]).alias("word"),
         begin.alias("start"), end.alias("end"),
     )
 
@@ -119,7 +119,7 @@ def nearby_words(docs: DataFrame, reach: int) -> DataFrame:
 def disclosing_words(docs: DataFrame, near: DataFrame, threshold: float, contexts: int) -> DataFrame:
     """Pairs of ``entity`` and ``word`` of which the word reveals at least ``threshold`` of the entity."""
     total = docs.count()
-    here = F.struct("_k1", "_k2")
+    here = F.struct("__k1", "__k2")
     pairs = reliable(
         near.groupBy("entity", "word").agg(F.countDistinct("context").alias("contexts"), F.countDistinct(here).alias("both"))
         .where(F.col("contexts") >= contexts)
@@ -139,13 +139,13 @@ def find_disclosures(docs: DataFrame, threshold: float = 0.8, contexts: int = 3,
     near = reliable(nearby_words(docs, reach))
     revealed = (
         near.join(disclosing_words(docs, near, threshold, contexts), ["entity", "word"])
-        .groupBy("_k1", "_k2").agg(F.array_sort(F.collect_set(F.struct("start", "end", F.col("word").alias("value")))).alias("disclosing"))
+        .groupBy("__k1", "__k2").agg(F.array_sort(F.collect_set(F.struct("start", "end", F.col("word").alias("value")))).alias("disclosing"))
     )
     k1, k2 = row_key("doc_id", "text")
     empty = F.array().cast(_SPANS)
     return (
-        with_entities(docs.drop("disclosing").withColumns({"_k1": k1, "_k2": k2}))
-        .join(revealed, ["_k1", "_k2"], "left").drop("_k1", "_k2")
+        with_entities(docs.drop("disclosing").withColumns({"__k1": k1, "__k2": k2}))
+        .join(revealed, ["__k1", "__k2"], "left").drop("__k1", "__k2")
         .withColumn("disclosing", F.coalesce("disclosing", empty))
     )
 
@@ -156,7 +156,7 @@ def sanitise(found: DataFrame) -> DataFrame:
         F.transform("entities", lambda s: F.struct(s["start"], s["end"], s["kind"])),
         F.transform("disclosing", lambda s: F.struct(s["start"], s["end"], F.lit("word").alias("kind"))),
     ))
-    text, spans = whole_text(), F.col("_spans")
+    text, spans = whole_text(), F.col("__spans")
 
     def piece(span: Column, i: Column) -> Column:
         # spans of different kinds may overlap: text resumes after the furthest end so far
@@ -167,6 +167,6 @@ def sanitise(found: DataFrame) -> DataFrame:
 
     last = F.coalesce(F.array_max(F.transform(spans, lambda s: s["end"])), F.lit(0))
     rest = F.substring(text, last + 1, F.char_length(text))
-    return found.withColumn("_spans", every).withColumn(
+    return found.withColumn("__spans", every).withColumn(
         "text", F.concat(F.array_join(F.transform(spans, piece), ""), rest)
-    ).drop("_spans")
+    ).drop("__spans")

@@ -7,8 +7,7 @@ class. The class that occurs once per page, if its tokens keep their order, is
 the frame of the template; the other classes repeat inside one of its slots and
 nest there. What the frame leaves open are the slots. Those that stand in a
 menu, header, footer, sidebar, notice, advert, form or comment section, or that
-hold nothing but a repeated link class, are not the article; neither is a fixed
-text outside it.
+hold nothing but links or fixed texts, are not the article.
 
 Groups hold consecutive pages of a host in a sorted table, so a host of any
 size spreads over many tasks and each group has a bounded number of pages.
@@ -160,9 +159,9 @@ def main_texts(htmls: list[str]) -> list[str]:
         return [""] * len(pages)
     by_vector = classes(filled)
     frame = frame_of(filled, by_vector.get((1,) * len(filled), set()))
-    number = {t: i + 1 for i, t in enumerate(frame)}
+    number = {t: i + 1 for i, t in enumerate(frame) if t[0] != "="}
     fixed = {t[1:] for t in frame if t[0] == "="} if len(filled) > 2 else set()
-    links = Counter()  # per slot: characters outside links
+    own, free = Counter(), Counter()  # characters outside links by slot: that differ between pages, and all
     for page in filled:
         slot, done = 0, 0
         for token, place in zip(page.tokens, page.places):
@@ -172,14 +171,16 @@ def main_texts(htmls: list[str]) -> list[str]:
         for block in page.blocks[done:]:
             block.slot = slot
         for block in page.blocks:
-            links[block.slot] += 0 if block.linked else len(block.text)
+            free[block.slot] += 0 if block.linked else len(block.text)
+            own[block.slot] += 0 if block.linked or block.text in fixed else len(block.text)
+    told = own if own.total() else free  # copies of one page differ nowhere
     out = []
     for page in pages:
         roles = [role(b.path) for b in page.blocks]
         wanted = max(roles, default=0)
         out.append("\n".join(
             b.text for b, r in zip(page.blocks, roles)
-            if r == wanted >= 0 and (r == 1 or links[b.slot] and b.text not in fixed)
+            if r == wanted >= 0 and (r == 1 or told[b.slot])
         ))
     return out
 
@@ -189,15 +190,15 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     spread = F.xxhash64("url", "page_id")
     rows = (
-        pages.drop("text").withColumns({"_host": host, "_spread": spread})
-        .repartitionByRange("_host", "_spread").sortWithinPartitions("_host", "_spread")
+        pages.drop("text").withColumns({"__host": host, "__spread": spread})
+        .repartitionByRange("__host", "__spread").sortWithinPartitions("__host", "__spread")
     )
-    names = [c for c in rows.columns if c not in ("html", "_host", "_spread")]
+    names = [c for c in rows.columns if c not in ("html", "__host", "__spread")]
     schema = StructType([rows.schema[c] for c in names]).add("text", StringType())
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, htmls = batch.column("_host").to_pylist(), [h or "" for h in batch.column("html").to_pylist()]
+            hosts, htmls = batch.column("__host").to_pylist(), [h or "" for h in batch.column("html").to_pylist()]
             texts, start, chars = [], 0, 0
             for i in range(len(hosts) + 1):
                 full = i - start >= GROUP_PAGES or chars > GROUP_CHARS

@@ -137,9 +137,9 @@ def with_next(docs: DataFrame, *columns: str, rows_per_part: int = 2_000) -> Dat
         also = np.where(heads[at] == values, before[at], -1).tolist()
         return pa.array([[p] if q < 0 else [p, q] for p, q in zip(own, also)], pa.list_(pa.int32()))
 
-    order = Window.partitionBy("_part").orderBy("_guest", "_id", *columns)
+    order = Window.partitionBy("__part").orderBy("__guest", "__id", *columns)
     return (
-        docs.withColumn("_id", ids).select("*", F.posexplode_outer(places("_id")).alias("_guest", "_part"))
-        .withColumns({f"next_{c}": F.lead(c).over(order) for c in columns}).where("_guest = 0")
-        .drop("_id", "_guest", "_part")
+        docs.withColumn("__id", ids).select("*", F.posexplode_outer(places("__id")).alias("__guest", "__part"))
+        .withColumns({f"next_{c}": F.lead(c).over(order) for c in columns}).where("__guest = 0")
+        .drop("__id", "__guest", "__part")
     )

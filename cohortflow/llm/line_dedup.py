@@ -36,7 +36,7 @@ def line_keys(text: str, min_chars: int) -> list[bytes | None]:
     return [xxhash.xxh3_128_digest(x.encode().lower()) if len(x) >= min_chars else None for x in trimmed]
 
 
-def with_line_keys(docs: DataFrame, min_chars: int, to: str = "_keys") -> DataFrame:
+def with_line_keys(docs: DataFrame, min_chars: int, to: str = "__keys") -> DataFrame:
     @F.arrow_udf("array<binary>")
     def keys(texts: pa.Array) -> pa.Array:
         return pa.array([line_keys(x or "", min_chars) for x in texts.to_pylist()], pa.list_(pa.binary()))
@@ -61,8 +61,8 @@ class LineIndex:
         new = batch.distinct().groupBy("key").agg(F.count("*").alias("n"), F.max("doc_id").alias("last"))
         known = self.lines()
         if known is not None:
-            settled = known.where(F.col("n") >= self.min_docs).select("key", F.col("last").alias("_last"))
-            new = new.join(settled, (new["key"] == settled["key"]) & (new["last"] <= settled["_last"]), "left_anti")
+            settled = known.where(F.col("n") >= self.min_docs).select("key", F.col("last").alias("__last"))
+            new = new.join(settled, (new["key"] == settled["key"]) & (new["last"] <= settled["__last"]), "left_anti")
         self._put(new, 0)
 
     def _put(self, run: DataFrame, level: int) -> None:
@@ -90,7 +90,7 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, b
     """
     lines = stored(
         with_line_keys(docs, min_chars).select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"),
-                                               *row_key("doc_id", "text"), F.posexplode_outer("_keys").alias("line", "key"))
+                                               *row_key("doc_id", "text"), F.posexplode_outer("__keys").alias("line", "key"))
         .where("key is not null")
     )
     index = LineIndex(min_docs)
@@ -98,18 +98,18 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, b
         index.add(lines.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == i).select("key", "doc_id"))
     shared = index.lines().where(F.col("n") >= min_docs).select("key", "last")
     dropped = (
-        lines.join(shared, "key").where("doc_id < last").groupBy("_k1", "_k2")
-        .agg(F.collect_set("line").alias("_drop"))
+        lines.join(shared, "key").where("doc_id < last").groupBy("__k1", "__k2")
+        .agg(F.collect_set("line").alias("__drop"))
     )
     k1, k2 = row_key("doc_id", "text")
     split = F.split(whole_text(), "\n", -1)
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_drop")
-    rest = F.when(F.col("_drop").isNull(), whole_text()).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
+    kept = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), "__drop")
+    rest = F.when(F.col("__drop").isNull(), whole_text()).otherwise(
+        F.array_join(F.transform(kept, lambda i: F.get("__lines", i)), "\n")
     )
     return (
-        docs.withColumns({"_k1": k1, "_k2": k2}).join(dropped, ["_k1", "_k2"], "left").withColumn("_lines", split)
-        .withColumns({"text": rest, "n_lines": F.size("_lines").cast("long"),
-                      "n_dropped": F.coalesce(F.size("_drop"), F.lit(0)).cast("long")})
-        .drop("_k1", "_k2", "_lines", "_drop")
+        docs.withColumns({"__k1": k1, "__k2": k2}).join(dropped, ["__k1", "__k2"], "left").withColumn("__lines", split)
+        .withColumns({"text": rest, "n_lines": F.size("__lines").cast("long"),
+                      "n_dropped": F.coalesce(F.size("__drop"), F.lit(0)).cast("long")})
+        .drop("__k1", "__k2", "__lines", "__drop")
     )

@@ -225,9 +225,9 @@ def line_quality(docs: DataFrame, model: LineField, min_content: float = 0.5) ->
         return pa.array([_describe(x or "", model) for x in texts.to_pylist()], _VERDICT)
 
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    described = docs.withColumn("_verdict", describe("text"))
+    described = docs.withColumn("__verdict", describe("text"))
     return (
-        described.withColumns({f.name: F.col(f"_verdict.{f.name}") for f in _VERDICT}).drop("_verdict")
+        described.withColumns({f.name: F.col(f"__verdict.{f.name}") for f in _VERDICT}).drop("__verdict")
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("content_share") >= min_content))
     )

@@ -84,8 +84,8 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 8, seed: int = 17, rows_p
     files. The table is stored once first, so that the two passes over it see
     the same partitions. The driver holds one number per partition.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
-    counts = dict(rows.groupBy(F.shiftright("_row", 33)).count().collect())
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()))
+    counts = dict(rows.groupBy(F.shiftright("__row", 33)).count().collect())
     numbers = {p: i for i, p in enumerate(sorted(counts))}
     starts = np.cumsum([0] + [counts[p] for p in numbers])
     total = int(starts[-1])
@@ -106,12 +106,12 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 8, seed: int = 17, rows_p
         return pa.array(out)
 
     dealt: dict = {}
-    inside = Window.partitionBy("_block").orderBy(F.xxhash64("_row", F.lit(seed)), "_row")
+    inside = Window.partitionBy("__block").orderBy(F.xxhash64("__row", F.lit(seed)), "__row")
     per_shard = n_blocks // shards
-    before = F.expr(f"_block * {total}L div {n_blocks} - (_block div {per_shard}) * {total}L div {shards}")
+    before = F.expr(f"__block * {total}L div {n_blocks} - (__block div {per_shard}) * {total}L div {shards}")
     return (
-        rows.withColumn("_block", deal("_row"))
+        rows.withColumn("__block", deal("__row"))
         .withColumn("slot", F.row_number().over(inside) - 1 + before)
-        .withColumn("shard", F.expr(f"int(_block div {per_shard})"))
-        .drop("_row", "_block")
+        .withColumn("shard", F.expr(f"int(__block div {per_shard})"))
+        .drop("__row", "__block")
     )

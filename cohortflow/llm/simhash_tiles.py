@@ -80,8 +80,8 @@ def links(fingerprints: DataFrame, radius: int) -> DataFrame:
         for i, (s, w) in enumerate(ranges)
     ))
     placed = (
-        fingerprints.select("fingerprint", F.explode(places).alias("_at"))
-        .select("_at.*", F.bit_count("fingerprint").cast("int").alias("ones"), "fingerprint")
+        fingerprints.select("fingerprint", F.explode(places).alias("__at"))
+        .select("__at.*", F.bit_count("fingerprint").cast("int").alias("ones"), "fingerprint")
         .repartitionByRange("range", "bits", "ones", "fingerprint")
         .sortWithinPartitions("range", "bits", "ones", "fingerprint")
     )
@@ -102,9 +102,9 @@ def links(fingerprints: DataFrame, radius: int) -> DataFrame:
             )
 
     tiles = reliable(placed.mapInArrow(pack, "range int, bits long, ones int, head long, tile binary"))
-    left = tiles.select("range", "bits", F.col("head").alias("_head"), F.col("ones").alias("_ones"), F.col("tile").alias("_tile"),
+    left = tiles.select("range", "bits", F.col("head").alias("__head"), F.col("ones").alias("__ones"), F.col("tile").alias("__tile"),
                         F.explode(F.sequence("ones", F.col("ones") + radius)).alias("ones"))
-    pairs = left.join(tiles, ["range", "bits", "ones"]).where("_ones < ones or _head <= head").select("_tile", "tile")
+    pairs = left.join(tiles, ["range", "bits", "ones"]).where("__ones < ones or __head <= head").select("__tile", "tile")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,21 +125,21 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
         return pa.array([simhash(x or "", shingle) for x in texts.to_pylist()], pa.int64())
 
     rows = reliable(docs.select("doc_id", *row_key("doc_id", "text"), fingerprint("text").alias("fingerprint")))
-    smallest = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("_least"))
+    smallest = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("__least"))
     groups = connected_components(links(smallest.select("fingerprint"), radius))
     named = smallest.join(groups, smallest["fingerprint"] == groups["node"], "left").select(
-        "fingerprint", "_least", F.coalesce("root", "fingerprint").alias("root")
+        "fingerprint", "__least", F.coalesce("root", "fingerprint").alias("root")
     )
-    names = named.groupBy("root").agg(F.min("_least").alias("component_id"))
+    names = named.groupBy("root").agg(F.min("__least").alias("component_id"))
     return rows.join(named.join(names, "root").select("fingerprint", "component_id"), "fingerprint")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest id, repeated rows once."""
     found = near_duplicates(docs, shingle, radius)
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("_no"), "doc_id", "_k1", "_k2"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("__no"), "doc_id", "__k1", "__k2"))
     # a group whose rows all lack an id has no name; the fingerprint stands in for it
     group = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
-    kept = found.groupBy("component_id", group.alias("_own")).agg(first.alias("_first")).select("_first._k1", "_first._k2")
+    kept = found.groupBy("component_id", group.alias("__own")).agg(first.alias("__first")).select("__first.__k1", "__first.__k2")
     k1, k2 = row_key("doc_id", "text")
-    return docs.withColumns({"_k1": k1, "_k2": k2}).join(kept, ["_k1", "_k2"], "left_semi").dropDuplicates(["_k1", "_k2"]).drop("_k1", "_k2")
+    return docs.withColumns({"__k1": k1, "__k2": k2}).join(kept, ["__k1", "__k2"], "left_semi").dropDuplicates(["__k1", "__k2"]).drop("__k1", "__k2")

@@ -35,21 +35,21 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], total_share: floa
     source; the excess goes to the others by weight. Sorted by the level at
     which each source is full, running sums give the level all others reach.
     """
-    numbered = sizes.withColumn("_number", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1)
-    turn = F.array(*map(F.lit, weights))[(F.col("_number") % len(weights)).cast("int")]
-    full = Window.orderBy("_full", "_number")
+    numbered = sizes.withColumn("__number", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1)
+    turn = F.array(*map(F.lit, weights))[(F.col("__number") % len(weights)).cast("int")]
+    full = Window.orderBy("__full", "__number")
     behind, everyone = full.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
-    left = total_share * F.sum("source_size").over(everyone) - F.coalesce(F.sum("_cap").over(behind), F.lit(0.0))
-    level = left / (F.sum("_weight").over(everyone) - F.coalesce(F.sum("_weight").over(behind), F.lit(0)))
+    left = total_share * F.sum("source_size").over(everyone) - F.coalesce(F.sum("__cap").over(behind), F.lit(0.0))
+    level = left / (F.sum("__weight").over(everyone) - F.coalesce(F.sum("__weight").over(behind), F.lit(0)))
     return (
-        numbered.withColumn("_weight", turn).withColumn("_cap", max_copies * F.col("source_size"))
-        .withColumn("_full", F.col("_cap") / F.col("_weight"))
-        .withColumn("_level", level)
+        numbered.withColumn("__weight", turn).withColumn("__cap", max_copies * F.col("source_size"))
+        .withColumn("__full", F.col("__cap") / F.col("__weight"))
+        .withColumn("__level", level)
         # the first source not filled at its level sets the level of all after it
-        .withColumn("_first", F.when(F.col("_level") <= F.col("_full"), F.struct("_full", "_number", "_level")))
-        .withColumn("_reached", F.coalesce(F.min("_first").over(everyone)["_level"], F.max("_full").over(everyone)))
-        .withColumn("target", F.least("_cap", F.col("_reached") * F.col("_weight")))
-        .select("source", "source_size", "target", "_number")
+        .withColumn("__first", F.when(F.col("__level") <= F.col("__full"), F.struct("__full", "__number", "__level")))
+        .withColumn("__reached", F.coalesce(F.min("__first").over(everyone)["__level"], F.max("__full").over(everyone)))
+        .withColumn("target", F.least("__cap", F.col("__reached") * F.col("__weight")))
+        .select("source", "source_size", "target", "__number")
     )
 
 
@@ -76,18 +76,18 @@ def pivot(share: list[float], size: list[int], coins: list[float]) -> int | None
 
 
 def settle(items: DataFrame, seed: int, last: bool) -> DataFrame:
-    """Pivot each group (``_number``, ``_group``); with ``last``, toss a coin for the one left."""
+    """Pivot each group (``__number``, ``__group``); with ``last``, toss a coin for the one left."""
 
     def one(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["_k1", "_k2"], ignore_index=True)
+        rows = rows.sort_values(["__k1", "__k2"], ignore_index=True)
         rng = np.random.default_rng([seed, int(last), *map(int, key)])
-        share = rows["_share"].tolist()
-        left = pivot(share, rows["_size"].tolist(), rng.random(len(rows)).tolist())
+        share = rows["__share"].tolist()
+        left = pivot(share, rows["__size"].tolist(), rng.random(len(rows)).tolist())
         if last and left is not None:
             share[left] = float(rng.random() < share[left])
-        return rows.assign(_share=share)
+        return rows.assign(__share=share)
 
-    return items.groupBy("_number", "_group").applyInPandas(one, items.schema)
+    return items.groupBy("__number", "__group").applyInPandas(one, items.schema)
 
 
 def mix_sources(
@@ -102,46 +102,46 @@ def mix_sources(
     sized = docs.withColumns({"size": F.regexp_count(whole_text(), F.lit(WORD)).cast("long")})
     keys = row_key("doc_id", "source", "text")
     items = reliable(
-        sized.select(*keys, "source", "size").groupBy("_k1", "_k2", "source").agg(F.sum("size").alias("_size"))
+        sized.select(*keys, "source", "size").groupBy("__k1", "__k2", "source").agg(F.sum("size").alias("__size"))
     )
-    sources = items.groupBy("source").agg(F.sum("_size").alias("source_size"), F.count("*").alias("_rows"))
-    rows_of = sources.select(F.col("source").alias("_source"), "_rows")
-    targets = source_targets(sources.drop("_rows"), weights, total_share, max_copies).join(
-        rows_of, F.col("source").eqNullSafe(F.col("_source"))
+    sources = items.groupBy("source").agg(F.sum("__size").alias("source_size"), F.count("*").alias("__rows"))
+    rows_of = sources.select(F.col("source").alias("__source"), "__rows")
+    targets = source_targets(sources.drop("__rows"), weights, total_share, max_copies).join(
+        rows_of, F.col("source").eqNullSafe(F.col("__source"))
     )
-    targets = reliable(targets.select("_source", "source_size", "target", "_number", "_rows"))
+    targets = reliable(targets.select("__source", "source_size", "target", "__number", "__rows"))
     if targets.count() <= 100_000:
         targets = F.broadcast(targets)
-    most = targets.agg(F.max("_rows")).first()[0] or 0
+    most = targets.agg(F.max("__rows")).first()[0] or 0
 
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    groups = F.greatest(F.lit(1), F.ceil(F.col("_rows") / group_rows))
+    groups = F.greatest(F.lit(1), F.ceil(F.col("__rows") / group_rows))
     spread = (
-        items.join(targets, F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("_whole", F.floor(rate + 1e-12).cast("int"))
-        .withColumn("_share", F.greatest(rate - F.col("_whole"), F.lit(0.0)))
-        .withColumn("_group", F.pmod("_k1", groups))
-        .select("_k1", "_k2", "_number", "_group", "_size", "_share", "_whole", "source_size", "target")
+        items.join(targets, F.col("source").eqNullSafe(F.col("__source")))
+        .withColumn("__whole", F.floor(rate + 1e-12).cast("int"))
+        .withColumn("__share", F.greatest(rate - F.col("__whole"), F.lit(0.0)))
+        .withColumn("__group", F.pmod("__k1", groups))
+        .select("__k1", "__k2", "__number", "__group", "__size", "__share", "__whole", "source_size", "target")
     )
     decided, open_rows, level = [], spread, math.ceil(most / group_rows)
-    whole = F.col("_share").isin(0.0, 1.0)
+    whole = F.col("__share").isin(0.0, 1.0)
     while level > 1:
         settled = reliable(settle(open_rows, seed, last=False))
         decided.append(settled.where(whole))
-        open_rows = settled.where(~whole).withColumn("_group", F.expr(f"_group div {group_rows}"))
+        open_rows = settled.where(~whole).withColumn("__group", F.expr(f"__group div {group_rows}"))
         level = math.ceil(level / group_rows)
     decided.append(settle(open_rows, seed, last=True))
     copies = decided[0]
     for more in decided[1:]:
         copies = copies.unionByName(more)
-    copies = copies.select("_k1", "_k2", "source_size", "target", (F.col("_whole") + F.col("_share").cast("int")).alias("copies"))
+    copies = copies.select("__k1", "__k2", "source_size", "target", (F.col("__whole") + F.col("__share").cast("int")).alias("copies"))
     return (
-        sized.drop("source_size", "target", "copies").withColumns({"_k1": keys[0], "_k2": keys[1]})
-        .join(copies, ["_k1", "_k2"]).drop("_k1", "_k2")
+        sized.drop("source_size", "target", "copies").withColumns({"__k1": keys[0], "__k2": keys[1]})
+        .join(copies, ["__k1", "__k2"]).drop("__k1", "__k2")
     )
 
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each document as often as it is taken, with the columns of ``docs``."""
-    taken = mix_sources(docs.withColumn("_row", F.struct(*docs.columns)), **options)
-    return taken.select("_row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("_row.*")
+    taken = mix_sources(docs.withColumn("__row", F.struct(*docs.columns)), **options)
+    return taken.select("__row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("__row.*")
