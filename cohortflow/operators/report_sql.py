@@ -1,8 +1,6 @@
-"""Reference SQL (DuckDB) for commune labels and the reports."""
+"""Reference SQL (DuckDB) for commune labels."""
 
-from .history_sql import HISTORY_CTE
 from .panel_sql import resolved_commune_sql
-from .projection_sql import PROJECTION_CTES
 
 LABEL_SQL = """CASE WHEN x.com_id = 0 THEN 'unknown in Luxembourg'
             WHEN x.com_id = 1 THEN 'France'
@@ -22,31 +20,3 @@ FROM (
 ) x
 {LABEL_JOIN_SQL}
 """
-
-HEADCOUNT_HISTORY_REPORT_SQL = f"""
-{HISTORY_CTE}
-SELECT {LABEL_SQL} AS commune, x.*
-FROM history_pivot x
-{LABEL_JOIN_SQL}
-"""
-
-_YEARS = ", ".join(f'"{y}"' for y in range(2018, 2030))
-
-HISTORY_WITH_FORECAST_SQL = f"""
-{PROJECTION_CTES},
-{HISTORY_CTE[len('WITH '):]}
-SELECT ps.com_id, {', '.join(f'ps."{y}"' for y in range(2018, 2024))}, {', '.join(f'fu."{y}"' for y in range(2024, 2030))}
-FROM history_pivot ps JOIN future fu ON ps.com_id = fu.com_id
-"""
-
-ENROLMENT_REPORT_SQL = f"""
-{PROJECTION_CTES},
-{HISTORY_CTE[len('WITH '):]},
-everything AS (
-  SELECT ps.com_id, {', '.join(f'ps."{y}"' for y in range(2018, 2024))}, {', '.join(f'fu."{y}"' for y in range(2024, 2030))}
-  FROM history_pivot ps JOIN future fu ON ps.com_id = fu.com_id
-)
-SELECT {LABEL_SQL} AS commune, x.com_id, {', '.join(f'x."{y}"' for y in range(2018, 2030))}
-FROM everything x
-{LABEL_JOIN_SQL}
-"""

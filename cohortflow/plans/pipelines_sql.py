@@ -5,7 +5,6 @@ their own names; the tests compare the jobs with them.
 """
 
 from ..operators.panel_sql import CYCLE_GRADE_SQL, resolved_commune_sql
-from ..operators.report_sql import ENROLMENT_REPORT_SQL
 
 # Both raw registers stacked on common columns.
 TAGGED_REGISTERS_SQL = """SELECT 'primary' AS register, school_year_start, ele_id, ele_com_id AS com_id, pays_res,
@@ -58,26 +57,3 @@ WHERE school_year_start NOT BETWEEN 2018 AND 2023
    OR ele_id IS NULL
    OR NOT coalesce((register = 'primary' AND grade_code IN (21, 22, 29, 31, 32, 39, 41, 42, 49))
                 OR (register = 'secondary' AND grade_code BETWEEN 7 AND 13), false)"""
-
-
-def _on_corrected_registers(sql: str) -> str:
-    """``sql`` (a query starting with WITH) run on the registers after the correction feed."""
-    body = sql.strip()
-    if not body.startswith("WITH "):
-        raise ValueError("expected a query starting with WITH")
-    body = body[len("WITH "):].replace("primary_enrolment", "corrected_primary").replace(
-        "secondary_enrolment", "corrected_secondary"
-    )
-    return f"""WITH corrected AS ({REGISTER_CORRECTION_MERGE_SQL}),
-corrected_primary AS (
-  SELECT school_year_start, ele_id, com_id AS ele_com_id, pays_res, grade_code AS cycle_code, loaded_at
-  FROM corrected WHERE register = 'primary'
-),
-corrected_secondary AS (
-  SELECT school_year_start, ele_id, com_id, pays_res, grade_code AS niveau, loaded_at
-  FROM corrected WHERE register = 'secondary'
-),
-{body}"""
-
-
-CORRECTED_ENROLMENT_REPORT_SQL = _on_corrected_registers(ENROLMENT_REPORT_SQL)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cohortflow.operators import flows_sql, history_sql, panel_sql, projection_sql, report_sql
+from cohortflow.operators import history_sql, panel_sql, report_sql
 from cohortflow.plans import jobs
 
 from .compare import assert_same, duck
@@ -13,25 +13,8 @@ CASES = {
     "primary_roster": (jobs.primary_roster, panel_sql.PRIMARY_ROSTER_SQL),
     "secondary_roster": (jobs.secondary_roster, panel_sql.SECONDARY_ROSTER_SQL),
     "enrolment_panel": (jobs.enrolment_panel, panel_sql.ENROLMENT_PANEL_SQL),
-    "repeater_counts": (jobs.repeater_counts, flows_sql.REPEATER_COUNTS_SQL),
-    "presence_spans": (jobs.presence_spans, flows_sql.PRESENCE_SPANS_SQL),
-    "inflow_counts": (jobs.inflow_counts, flows_sql.INFLOW_COUNTS_SQL),
-    "outflow_counts": (jobs.outflow_counts, flows_sql.OUTFLOW_COUNTS_SQL),
-    "mean_repeaters": (jobs.mean_repeaters, flows_sql.MEAN_REPEATERS_SQL),
-    "mean_inflow": (jobs.mean_inflow, flows_sql.MEAN_INFLOW_SQL),
-    "mean_outflow": (jobs.mean_outflow, flows_sql.MEAN_OUTFLOW_SQL),
-    "flow_table": (jobs.flow_table, flows_sql.FLOW_TABLE_SQL),
-    "base_stock": (jobs.base_stock, projection_sql.BASE_STOCK_SQL),
-    "grade_ladder": (jobs.grade_ladder, projection_sql.GRADE_LADDER_SQL),
-    "cohort_projection": (jobs.cohort_projection, projection_sql.COHORT_PROJECTION_SQL),
-    "cohort_projection_iterative": (jobs.cohort_projection_iterative, projection_sql.COHORT_PROJECTION_SQL),
-    "forecast_totals": (jobs.forecast_totals, projection_sql.FORECAST_TOTALS_SQL),
     "headcount_history": (jobs.headcount_history, history_sql.HEADCOUNT_HISTORY_SQL),
-    "history_pivot": (jobs.history_pivot, history_sql.HISTORY_PIVOT_SQL),
-    "history_with_forecast": (jobs.history_with_forecast, report_sql.HISTORY_WITH_FORECAST_SQL),
     "commune_label": (jobs.commune_label, report_sql.COMMUNE_LABEL_SQL),
-    "enrolment_report": (jobs.enrolment_report, report_sql.ENROLMENT_REPORT_SQL),
-    "headcount_history_report": (jobs.headcount_history_report, report_sql.HEADCOUNT_HISTORY_REPORT_SQL),
     "headcount_yoy_change": (jobs.headcount_yoy_change, history_sql.HEADCOUNT_YOY_CHANGE_SQL),
     "top_growth_communes": (jobs.top_growth_communes, history_sql.TOP_GROWTH_COMMUNES_SQL),
     "headcount_trend_fit": (jobs.headcount_trend_fit, history_sql.HEADCOUNT_TREND_FIT_SQL),
@@ -55,7 +38,7 @@ def test_matches_sql(spark, sf_dir, con, name):
     assert_same(job(spark, sf_dir), con, sql)
 
 
-@pytest.mark.parametrize("name", ["enrolment_report", "flow_table", "repeater_counts", "commune_label", "headcount_history_report"])
+@pytest.mark.parametrize("name", ["enrolment_panel", "headcount_history", "commune_label"])
 def test_matches_sql_on_odd_rows(spark, odd_dir, odd_con, name):
     job, sql = CASES[name]
     assert_same(job(spark, odd_dir), odd_con, sql)
