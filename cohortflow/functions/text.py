@@ -15,17 +15,20 @@ UNDECOMPOSED_LETTERS = {
     "Ħ": "H", "ħ": "h", "Ŧ": "T", "ŧ": "t", "ı": "i",
 }
 
+# Lower-case ligatures and the letters each one stands for.
+LIGATURES = {"æ": "ae", "œ": "oe", "ß": "ss", "ĳ": "ij"}
+
 
 @lru_cache(maxsize=1)
 def accent_map() -> tuple[str, str]:
     """Pairs of (accented, plain) letters for ``F.translate``.
 
-    Built by rule: every letter of the Latin-1 Supplement and Latin
-    Extended-A/B blocks whose canonical decomposition is one ASCII letter
-    plus combining marks folds to that letter.
+    Built by rule: every letter whose canonical decomposition is one ASCII
+    letter plus combining marks folds to that letter. All of them lie in
+    the range searched.
     """
     source, target = [], []
-    for code in range(0x00C0, 0x0250):
+    for code in range(0x00C0, 0x2200):
         ch = chr(code)
         base = "".join(c for c in unicodedata.normalize("NFD", ch) if not unicodedata.combining(c))
         if base != ch and len(base) == 1 and base.isascii() and base.isalpha():
@@ -41,9 +44,12 @@ def fold_text(col: Column | str) -> Column:
     """Lower-case ``col`` and strip its accents, precomposed or combining.
 
     Combining marks are removed with a regular expression and precomposed
-    letters are translated to their base letter. Blanks are kept, so
+    letters are translated to their base letter; ligatures are written out. Blanks are kept, so
     ``' France'`` does not fold to ``'france'``. NULL stays NULL.
     """
     c = F.col(col) if isinstance(col, str) else col
     source, target = accent_map()
-    return F.lower(F.translate(F.regexp_replace(c, r"\p{M}", ""), source, target))
+    folded = F.lower(F.translate(F.regexp_replace(c, r"\p{M}", ""), source, target))
+    for ligature, letters in LIGATURES.items():
+        folded = F.replace(folded, F.lit(ligature), F.lit(letters))
+    return folded

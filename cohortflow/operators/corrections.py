@@ -36,11 +36,6 @@ def winning_corrections(corrections: DataFrame) -> DataFrame:
     return corrections.groupBy(*KEY).agg(best).select(*KEY, *[F.col(f"w.{c}").alias(c) for c in _ORDER + _PAYLOAD])
 
 
-def merge_winners(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Winners of the union of two sets of corrections, given the winners of each."""
-    return winning_corrections(current.unionByName(incoming))
-
-
 def apply_corrections(registers: DataFrame, winners: DataFrame) -> DataFrame:
     """The registers with every winning correction applied.
 

@@ -17,7 +17,7 @@ def history_rows(secondary: DataFrame, config: FlowConfig = DEFAULT_CONFIG) -> D
     """Secondary rows of the history years and report grades, with resolved commune."""
     return secondary.where(
         F.col("school_year_start").between(config.first_history_year, config.base_year)
-        & is_secondary_grade("niveau", config)
+        & F.col("niveau").between(*config.report_grades)
     ).select(
         resolve_residence("com_id", "pays_res", config).alias("com_id"),
         "school_year_start",

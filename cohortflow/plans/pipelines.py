@@ -61,11 +61,12 @@ def register_load(
     judged = va.judged(au.tagged_registers(primary, secondary), config)
     label = st.input_fingerprint(spark, *_tables(data_dir, REGISTERS), extra=("register_load", _config_tag(config)))
     root = _root(spark, output_root)
+    clean = va.clean_rows(judged, config)
     clean_path = st.publish_once(
-        spark, va.clean_rows(judged, config), f"{root}/clean_register", label, ["school_year_start"]
+        spark, clean.hint("rebalance", "school_year_start"), f"{root}/clean_register", label, ["school_year_start"]
     )
     st.publish_once(spark, va.quarantined_rows(judged), f"{root}/register_quarantine", label, ["register"])
-    return spark.read.parquet(clean_path).select(*CLEAN_COLUMNS)
+    return spark.read.schema(clean.schema).parquet(clean_path).select(*CLEAN_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, output_root: str | None = None) -> DataFrame | None:
@@ -94,9 +95,10 @@ def register_correction_merge(
         spark, *_tables(data_dir, (*REGISTERS, "register_corrections")), extra=("register_correction_merge",)
     )
     path = st.publish_once(
-        spark, corrected, f"{_root(spark, output_root)}/corrected_registers", label, ["register", "school_year_start"]
+        spark, corrected.hint("rebalance", "register", "school_year_start"),
+        f"{_root(spark, output_root)}/corrected_registers", label, ["register", "school_year_start"]
     )
-    return spark.read.parquet(path).select(*cr.REGISTER_COLUMNS)
+    return spark.read.schema(corrected.schema).parquet(path).select(*cr.REGISTER_COLUMNS)
 
 
 def forecast_publish(
@@ -125,6 +127,51 @@ def forecast_publish(
     return spark.read.parquet(path).select(*report.columns)
 
 
+def flow_table(
+    spark: SparkSession,
+    data_dir: str,
+    config: FlowConfig = DEFAULT_CONFIG,
+    output_root: str | None = None,
+) -> DataFrame:
+    """Write the mean flows per commune and grade as the flow table and return it."""
+    regs = Registers.load(spark, data_dir)
+    table = fl.flow_table(fc.flow_model(regs.primary, regs.secondary, config).flows, config)
+    label = st.input_fingerprint(spark, *_tables(data_dir, REGISTERS), extra=("flow_table", _config_tag(config)))
+    path = st.publish_once(spark, table, f"{_root(spark, output_root)}/flow_table", label)
+    return spark.read.schema(table.schema).parquet(path)
+
+
+FILES_SCHEMA = "path string, modificationTime timestamp, length long"
+
+
+def store_delivery(spark: SparkSession, data_dir: str, name: str, store: str) -> DataFrame:
+    """Add the files of register ``name`` that the store lacks and return all its rows.
+
+    The store remembers each delivered file by path, time and length, whatever
+    school years it holds. A file that was delivered again in another version
+    replaces the rows of its earlier one; a file that is gone from ``data_dir``
+    stays stored. The rows of a delivery are written before its file list, under
+    a key made from that list, so a run that stops in between is repeated whole.
+    """
+    source, table, listing = table_path(data_dir, name), f"{store}/{name}", f"{store}/{name}_files"
+    known = st.read_appended(spark, listing, FILES_SCHEMA)
+    new = st.data_files(spark, source).join(known, ["path", "modificationTime", "length"], "left_anti").orderBy("path").collect()
+    rows = read_table(spark, data_dir, name)
+    schema = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in rows.schema)}, source_file string, source_time timestamp"
+    if new:
+        delivered = spark.read.schema(rows.schema).parquet(*[r.path for r in new]).select(
+            "*", F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_modification_time").alias("source_time")
+        )
+        key = hashlib.sha1(repr([tuple(r) for r in new]).encode()).hexdigest()[:20]
+        st.append_part(spark, delivered, table, key)
+        st.append_part(spark, spark.createDataFrame(new, FILES_SCHEMA), listing, key)
+    latest = st.read_appended(spark, listing, FILES_SCHEMA).groupBy(F.col("path").alias("source_file")).agg(
+        F.max("modificationTime").alias("source_time")
+    )
+    stored = st.read_appended(spark, table, schema)
+    return stored.join(latest, ["source_file", "source_time"], "left_semi").select(*rows.columns)
+
+
 def incremental_year_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -132,42 +179,24 @@ def incremental_year_refresh(
     output_root: str | None = None,
     new_year: int | None = None,
 ) -> DataFrame:
-    """Append a newly delivered school year to the register store and refresh the outputs.
-
-    The store keeps each register as an append-only table of parts: the
-    years before ``new_year`` form the first part, written once, and each
-    delivered year is a part of its own, so a delivery writes only its own
-    rows and a repeated delivery of the same year is not appended twice.
-    The registers in ``data_dir`` stand for what has been delivered; their
-    rows of ``new_year`` are the new delivery (default: the configured base
-    year). Flows, history and the enrolment report are then recomputed from
-    the store with ``new_year`` as base year and written as versions labelled
-    by the store's parts. Returns the refreshed report.
+    """Append newly delivered register files to the store and refresh the outputs.
+
+    ``data_dir`` holds what has been delivered; only files that the store lacks
+    are read into it, so partial years, late rows of earlier years and repeated
+    deliveries all end in the right state. Flows, history and the enrolment
+    report are then recomputed from the store with ``new_year`` (default: the
+    configured base year) as base year and written as versions labelled by the
+    stored files. Returns the refreshed report.
     """
-    year = config.base_year if new_year is None else new_year
-    run_config = config if year == config.base_year else config.with_base_year(year)
+    run_config = config if new_year in (None, config.base_year) else config.with_base_year(new_year)
     root = _root(spark, output_root)
-    raw = Registers.load(spark, data_dir)
-    source = hashlib.sha1(table_path(data_dir, "primary_enrolment").encode()).hexdigest()[:16]
-    store = f"{root}/register_store/{source}"
-    stored = {}
-    for name, df in (("primary_enrolment", raw.primary), ("secondary_enrolment", raw.secondary)):
-        table = f"{store}/{name}"
-        if not st.complete_batches(spark, table):
-            st.append_part(spark, df.where(F.col("school_year_start") < year), table, f"upto-{year - 1}")
-        st.append_part(spark, df.where(F.col("school_year_start") == year), table, f"year-{year}")
-        stored[name] = st.read_appended(spark, table, df.schema)
-    primary, secondary = stored["primary_enrolment"], stored["secondary_enrolment"]
-    label = st.input_fingerprint(
-        spark,
-        f"{store}/primary_enrolment",
-        f"{store}/secondary_enrolment",
-        table_path(data_dir, "communes"),
-        extra=(_config_tag(run_config),),
-    )
+    store = f"{root}/register_store/{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+    primary, secondary = (store_delivery(spark, data_dir, name, store) for name in REGISTERS)
+    communes = read_table(spark, data_dir, "communes")
+    label = st.input_fingerprint(spark, store, table_path(data_dir, "communes"), extra=(_config_tag(run_config),))
     model = fc.flow_model(primary, secondary, run_config)
     st.publish_once(spark, fl.flow_table(model.flows, run_config), f"{root}/flow_table", label)
     st.publish_once(spark, hi.history_pivot(secondary, run_config), f"{root}/history_pivot", label)
-    report = fc.enrolment_report(primary, secondary, raw.communes, run_config)
+    report = fc.enrolment_report(primary, secondary, communes, run_config)
     path = st.publish_once(spark, report.repartition(1), f"{root}/enrolment_report", label)
-    return spark.read.parquet(path).select(*report.columns)
+    return spark.read.schema(report.schema).parquet(path)

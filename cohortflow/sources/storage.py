@@ -16,6 +16,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 VERSION_PREFIX = "version-"
 
@@ -55,12 +56,6 @@ def reliable(df: DataFrame) -> DataFrame:
         df.unpersist()
 
 
-def job_folder(spark: SparkSession, job: str, *identity: str) -> str:
-    """Stable folder of ``job`` for the given inputs under the shared root."""
-    digest = hashlib.sha1("\x00".join(identity).encode()).hexdigest()[:16]
-    return f"{shared_root(spark)}/cohortflow/{job}/{digest}"
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -118,24 +113,37 @@ def read_latest(spark: SparkSession, table_root: str, schema=None) -> DataFrame
     return reader.parquet(path)
 
 
+#: Raise it when a change to the code changes what the table-writing jobs publish.
+RESULT_VERSION = 2
+
+
+def data_files(spark: SparkSession, path: str) -> DataFrame | None:
+    """``path``, ``modificationTime`` and ``length`` of each data file under ``path``, or None if it does not exist.
+
+    Spark lists the files and reads none of them.
+    """
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return None
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.select("path", "modificationTime", "length")
+
+
 def input_fingerprint(spark: SparkSession, *paths: str, extra: tuple[str, ...] = ()) -> str:
-    """Digest of the data under ``paths`` and of ``extra``.
+    """Digest of the files under ``paths``, of ``extra`` and of the result version.
 
-    Each path contributes its total length, file count and modification
-    time, taken from one summary call per path, so the cost does not grow
-    with the number of files. A rerun over unchanged inputs maps to the same
-    label and can reuse a finished output; adding, removing or resizing a
-    file changes the label.
+    Every file counts with its path, length and modification time, so a rerun
+    over unchanged inputs maps to the same label and can reuse a finished
+    output, and any added, removed or rewritten file changes the label.
     """
-    entries = list(extra)
+    entries = [str(RESULT_VERSION), *extra]
     for path in paths:
-        fs, jpath = _fs(spark, path)
-        if not fs.exists(jpath):
+        files = data_files(spark, path)
+        if files is None:
             entries.append(f"{path}|missing")
             continue
-        summary = fs.getContentSummary(jpath)
-        changed = fs.getFileStatus(jpath).getModificationTime()
-        entries.append(f"{path}|{summary.getLength()}|{summary.getFileCount()}|{changed}")
+        one = F.struct(*files.columns)
+        entries.append(f"{path}|{tuple(files.agg(F.count('*'), F.bit_xor(F.xxhash64(one)), F.sum(F.hash(one).cast('long'))).first())}")
     return hashlib.sha1("\x00".join(entries).encode()).hexdigest()[:20]
 
 
