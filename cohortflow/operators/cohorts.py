@@ -176,17 +176,16 @@ def commune_grade_cube(panel: DataFrame, config: FlowConfig = DEFAULT_CONFIG) ->
 def cohort_survival(secondary: DataFrame, config: FlowConfig = DEFAULT_CONFIG, entry_grade: int = 7) -> DataFrame:
     """How many of the first panel year's entry-grade cohort hold a secondary row in each panel year."""
     first = config.first_panel_year
-    known = secondary.where(F.col("ele_id").isNotNull())
-    cohort = known.where((F.col("school_year_start") == first) & (F.col("niveau") == entry_grade)).select(
-        "ele_id"
-    ).distinct()
-    present = (
-        known.where(F.col("school_year_start").between(first, config.base_year) & is_secondary_grade("niveau", config))
-        .select("ele_id", "school_year_start")
-        .distinct()
+    year = F.col("school_year_start")
+    enters = (year == first) & (F.col("niveau") == entry_grade)
+    students = (
+        secondary.where(F.col("ele_id").isNotNull() & year.between(first, config.base_year))
+        .groupBy("ele_id")
+        .agg(F.max(enters).alias("cohort"), F.collect_set(F.when(is_secondary_grade("niveau", config), year)).alias("years"))
     )
-    counts = present.join(cohort, "ele_id", "left_semi").groupBy("school_year_start").agg(
-        F.count(F.lit(1)).alias("students")
+    counts = (
+        students.where("cohort").select(F.explode("years").alias("school_year_start"))
+        .groupBy("school_year_start").agg(F.count(F.lit(1)).alias("students"))
     )
     # ``counts`` has one row per panel year, so this unpartitioned window sees only those few rows.
     size = F.max(F.when(F.col("school_year_start") == first, F.col("students"))).over(Window.partitionBy())

@@ -43,17 +43,16 @@ def apply_corrections(registers: DataFrame, winners: DataFrame) -> DataFrame:
     ``audits.tagged_registers``). Untargeted rows, repeats included, pass
     unchanged; an upserted row takes ``loaded_at`` from ``recorded_at``.
     """
-    unkeyed = registers.where(F.col("ele_id").isNull())
-    keyed = registers.where(F.col("ele_id").isNotNull())
-    kept = keyed.join(winners.select(*KEY), KEY, "left_anti")
+    # Rows without a student match no correction; a hash of the row spreads them over the tasks of the join.
+    known = F.col("ele_id").isNotNull()
+    student = F.coalesce("ele_id", F.xxhash64("loaded_at", "com_id", "pays_res", "grade_code"))
+    keys = ["register", "school_year_start", "_known", "_student"]
+    corrected = winners.select("register", "school_year_start", F.lit(True).alias("_known"), F.col("ele_id").alias("_student"))
+    kept = registers.withColumns({"_known": known, "_student": student}).join(corrected, keys, "left_anti")
     upserts = winners.where(F.col("action") == "upsert").select(
         *KEY, "com_id", "pays_res", "grade_code", F.col("recorded_at").alias("loaded_at")
     )
-    return (
-        unkeyed.select(*REGISTER_COLUMNS)
-        .unionByName(kept.select(*REGISTER_COLUMNS))
-        .unionByName(upserts.select(*REGISTER_COLUMNS))
-    )
+    return kept.select(*REGISTER_COLUMNS).unionByName(upserts.select(*REGISTER_COLUMNS))
 
 
 def native_register(corrected: DataFrame, register: str) -> DataFrame:

@@ -49,19 +49,12 @@ def history_pivot(secondary: DataFrame, config: FlowConfig = DEFAULT_CONFIG) ->
 
 def headcount_yoy_change(history: DataFrame, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each commune's headcount beside that of the year before, for the years after the first."""
-    prev = history.select(
-        "com_id", (F.col("school_year_start") + 1).alias("school_year_start"), F.col("tot").alias("prev_tot")
-    )
+    years = Window.partitionBy("com_id").orderBy("school_year_start")
+    follows = F.lag("school_year_start").over(years) == F.col("school_year_start") - 1
     return (
-        history.where(F.col("school_year_start") > config.first_history_year)
-        .join(prev, ["com_id", "school_year_start"], "left")
-        .select(
-            "com_id",
-            "school_year_start",
-            "tot",
-            "prev_tot",
-            (F.col("tot") - F.col("prev_tot")).alias("change"),
-        )
+        history.withColumn("prev_tot", F.when(follows, F.lag("tot").over(years)))
+        .where(F.col("school_year_start") > config.first_history_year)
+        .select("com_id", "school_year_start", "tot", "prev_tot", (F.col("tot") - F.col("prev_tot")).alias("change"))
     )
 
 

@@ -15,7 +15,7 @@ map-side-combined aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, FlowConfig
@@ -24,10 +24,11 @@ from ..config import DEFAULT_CONFIG, FlowConfig
 def complete_history(history: DataFrame, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
     """Headcount per (com_id, year) for every history year, zero where the commune had no row."""
     years = F.array(*[F.lit(y) for y in config.history_years])
-    communes = history.select("com_id").distinct()
-    grid = communes.select("com_id", F.explode(years).alias("school_year_start"))
-    return grid.join(history, ["com_id", "school_year_start"], "left").select(
-        "com_id", "school_year_start", F.coalesce(F.col("tot"), F.lit(0)).cast("long").alias("tot")
+    by_year = F.map_from_entries(F.collect_list(F.struct("school_year_start", "tot"))).alias("by_year")
+    communes = history.groupBy("com_id").agg(by_year)  # one entry per history year at most
+    grid = communes.select("com_id", "by_year", F.explode(years).alias("school_year_start"))
+    return grid.select(
+        "com_id", "school_year_start", F.coalesce(F.col("by_year")[F.col("school_year_start")], F.lit(0)).cast("long").alias("tot")
     )
 
 
@@ -37,14 +38,8 @@ def difference_fit(history: DataFrame, config: FlowConfig = DEFAULT_CONFIG) -> D
     Columns: com_id, base_tot, intercept, slope. Years are centred on the
     base year, so ``intercept`` is the fitted difference into the base year.
     """
-    full = complete_history(history, config)
-    prev = full.select("com_id", (F.col("school_year_start") + 1).alias("school_year_start"), F.col("tot").alias("prev"))
-    diffs = full.join(prev, ["com_id", "school_year_start"]).select(
-        "com_id",
-        "school_year_start",
-        "tot",
-        (F.col("tot") - F.col("prev")).cast("double").alias("d"),
-    )
+    before = F.lag("tot").over(Window.partitionBy("com_id").orderBy("school_year_start"))
+    diffs = complete_history(history, config).withColumn("d", (F.col("tot") - before).cast("double"))
     x = (F.col("school_year_start") - config.base_year).cast("double")
     return diffs.groupBy("com_id").agg(
         F.max(F.when(F.col("school_year_start") == config.base_year, F.col("tot"))).alias("base_tot"),

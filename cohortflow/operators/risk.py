@@ -4,8 +4,11 @@ Features of a student's row in year ``t`` use only the years up to ``t``:
 the grade, how many years the student has been seen, how many times they
 repeated, whether their record has a gap, whether ``t`` is their first year
 and whether they hold two grades that year. Labels look one year ahead:
-``left`` when the student has no row anywhere in ``t + 1``, ``repeated``
-when they hold the same grade in ``t + 1``.
+``left`` when the student has no row anywhere in ``t + 1``, special classes
+included, ``repeated`` when they hold the same grade in ``t + 1``. Who is gone
+after the final grade has finished school, not left it: such rows carry no
+``left`` label, and their score follows from their history alone. A student with
+two grades in a year has one row, that of the higher grade.
 
 Rows are built with one shuffle by student (each history bounded by years x
 grades), and a logistic regression from Spark ML is trained on the labelled
@@ -28,10 +31,11 @@ from ..sources.storage import reliable
 
 NUMERIC_FEATURES = ["seen_years", "prior_repeats", "had_gap", "first_seen", "multi_grade"]
 LABELS = ("left", "repeated")
+FINAL_GRADE, SPECIAL_CLASSES = 13, 14
 
 
 def student_features(student_panel: DataFrame, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row per (student, year, grade) with features and next-year labels.
+    """One row per student and year with features and next-year labels.
 
     ``student_panel`` holds distinct (school_year_start, ele_id, grade) rows
     of known students. Labels are NULL in the last year, which has no next
@@ -40,7 +44,10 @@ def student_features(student_panel: DataFrame, config: FlowConfig = DEFAULT_CONF
     hist = student_panel.groupBy("ele_id").agg(
         F.array_sort(F.collect_set(F.struct("school_year_start", "grade"))).alias("seq")
     )
-    rows = hist.select("ele_id", "seq", F.explode("seq").alias("row"))
+    top = F.filter("seq", lambda x: ~F.exists(
+        "seq", lambda y: (y["school_year_start"] == x["school_year_start"]) & (y["grade"] > x["grade"])
+    ))
+    rows = hist.select("ele_id", "seq", F.explode(top).alias("row"))
     t = F.col("row")["school_year_start"]
     g = F.col("row")["grade"]
     upto = F.filter("seq", lambda x: x["school_year_start"] <= t)
@@ -67,7 +74,7 @@ def student_features(student_panel: DataFrame, config: FlowConfig = DEFAULT_CONF
         ((t - first + 1) > F.size(years_upto)).cast("double").alias("had_gap"),
         ((first == t) & (t > config.first_history_year)).cast("double").alias("first_seen"),
         (F.size(F.filter("seq", lambda x: x["school_year_start"] == t)) > 1).cast("double").alias("multi_grade"),
-        F.when(labelled, (F.size(nxt) == 0).cast("double")).alias("left"),
+        F.when(labelled & (g != FINAL_GRADE), (F.size(nxt) == 0).cast("double")).alias("left"),
         F.when(labelled, F.array_contains(nxt, g).cast("double")).alias("repeated"),
     )
     return out

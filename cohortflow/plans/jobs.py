@@ -341,9 +341,10 @@ def difference_regression_forecast(
 
 
 def _model_panel(spark: SparkSession, data_dir: str, config: FlowConfig) -> DataFrame:
-    """Known students' distinct (year, grade) rows over all history years."""
+    """Known students' distinct (year, grade) rows over all history years, special classes included."""
     r = _regs(spark, data_dir)
-    wide = replace(config, first_panel_year=config.first_history_year)
+    grades = (config.secondary_grades[0], rk.SPECIAL_CLASSES)
+    wide = replace(config, first_panel_year=config.first_history_year, secondary_grades=grades)
     return pa.student_panel(r.primary, r.secondary, wide)
 
 
