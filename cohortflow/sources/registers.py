@@ -68,7 +68,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir`` with its declared schema."""
+    """Read table ``name`` from ``data_dir`` with its declared schema.
+
+    ``data_dir`` is a folder of Parquet tables or, as ``catalog:<schema>``, a
+    schema of the session's catalog.
+    """
+    if data_dir.startswith("catalog:"):
+        return read_catalog_table(spark, f"{data_dir.removeprefix('catalog:')}.{name}", name)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

@@ -101,3 +101,14 @@ def test_snapshots_never_shrink_as_time_passes(spark, small_dir):
         assert all(now.get(k, 0) >= n for k, n in before.items()) and len(now) >= len(before)
         before = now
     assert before
+
+
+def test_jobs_read_catalog_tables(spark, small_dir, scratch):
+    spark.sql(f"create database school location '{scratch}/school'")
+    try:
+        for name in (*REGISTERS, "communes"):
+            spark.read.parquet(f"{small_dir}/{name}.parquet").write.saveAsTable(f"school.{name}")
+        got = rows_of_spark(jobs.enrolment_report(spark, "catalog:school"))
+        assert got == rows_of_spark(jobs.enrolment_report(spark, small_dir))
+    finally:
+        spark.sql("drop database school cascade")
