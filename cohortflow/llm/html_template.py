@@ -26,6 +26,7 @@ from dataclasses import dataclass, field
 from html import unescape
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -50,16 +51,40 @@ _ARTICLE_NAMES = re.compile(r"(?i)(?:^|[\s_-])(?:main|article|post|entry|content
 GROUP_PAGES, GROUP_CHARS = 64, 8_000_000
 
 
+def role(around: int, tag: str, names: str) -> int:
+    """Of an element inside one of role ``around``: 1 in an article, 0 in none, -1 in a part that belongs to no article."""
+    if around < 0:
+        return -1
+    if tag in ("article", "main") or names and _ARTICLE_NAMES.search(names) and not _OUTSIDE_NAMES.search(names):
+        return 1
+    if around == 1 and tag == "header":
+        return 1  # the head of the article itself
+    outside = tag in _OUTSIDE or names and tag not in ("html", "body") and _OUTSIDE_NAMES.search(names)
+    return -1 if outside else around
+
+
 @dataclass
 class Block:
-    """A run of text between block tags: the open elements around it and whether it is all links."""
+    """A run of text between block tags: the :func:`role` of its place and whether it is all links."""
 
-    path: tuple[str, ...]
+    role: int
     text: str
     linked: bool
     slot: int = 0
 
 
+@dataclass(frozen=True)
+class Element:
+    """An open element: its tag, the role of its content, and a hash of the path that leads to it."""
+
+    tag: str = ""
+    role: int = 0
+    place: str = ""
+
+    def child(self, tag: str, names: str) -> Element:
+        return Element(tag, role(self.role, tag, names), xxhash.xxh3_128_hexdigest(f"{self.place}>{tag}.{names}"))
+
+
 @dataclass
 class Page:
     blocks: list[Block] = field(default_factory=list)
@@ -68,8 +93,8 @@ class Page:
 
 
 def read_page(html: str) -> Page:
-    """Tokens and text blocks of a page, in page order."""
-    page, path, texts, free = Page(), [], [], False
+    """Tokens and text blocks of a page, in page order. Work and memory stay linear however deep elements nest."""
+    page, path, open_tags, texts, free = Page(), [Element()], Counter(), [], False
 
     def end_block() -> None:
         nonlocal free
@@ -78,14 +103,14 @@ def read_page(html: str) -> Page:
         if text:
             page.places.append(len(page.blocks))
             page.tokens.append("=" + text)
-            page.blocks.append(Block(tuple(path), text, not free))
+            page.blocks.append(Block(path[-1].role, text, not free))
         free = False
 
     for m in _TOKEN.finditer(html):
         if m[5] is not None:
             text = unescape(m[5])
             texts.append(text)
-            free = free or bool(text.strip()) and not (path and path[-1].startswith("a."))
+            free = free or bool(text.strip()) and path[-1].tag != "a"
             continue
         if m[3] is None:
             continue
@@ -96,16 +121,17 @@ def read_page(html: str) -> Page:
             texts.append(" ")
         if tag not in _FRAMES:
             continue
-        if m[2]:
-            at = next((i for i in range(len(path) - 1, -1, -1) if path[i].startswith(tag + ".")), None)
-            if at is None:
-                continue
-            page.tokens.append("/" + ">".join(path[: at + 1]))
-            del path[at:]
+        if not m[2]:
+            path.append(path[-1].child(tag, " ".join(x.strip("\"'") for x in _NAMES.findall(m[4]))))
+            open_tags[tag] += 1
+            page.tokens.append(path[-1].place)
+        elif open_tags[tag]:
+            while (closed := path.pop()).tag != tag:
+                open_tags[closed.tag] -= 1
+            open_tags[tag] -= 1
+            page.tokens.append("/" + closed.place)
         else:
-            names = " ".join(x.strip("\"'") for x in _NAMES.findall(m[4]))
-            path.append(f"{tag}.{names}")
-            page.tokens.append(">".join(path))
+            continue
         page.places.append(len(page.blocks))
     end_block()
     return page
@@ -137,20 +163,6 @@ def frame_of(pages: list[Page], once: set[str]) -> list[str]:
     return [t for t in first if t in valid]
 
 
-def role(path: tuple[str, ...]) -> int:
-    """1 in an article, 0 in none, -1 in a part that belongs to no article."""
-    found = 0
-    for element in path:
-        tag, _, names = element.partition(".")
-        if tag in ("article", "main") or names and _ARTICLE_NAMES.search(names) and not _OUTSIDE_NAMES.search(names):
-            found = 1
-        elif found == 1 and tag == "header":
-            continue  # the head of the article itself
-        elif tag in _OUTSIDE or names and tag not in ("html", "body") and _OUTSIDE_NAMES.search(names):
-            return -1
-    return found
-
-
 def main_texts(htmls: list[str]) -> list[str]:
     """The main text of each page of one host, by the template that they share."""
     pages = [read_page(h) for h in htmls]
@@ -176,11 +188,9 @@ def main_texts(htmls: list[str]) -> list[str]:
     told = own if own.total() else free  # copies of one page differ nowhere
     out = []
     for page in pages:
-        roles = [role(b.path) for b in page.blocks]
-        wanted = max(roles, default=0)
+        wanted = max((b.role for b in page.blocks), default=0)
         out.append("\n".join(
-            b.text for b, r in zip(page.blocks, roles)
-            if r == wanted >= 0 and (r == 1 or told[b.slot])
+            b.text for b in page.blocks if b.role == wanted >= 0 and (wanted == 1 or told[b.slot])
         ))
     return out
 

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import defaultdict
 from html import unescape
@@ -288,6 +289,17 @@ def test_pairs_are_replaced_without_loss():
         assert n < 5000 or len(symbols) + 2 * len(rules) < n
 
 
+def test_ids_of_words_are_those_of_the_whole_text(monkeypatch):
+    monkeypatch.setattr(token_blocks, "REMEMBERED", 200)
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = token_blocks.WordEncoder(f.read())
+    r, parts = random.Random(12), [*"ab'é中😀Ġ_-1²\n\t\x1c\x85\xa0", " ", " ", " ", "'s", "ing", "<|endoftext|>"]
+    for _ in range(60):
+        texts = ["".join(r.choice(parts) for _ in range(r.randrange(12))) for _ in range(50)]
+        want = [encoder.library.encode(t, add_special_tokens=False).ids for t in texts]
+        assert [list(memoryview(ids).cast("i")) for ids in encoder.encode(texts)] == want
+
+
 def test_token_files_give_back_the_ids(spark, docs, none, scratch):
     with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f:
         definition = f.read()
@@ -313,6 +325,15 @@ def test_main_text_of_templates():
     assert html_template.main_texts(["", "plain", "<p", "<p>a<p>b"]) == ["", "plain", "", "a\nb"]
 
 
+def test_deeply_nested_pages_take_linear_memory():
+    """A made-up page whose elements are never closed."""
+    page = "<article>" + "<div class='column'><p>word</span></section>" * 20_000
+    tracemalloc.start()
+    (text,) = html_template.main_texts([page])
+    assert text == "\n".join(["word"] * 20_000) and tracemalloc.get_traced_memory()[1] < 100_000_000
+    tracemalloc.stop()
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "odd"])
 def test_main_text_is_the_whole_article(spark, sf_dir, size):
     pages = spark.read.parquet(f"{sf_dir.replace('sf0.01', size)}/pages.parquet")
