@@ -21,6 +21,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,10 @@ from cohortflow.llm.common import whole_text
 BLOCK_IDS = 1_000_000
 _BITS = 18
 _BINS = 1 << _BITS
-#: Words whose ids a Python worker remembers before it starts afresh.
+#: Words whose ids a Python worker remembers before it forgets the later half.
 REMEMBERED = 1_000_000
+#: How the byte-level vocabulary spells a space.
+_SPACE = "\u0120"
 _RUN = re.compile(r"\s\s")
 #: Marks document ends while rules are made, so that none crosses them; the end id itself may also stand for text.
 _END = -1
@@ -55,7 +58,7 @@ def repair(ids: np.ndarray, first_rule: int, least: int = 8) -> tuple[np.ndarray
         bins = ((left * np.int32(-1640531527) + right * np.int32(-2048144777)) >> np.int32(32 - _BITS)) & np.int32(_BINS - 1)
         bins[(left | right) < 0] = _BINS  # the bin of pairs that no rule may replace
         counts = np.bincount(bins, minlength=_BINS + 1)[:_BINS]
-        frequent = np.append(counts >= max(least, int(counts.max()) // 16), False)
+        frequent = np.append(counts >= max(least, int(counts.max()) // 64), False)
         at = np.flatnonzero(frequent[bins])
         pair = np.zeros((2, _BINS), dtype=np.int32)
         pair[0, bins[at]], pair[1, bins[at]] = left[at], right[at]
@@ -97,20 +100,19 @@ def symbol_lengths(symbols: np.ndarray, lengths: np.ndarray, first_rule: int) ->
 
 
 def expand(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_rule: int) -> np.ndarray:
-    """The ids that ``symbols`` stand for."""
-    spelled, begins, size = [], np.zeros(len(rules), dtype=np.int64), 0
-    for i, (a, b) in enumerate(rules.tolist()):
+    """The ids that ``symbols`` stand for: slices of a table that spells every symbol, document ends last."""
+    spelled = []
+    for a, b in rules.tolist():
         spelled.append([*([a] if a < first_rule else spelled[a - first_rule]), *([b] if b < first_rule else spelled[b - first_rule])])
-        begins[i], size = size, size + len(spelled[-1])
-    words = np.fromiter((x for s in spelled for x in s), dtype=np.int64, count=size)
-    ruled, n = symbols >= first_rule, symbol_lengths(symbols, lengths, first_rule)
-    to = np.cumsum(n) - n
-    out = np.empty(int(n.sum()), dtype="<u4")
-    out[to[~ruled]] = symbols[~ruled]
-    long, where = symbols[ruled] - first_rule, to[ruled]
-    steps = np.arange(n[ruled].sum()) - np.repeat(np.cumsum(n[ruled]) - n[ruled], n[ruled])
-    out[np.repeat(where, n[ruled]) + steps] = words[np.repeat(begins[long], n[ruled]) + steps]
-    return out
+    size = first_rule + int(lengths.sum())
+    words = np.empty(size + 1, dtype=np.int32)
+    words[:first_rule], words[size] = np.arange(first_rule), _END
+    words[first_rule:size] = np.fromiter((x for s in spelled for x in s), dtype=np.int32, count=size - first_rule)
+    begins = np.concatenate([np.arange(first_rule), first_rule + np.cumsum(lengths) - lengths, [size]]).astype(np.int32)
+    n = symbol_lengths(symbols, lengths, first_rule)
+    at = np.repeat(begins[symbols] - (np.cumsum(n) - n).astype(np.int32), n)
+    at += np.arange(len(at), dtype=np.int32)
+    return words[at].astype("<u4")
 
 
 class WordEncoder:
@@ -118,7 +120,9 @@ class WordEncoder:
 
     The byte-level split pattern never joins characters across a space that
     stands alone, so the ids of a text are those of its words, each with the
-    space before it. A text with runs of white space goes to the library whole.
+    space before it. New words go to the library many at a time; the tokens
+    that begin with a space tell them apart again. A text with runs of white
+    space goes to the library whole.
     """
 
     def __init__(self, definition: str) -> None:
@@ -126,22 +130,32 @@ class WordEncoder:
         self.library, self.known = Tokenizer.from_str(definition), {}
         self.library.encode_special_tokens = True
         self.size = self.library.get_vocab_size()
+        self.spaced = np.array([(self.library.id_to_token(i) or "").startswith(_SPACE) for i in range(self.size)])
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("i", e.ids).tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: set[str]) -> None:
+        last = [w for w in words if not w or w[-1].isspace()]  # only found at the end of a text
+        self.known.update(zip(last, self._ids([" " + w for w in last])))
+        words = list(words.difference(last))
+        for start in range(0, len(words), 500):
+            some = words[start : start + 500]
+            (ids,) = self._ids([" " + " ".join(some)])
+            at = (4 * np.flatnonzero(self.spaced[np.frombuffer(ids, dtype=np.int32)])).tolist()
+            self.known.update(zip(some, (ids[i:j] for i, j in zip(at, [*at[1:], len(ids)])), strict=True))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         whole = [t for t in texts if _RUN.search(t)]
         done = dict(zip(whole, self._ids(whole)))
         words = [t.split(" ") if t not in done else [] for t in texts]
         heads = self._ids([w.pop(0) if w else "" for w in words])
-        new, known = set().union(*words).difference(self.known), self.known
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = set().union(*words)
-        new = list(new)
-        known.update(zip(new, self._ids([" " + w for w in new])))
-        return [done.get(t) or head + b"".join(map(known.__getitem__, w)) for t, head, w in zip(texts, heads, words)]
+        new = set().union(*words).difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known = dict(islice(self.known.items(), REMEMBERED // 2))  # common words are met early
+            new = set().union(*words).difference(self.known)
+        self._learn(new)
+        return [done.get(t) or head + b"".join(map(self.known.__getitem__, w)) for t, head, w in zip(texts, heads, words)]
 
 
 @lru_cache(maxsize=2)
