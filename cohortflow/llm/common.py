@@ -32,6 +32,17 @@ def row_key(*columns: str) -> list[Column]:
     return [F.xxhash64(*columns).alias("__k1"), F.hash(*columns).alias("__k2")]
 
 
+def packed(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with the ``used`` columns as they are and all others in one, out of the way of columns an operator adds."""
+    return docs.select(*used, F.struct(*(c for c in docs.columns if c not in used)).alias("__others"))
+
+
+def unpacked(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The original ``columns`` of a table that :func:`packed` made, in their order."""
+    others = df.schema["__others"].dataType.names
+    return df.select(*(F.col("__others")[c].alias(c) if c in others else c for c in columns))
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once as Parquet to the shared checkpoint folder and read back.
 

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.llm.common import WORD, row_key
+from cohortflow.llm.common import WORD, packed, row_key, unpacked
 from cohortflow.llm.components import connected_components
 from cohortflow.sources.storage import reliable
 
@@ -142,4 +142,5 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) ->
     group = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
     kept = found.groupBy("component_id", group.alias("__own")).agg(first.alias("__first")).select("__first.__k1", "__first.__k2")
     k1, k2 = row_key("doc_id", "text")
-    return docs.withColumns({"__k1": k1, "__k2": k2}).join(kept, ["__k1", "__k2"], "left_semi").dropDuplicates(["__k1", "__k2"]).drop("__k1", "__k2")
+    rows = packed(docs, "doc_id", "text").withColumns({"__k1": k1, "__k2": k2})
+    return unpacked(rows.join(kept, ["__k1", "__k2"], "left_semi").dropDuplicates(["__k1", "__k2"]), docs.columns)

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortflow.llm.common import WORD, row_key, whole_text
+from cohortflow.llm.common import WORD, packed, row_key, unpacked, whole_text
 from cohortflow.sources.storage import reliable
 
 
@@ -143,5 +143,5 @@ def mix_sources(
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each document as often as it is taken, with the columns of ``docs``."""
-    taken = mix_sources(docs.withColumn("__row", F.struct(*docs.columns)), **options)
-    return taken.select("__row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("__row.*")
+    taken = mix_sources(packed(docs, "doc_id", "source", "text"), **options)
+    return unpacked(taken.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))), docs.columns)

@@ -10,19 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.llm import byte_bpe, line_dedup, line_quality, simhash_tiles, source_mix
-from cohortflow.llm.common import ship_package, stored, table, tokenizer_file
+from cohortflow.llm.common import packed, ship_package, stored, table, tokenizer_file, unpacked
 
 
 def keep_content(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose lines are mostly content."""
     model = line_quality.fit_line_field(docs, table(spark, folder, "labels"))
-    return line_quality.line_quality(docs, model).where("kept").select(docs.columns)
+    return unpacked(line_quality.line_quality(packed(docs, "text"), model).where("kept"), docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that later documents hold too."""
-    rest = line_dedup.drop_shared_lines(docs)
-    return rest.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    rest = unpacked(line_dedup.drop_shared_lines(packed(docs, "doc_id", "text")), docs.columns)
+    return rest.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

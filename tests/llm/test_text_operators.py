@@ -396,6 +396,24 @@ def test_queries_and_stages_run_on_odd_tables(spark, odd_dir):
     assert len(row.ids) == 4 * row.n_tokens
 
 
+def test_stages_keep_columns_named_like_their_own(spark, docs, none, sf_dir):
+    import corpus_pipeline
+
+    extra = ["n_words", "kept", "size", "copies", "n_lines", "fingerprint", "component_id", "__k1", "__others", "target", "ids"]
+    for name, stage in corpus_pipeline.STAGES:
+        rows = docs.where("doc_id is null or doc_id < 100").withColumns({c: F.concat(F.lit(c), "doc_id") for c in extra})
+        found, empty = stage(spark, rows, sf_dir), stage(spark, none, sf_dir)
+        assert empty.count() == 0, name
+        if name == "encoding":
+            assert found.count() == rows.count()
+            continue
+        assert found.columns == rows.columns and empty.columns == none.columns, name
+        kept = found.collect()
+        assert kept, name
+        for row in kept:
+            assert [row[c] for c in extra] == [None if row.doc_id is None else f"{c}{row.doc_id}" for c in extra], name
+
+
 def test_digests_of_queries(spark, sf_dir):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf_dir}/documents.parquet").collect()}
     for row in queries.shard_places(spark, sf_dir).collect():
