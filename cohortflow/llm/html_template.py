@@ -5,9 +5,10 @@ with their place, and fixed texts) occur equally often in each page. Tokens
 with the same occurrence vector over a group of pages form an equivalence
 class. The class that occurs once per page, if its tokens keep their order, is
 the frame of the template; the other classes repeat inside one of its slots and
-nest there. What the frame leaves open are the slots. Those that stand in a
+nest there. What the classes leave open are the slots. Those that stand in a
 menu, header, footer, sidebar, notice, advert, form or comment section, or that
-hold nothing but links or fixed texts, are not the article.
+hold nothing but links or fixed texts, are not the article. Nor is a text that
+most pages repeat in a slot of the article, unless the pages are copies.
 
 Groups hold consecutive pages of a host in a sorted table, so a host of any
 size spreads over many tasks and each group has a bounded number of pages.
@@ -49,6 +50,8 @@ _OUTSIDE_NAMES = re.compile(
 )
 _ARTICLE_NAMES = re.compile(r"(?i)(?:^|[\s_-])(?:main|article|post|entry|content|story)(?:$|[\s_-])")
 GROUP_PAGES, GROUP_CHARS = 64, 8_000_000
+#: What is found in so many pages of a group may belong to the template.
+RECURS = 3
 
 
 def role(around: int, tag: str, names: str) -> int:
@@ -70,7 +73,7 @@ class Block:
     role: int
     text: str
     linked: bool
-    slot: int = 0
+    slot: tuple[int, int] = (0, 0)  # class and place in it
 
 
 @dataclass(frozen=True)
@@ -137,13 +140,16 @@ def read_page(html: str) -> Page:
     return page
 
 
-def classes(pages: list[Page]) -> dict[tuple[int, ...], set[str]]:
-    """Tokens by occurrence vector, for tokens found in every page."""
-    counts = [Counter(p.tokens) for p in pages]
-    common = set(counts[0]).intersection(*counts[1:])
+def classes(pages: list[Page]) -> dict[tuple[tuple[int, int], ...], set[str]]:
+    """Element tokens by occurrence vector, as pairs of page and count, for those found in enough pages."""
+    places = defaultdict(list)
+    for i, page in enumerate(pages):
+        for token, n in Counter(t for t in page.tokens if t[0] != "=").items():
+            places[token].append((i, n))
     found = defaultdict(set)
-    for token in common:
-        found[tuple(c[token] for c in counts)].add(token)
+    for token, vector in places.items():
+        if len(vector) >= min(RECURS, len(pages)):
+            found[tuple(vector)].add(token)
     return found
 
 
@@ -151,8 +157,8 @@ def frame_of(pages: list[Page], once: set[str]) -> list[str]:
     """Tokens that occur once per page, without those whose order differs between pages."""
     first = [t for t in pages[0].tokens if t in once]
     valid = set(first)
+    rank = {t: i for i, t in enumerate(first)}
     for page in pages[1:]:
-        rank = {t: i for i, t in enumerate(first)}
         top = -1
         for t in page.tokens:
             if t in valid:
@@ -163,35 +169,120 @@ def frame_of(pages: list[Page], once: set[str]) -> list[str]:
     return [t for t in first if t in valid]
 
 
+def template_of(pages: list[Page]) -> dict[str, tuple[int, int, bool]]:
+    """Class, place in the class and whether it is the last there, of each token of the template. Class 0 is the frame.
+
+    A class other than the frame is one element sequence that repeats, or is left out, inside a slot of another class.
+    Where its tokens do not keep their order, each of its elements is a class of its own.
+    """
+    found = classes(pages)
+    frame = frame_of(pages, found.pop(tuple((i, 1) for i in range(len(pages))), set()))
+    template = {t: (0, i + 1, False) for i, t in enumerate(frame)}
+    class_of = {t: c for c, tokens in enumerate(found.values(), 1) for t in tokens}
+    order, ordered = defaultdict(list), dict.fromkeys(class_of.values(), True)
+    sizes = Counter(class_of.values())
+    for page in pages:
+        seen = Counter()
+        for t in page.tokens:
+            if c := class_of.get(t):
+                at = seen[c] % sizes[c]
+                seen[c] += 1
+                if len(order[c]) == at < sizes[c]:
+                    order[c].append(t)
+                ordered[c] = ordered[c] and order[c][at] == t
+    number = len(sizes)
+    for c, tokens in enumerate(found.values(), 1):
+        if ordered[c]:
+            template |= {t: (c, i, i == len(tokens) - 1) for i, t in enumerate(order[c])}
+            continue
+        for t in tokens:
+            if t[0] != "/" and "/" + t in tokens:
+                number += 1
+                template |= {t: (number, 0, False), "/" + t: (number, 1, True)}
+    return template
+
+
+def fill_slots(page: Page, template: dict[str, tuple[int, int, bool]]) -> None:
+    """Give each block the innermost slot of the template that holds it."""
+    path, inside, done = [(0, 0)], {0}, 0
+    for token, place in zip(page.tokens, page.places):
+        for block in page.blocks[done:place]:
+            block.slot = path[-1]
+        done = max(done, place)
+        if token not in template:
+            continue
+        c, i, last = template[token]
+        if c in inside:
+            while path[-1][0] != c:
+                inside.discard(path.pop()[0])
+            path.pop()
+        inside.add(c)
+        path.append((c, i))
+        if last:
+            inside.discard(path.pop()[0])
+    for block in page.blocks[done:]:
+        block.slot = path[-1]
+
+
+class Slots:
+    """What the slots of a template hold over all pages of a group, and so which texts belong to the template."""
+
+    def __init__(self, pages: list[Page]) -> None:
+        self.pages = pages
+        self.holders = defaultdict(set)  # pages by slot, and by slot and text
+        for i, page in enumerate(pages):
+            for b in page.blocks:
+                self.holders[b.slot].add(i)
+                self.holders[b.slot, b.text].add(i)
+        #: Characters by slot and role that differ between pages: all, and those outside links.
+        self.varied, self.own, free = Counter(), Counter(), Counter()
+        for page in pages:
+            for b in page.blocks:
+                differs = len(self.holders[b.slot, b.text]) < RECURS
+                self.varied[b.slot, b.role] += len(b.text) * differs
+                self.own[b.slot, b.role] += len(b.text) * (differs and not b.linked)
+                free[b.slot, b.role] += len(b.text) * (not b.linked)
+        if not self.own.total():  # copies of one page differ nowhere
+            self.own = free
+        self._copies = {}
+
+    def copies(self, holders: set[int], role: int) -> bool:
+        """Whether these pages share most of the text that varies elsewhere: then they are copies, and no evidence."""
+        key = frozenset(holders), role
+        if key not in self._copies:
+            every = shared = 0
+            for i in holders:
+                for b in self.pages[i].blocks:
+                    if b.role == role and self.varied[b.slot, role]:
+                        every += len(b.text)
+                        shared += len(b.text) * (len(self.holders[b.slot, b.text] & holders) > 1)
+            self._copies[key] = 2 * shared >= every
+        return self._copies[key]
+
+    def content(self, block: Block) -> bool:
+        """Whether the block is no part of the template."""
+        slot, text = self.holders[block.slot], self.holders[block.slot, block.text]
+        if block.role < 1:
+            return self.own[block.slot, block.role] > 0
+        if not self.varied[block.slot, block.role]:
+            return self.copies(slot, block.role)
+        return len(text) < RECURS or 2 * len(text) < len(slot) or self.copies(text, block.role)
+
+
 def main_texts(htmls: list[str]) -> list[str]:
     """The main text of each page of one host, by the template that they share."""
     pages = [read_page(h) for h in htmls]
     filled = [p for p in pages if p.tokens]
     if not filled:
         return [""] * len(pages)
-    by_vector = classes(filled)
-    frame = frame_of(filled, by_vector.get((1,) * len(filled), set()))
-    number = {t: i + 1 for i, t in enumerate(frame) if t[0] != "="}
-    fixed = {t[1:] for t in frame if t[0] == "="} if len(filled) > 2 else set()
-    own, free = Counter(), Counter()  # characters outside links by slot: that differ between pages, and all
+    template = template_of(filled)
     for page in filled:
-        slot, done = 0, 0
-        for token, place in zip(page.tokens, page.places):
-            for block in page.blocks[done:place]:
-                block.slot = slot
-            done, slot = max(done, place), number.get(token, slot)
-        for block in page.blocks[done:]:
-            block.slot = slot
-        for block in page.blocks:
-            free[block.slot] += 0 if block.linked else len(block.text)
-            own[block.slot] += 0 if block.linked or block.text in fixed else len(block.text)
-    told = own if own.total() else free  # copies of one page differ nowhere
+        fill_slots(page, template)
+    slots = Slots(filled)
     out = []
     for page in pages:
         wanted = max((b.role for b in page.blocks), default=0)
-        out.append("\n".join(
-            b.text for b in page.blocks if b.role == wanted >= 0 and (wanted == 1 or told[b.slot])
-        ))
+        out.append("\n".join(b.text for b in page.blocks if b.role == wanted >= 0 and slots.content(b)))
     return out
 
 

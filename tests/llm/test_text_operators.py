@@ -325,6 +325,20 @@ def test_main_text_of_templates():
     assert html_template.main_texts(["", "plain", "<p", "<p>a<p>b"]) == ["", "plain", "", "a\nb"]
 
 
+def test_texts_that_a_site_repeats_in_its_articles_are_template():
+    """Made-up pages with notices under neutral names: in each page, repeated, in some pages, and without an element."""
+    notice, offer = "<div class='k7'><p>Read it in our app</div>", "<div class='k8'><p>Offer {}</div>"
+
+    def page(i):
+        body = "".join(f"<p>Part {j} of story {i} goes on{offer.format(j % 2) if j < i % 4 else ''}" for j in range(4))
+        return f"<body><article><h1>Story {i}</h1>{notice}{body}<p class='k9'>Thanks for reading</article><p>End</body>"
+
+    want = ["\n".join([f"Story {i}", *(f"Part {j} of story {i} goes on" for j in range(4))]) for i in range(12)]
+    assert html_template.main_texts([page(i) for i in range(12)]) == want
+    copies = html_template.main_texts([page(1)] * 5)
+    assert len(set(copies)) == 1 and want[1].split("\n")[1] in copies[0]
+
+
 def test_deeply_nested_pages_take_linear_memory():
     """A made-up page whose elements are never closed."""
     page = "<article>" + "<div class='column'><p>word</span></section>" * 20_000
