@@ -54,23 +54,29 @@ GROUP_PAGES, GROUP_CHARS = 64, 8_000_000
 RECURS = 3
 
 
-def role(around: int, tag: str, names: str) -> int:
-    """Of an element inside one of role ``around``: 1 in an article, 0 in none, -1 in a part that belongs to no article."""
-    if around < 0:
-        return -1
-    if tag in ("article", "main") or names and _ARTICLE_NAMES.search(names) and not _OUTSIDE_NAMES.search(names):
-        return 1
+def role(around: int, depth: int, tag: str, names: str) -> tuple[int, int]:
+    """Role of an element's content, and how many parts that seem to belong to no article it stands in.
+
+    Inside an element of role ``around``: 1 in an article, 0 in none, -1 in a menu, header, footer or aside.
+    """
+    outside = bool(names) and tag not in ("html", "body") and bool(_OUTSIDE_NAMES.search(names))
+    if tag in ("article", "main") and not (depth and outside):
+        return 1, depth
+    if around >= 0 and names and not outside and _ARTICLE_NAMES.search(names) and tag not in _OUTSIDE - {"header"}:
+        return 1, depth
     if around == 1 and tag == "header":
-        return 1  # the head of the article itself
-    outside = tag in _OUTSIDE or names and tag not in ("html", "body") and _OUTSIDE_NAMES.search(names)
-    return -1 if outside else around
+        return 1, depth  # the head of the article itself
+    if tag in _OUTSIDE - {"form"}:
+        return -1, depth + 1
+    return (min(around, 0), depth + 1) if outside or tag == "form" else (around, depth)
 
 
 @dataclass
 class Block:
-    """A run of text between block tags: the :func:`role` of its place and whether it is all links."""
+    """A run of text between block tags: the :func:`role` and depth of its place and whether it is all links."""
 
     role: int
+    depth: int
     text: str
     linked: bool
     slot: tuple[int, int] = (0, 0)  # class and place in it
@@ -78,19 +84,22 @@ class Block:
 
 @dataclass(frozen=True)
 class Element:
-    """An open element: its tag, the role of its content, and a hash of the path that leads to it."""
+    """An open element: its tag, the role and depth of its content, and a hash of the path that leads to it."""
 
     tag: str = ""
     role: int = 0
+    depth: int = 0
     place: str = ""
 
     def child(self, tag: str, names: str) -> Element:
-        return Element(tag, role(self.role, tag, names), xxhash.xxh3_128_hexdigest(f"{self.place}>{tag}.{names}"))
+        place = xxhash.xxh3_128_hexdigest(f"{self.place}>{tag}.{names}")
+        return Element(tag, *role(self.role, self.depth, tag, names), place)
 
 
 @dataclass
 class Page:
     blocks: list[Block] = field(default_factory=list)
+    article: bool = False  # whether it has an article or main element
     tokens: list[str] = field(default_factory=list)
     places: list[int] = field(default_factory=list)  # number of blocks before each token
 
@@ -106,7 +115,7 @@ def read_page(html: str) -> Page:
         if text:
             page.places.append(len(page.blocks))
             page.tokens.append("=" + text)
-            page.blocks.append(Block(path[-1].role, text, not free))
+            page.blocks.append(Block(path[-1].role, path[-1].depth, text, not free))
         free = False
 
     for m in _TOKEN.finditer(html):
@@ -127,6 +136,7 @@ def read_page(html: str) -> Page:
         if not m[2]:
             path.append(path[-1].child(tag, " ".join(x.strip("\"'") for x in _NAMES.findall(m[4]))))
             open_tags[tag] += 1
+            page.article = page.article or tag in ("article", "main")
             page.tokens.append(path[-1].place)
         elif open_tags[tag]:
             while (closed := path.pop()).tag != tag:
@@ -269,6 +279,29 @@ class Slots:
         return len(text) < RECURS or 2 * len(text) < len(slot) or self.copies(text, block.role)
 
 
+def article_of(page: Page, slots: Slots) -> list[Block]:
+    """The blocks of the article, chosen by how much text varies in the slots of each part of the page.
+
+    Names and tags only say which parts there are. An article inside a part that seems to belong to none, such as a
+    layout named after its sidebar or a form around the page, counts where it outweighs all that stands outside.
+    """
+    content = [b for b in page.blocks if b.role >= 0 and slots.content(b)]
+    weight = Counter()
+    for b in content:
+        weight[b.depth, b.role] += 0 if b.linked else len(b.text)
+    inner = max((k for k in weight if k[0] and k[1]), key=lambda k: (weight[k], -k[0]), default=None)
+    neutral, article = weight[0, 0], weight[0, 1]
+    if inner and weight[inner] > neutral + article:
+        wanted = {inner, (0, 1)}
+    elif any(not b.depth for b in content):
+        wanted = {(0, 1)} if article > neutral or page.article and article else {(0, 0), (0, 1)}
+    elif page.article:
+        wanted = {(0, 1)}  # an empty article
+    else:
+        wanted = {(min((b.depth for b in content), default=0), r) for r in (0, 1)}
+    return [b for b in content if (b.depth, b.role) in wanted]
+
+
 def main_texts(htmls: list[str]) -> list[str]:
     """The main text of each page of one host, by the template that they share."""
     pages = [read_page(h) for h in htmls]
@@ -279,11 +312,7 @@ def main_texts(htmls: list[str]) -> list[str]:
     for page in filled:
         fill_slots(page, template)
     slots = Slots(filled)
-    out = []
-    for page in pages:
-        wanted = max((b.role for b in page.blocks), default=0)
-        out.append("\n".join(b.text for b in page.blocks if b.role == wanted >= 0 and slots.content(b)))
-    return out
+    return ["\n".join(b.text for b in article_of(page, slots)) for page in pages]
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

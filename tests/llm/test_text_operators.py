@@ -339,6 +339,21 @@ def test_texts_that_a_site_repeats_in_its_articles_are_template():
     assert len(set(copies)) == 1 and want[1].split("\n")[1] in copies[0]
 
 
+@pytest.mark.parametrize("layout", [
+    "<div class='layout with-sidebar'><article><h1>{0}</h1><p>{1}</article><div class='sidebar'><p>Box {0}</div></div>",
+    "<form><nav><a href=/>Home</a></nav><main><h1>{0}</h1><p>{1}</main></form>",
+    "<form><div class='k1'><h1>{0}</h1><p>{1}</div><footer>Seen {0}</footer></form>",
+    "<div class='post-title'>{0}</div><div class='k2'><p>{1}</div><div class='comments'><p>Me too, {0}</div>",
+    "<article><h1>{0}</h1><p>{1}</article><div class='comments'><article class='comment'><p>{1} {1}</article></div>",
+])
+def test_articles_are_found_in_any_layout(layout):
+    """Made-up pages, several of a site and one alone."""
+    pairs = [(f"Story {i}", f"It was {i} o'clock when the story began, and nobody knew") for i in range(5)]
+    pages = [f"<html><body>{layout.format(*p)}</body></html>" for p in pairs]
+    assert html_template.main_texts(pages) == ["\n".join(p) for p in pairs]
+    assert html_template.main_texts(pages[:1]) == ["\n".join(pairs[0])]
+
+
 def test_deeply_nested_pages_take_linear_memory():
     """A made-up page whose elements are never closed."""
     page = "<article>" + "<div class='column'><p>word</span></section>" * 20_000
