@@ -1,16 +1,17 @@
 r"""Find personal data, and the words that give it away, with DataFrame functions only.
 
 Four patterns find e-mail addresses, IP addresses, card and phone numbers. A
-word near such an entity can reveal it even when the entity itself is removed.
-How much it does follows from the corpus: the pointwise mutual information of
-word and entity, as a share of the entity's own information,
+word in the same document can reveal such an entity even when the entity itself
+is removed. How much it does follows from the corpus: the pointwise mutual
+information of word and entity, as a share of the entity's own information,
 
     log(N n(e,w) / (n(e) n(w))) / log(N / n(e)),
 
 is 1 when the word occurs only with the entity. Words above a threshold are
-disclosing where they stand near the entity. The counts run over all documents;
-an association must show in several different contexts, so copies of one text
-are no evidence.
+disclosing wherever they stand in a document that holds the entity. The counts
+run over all documents, with near copies counted as one, and an association
+must show in several of them. An entity found in fewer is judged by what it
+shares with others: its mail domain, network or leading digits.
 
 Defined results: a null text has no spans; rows equal in id and text get the
 same spans; an empty table gives an empty result.
@@ -21,7 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.llm.common import row_key, whole_text
+from cohortflow.llm.common import whole_text
+from cohortflow.llm.components import connected_components
 from cohortflow.sources.storage import reliable
 
 #: Possessive runs, started only where a run can start, find the plain patterns' matches in linear time:
@@ -37,6 +39,10 @@ PATTERNS = {
 NEEDS = {"email": "@", "ip": "[0-9]\\.[0-9]", "card": "[0-9][ -]?[0-9]", "phone": "\\+[0-9]"}
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _LETTERS = r"\p{L}{3,}+"
+#: Smallest shingle hashes kept of each text, every one by an order of its own.
+_ORDERS = [(i * 0x9E3779B97F4A7C15) % 2**64 - 2**63 for i in range(1, 13)]
+#: Texts that agree in so many of them are near copies.
+_ALIKE = 8
 _SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
@@ -92,61 +98,103 @@ def with_entities(docs: DataFrame) -> DataFrame:
     return found.withColumn("entities", F.concat(*map(checked, PATTERNS))).drop(*(f"__{k}" for k in PATTERNS))
 
 
-def nearby_words(docs: DataFrame, reach: int) -> DataFrame:
-    """Each word within ``reach`` characters of an entity, outside all entities, with its place."""
-    keys = row_key("doc_id", "text")
-    text, span = whole_text(), F.col("__span")
-    start = F.greatest(F.lit(0), span["start"] - reach)
-    near = (
-        with_entities(docs.select("doc_id", "text")).where(F.size("entities") > 0)
-        .select(*keys, text.alias("text"), "entities", F.explode("entities").alias("__span"))
-        .select("__k1", "__k2", "entities", F.lower(span["value"]).alias("entity"), start.alias("__from"),
-                F.substring("text", start + 1, span["end"] - start + reach).alias("__near"),
-                (start + F.char_length(F.substring("text", start + 1, span["end"] - start + reach)) >= F.char_length("text")).alias("__last"))
-        .withColumn("__word", F.explode(located(F.col("__near"), _LETTERS)))
-    )
-    word = F.col("__word")
-    # a word at the cut of the context may be the rest of a longer one
-    whole = ((word["start"] > 0) | (F.col("__from") == 0)) & ((word["end"] < F.char_length("__near")) | F.col("__last"))
-    begin, end = F.col("__from") + word["start"], F.col("__from") + word["end"]
-    inside = F.exists("entities", lambda e: (e["start"] < end) & (e["end"] > begin))
-    return near.where(whole & ~inside).select(
-        "__k1", "__k2", "entity", F.xxhash64("__near").alias("context"), F.lower(word["value"]).alias("word"),
-        begin.alias("start"), end.alias("end"),
+def broader(entity: Column) -> Column:
+    """Keys of an entity from itself to what it shares with ever more others."""
+    kind, value = entity["kind"], F.lower(entity["value"])
+    digits = F.regexp_replace(value, "[^0-9]", "")
+
+    def keys(*levels: Column) -> Column:
+        return F.transform(F.array(*levels), lambda x: F.concat_ws(":", kind, x))
+
+    return (
+        F.when(kind == "email", keys(value, F.regexp_extract(value, "@.*", 0), F.regexp_extract(value, r"[^@.]+\.[^.]+$", 0)))
+        .when(kind == "ip", keys(value, F.regexp_extract(value, r"^(?:[0-9]+\.){3}", 0), F.regexp_extract(value, r"^(?:[0-9]+\.){2}", 0)))
+        .when(kind == "card", keys(digits, F.substring(digits, 1, 8), F.substring(digits, 1, 6)))
+        .otherwise(keys(
+            digits, F.concat(F.lit("+"), F.substring(digits, F.lit(1), F.length(digits) - 4)),
+            F.concat(F.lit("+"), F.substring(digits, F.lit(1), F.length(digits) - 7)),
+        ))
     )
 
 
-def disclosing_words(docs: DataFrame, near: DataFrame, threshold: float, contexts: int) -> DataFrame:
-    """Pairs of ``entity`` and ``word`` of which the word reveals at least ``threshold`` of the entity."""
-    total = docs.count()
-    here = F.struct("__k1", "__k2")
-    pairs = reliable(
-        near.groupBy("entity", "word").agg(F.countDistinct("context").alias("contexts"), F.countDistinct(here).alias("both"))
-        .where(F.col("contexts") >= contexts)
+def copy_groups(docs: DataFrame) -> DataFrame:
+    """``node`` (the hash of a text) and ``group`` of each text that has copies or near copies."""
+    words = F.split(F.lower(whole_text()), r"[^\p{L}]+")
+    rest = F.size(words)
+    shingles = F.arrays_zip(words.alias("a"), F.slice(words, F.lit(2), rest).alias("b"), F.slice(words, F.lit(3), rest).alias("c"))
+    hashes = docs.select(F.xxhash64(whole_text()).alias("node"), F.transform(shingles, lambda x: F.xxhash64(x)).alias("__h"))
+
+    def least(order: int) -> Column:
+        return F.hash(F.array_min(F.transform("__h", lambda x: x.bitwiseXOR(F.lit(order)))))
+
+    texts = reliable(
+        hashes.select("node", F.array(*map(least, _ORDERS)).alias("least"))
+        .groupBy("node").agg(F.first("least").alias("least"), F.count("*").alias("n"))
     )
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
-    counts = words.groupBy("word").agg(F.count("*").alias("n_word"))
-    entities = near.groupBy("entity").agg(F.countDistinct(here).alias("n_entity"))
-    shared = F.log(total * F.col("both") / (F.col("n_entity") * F.col("n_word")))
-    return (
-        pairs.join(counts, "word").join(entities, "entity").where(F.col("n_entity") < total)
-        .where(shared >= threshold * F.log(total / F.col("n_entity"))).select("entity", "word")
+    bands = F.array(*(F.xxhash64(F.lit(i), F.col("least")[i], F.col("least")[i + 1]) for i in range(0, len(_ORDERS), 2)))
+    placed = texts.select("node", "least", F.explode(bands).alias("band"))
+    heads = placed.groupBy("band").agg(F.min(F.struct("node", "least")).alias("head"), F.count("*").alias("n")).where("n > 1")
+    same = F.size(F.filter(F.zip_with("least", "head.least", lambda a, b: a == b), lambda x: x))
+    edges = placed.join(heads, "band").where((F.col("node") != F.col("head.node")) & (same >= _ALIKE))
+    near = connected_components(edges.select(F.col("node").alias("a"), F.col("head.node").alias("b")))
+    exact = texts.where("n > 1").select("node", F.col("node").alias("root"))
+    return reliable(near.union(exact).groupBy("node").agg(F.min("root").alias("group")))
+
+
+def disclosing_spans(docs: DataFrame, threshold: float, contexts: int) -> DataFrame:
+    """By ``node``, the hash of a text: spans of the words that reveal at least ``threshold`` of an entity in it."""
+    groups = copy_groups(docs)
+    grouped = docs.select(F.xxhash64(whole_text()).alias("node"), whole_text().alias("text")).join(groups, "node", "left")
+    # texts without copies have no group and are counted before the exchange
+    once = F.sum(F.when(F.col("group").isNull(), F.col("n")).otherwise(1))
+    total = grouped.groupBy("group").agg(F.count("*").alias("n")).agg(once).first()[0] or 0
+    words = grouped.select("group", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
+    counts = words.groupBy("word", "group").agg(F.count("*").alias("n")).groupBy("word").agg(once.alias("n_word")).where(F.col("n_word") >= contexts)
+
+    holders = reliable(
+        with_entities(docs.select(F.xxhash64(whole_text()).alias("node"), whole_text().alias("text"))).where(F.size("entities") > 0)
+        .dropDuplicates(["node"]).join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    )
+    keys = holders.select("node", "group", F.explode(F.array_distinct(F.transform("entities", broader))).alias("keys"))
+    levels = keys.select("node", "group", "keys", F.posexplode("keys").alias("level", "entity"))
+    known = reliable(levels.groupBy("entity").agg(F.countDistinct("group").alias("n_entity")).where(F.col("n_entity").between(contexts, total - 1)))
+    judged = reliable(
+        levels.join(known, "entity").groupBy("node", "keys").agg(F.min(F.struct("level", "entity")).alias("__first"))
+        .select("node", F.col("__first.entity").alias("entity")).distinct()
+    )
+    found = (
+        holders.select("group", F.explode(F.array_distinct(outside(F.col("entities"))["value"])).alias("word"))
+        .distinct().join(counts, "word")
     )
+    held = levels.join(judged.select("entity").distinct(), "entity", "left_semi").select("group", "entity").distinct().join(known, "entity")
+    own = F.log(total / F.col("n_entity"))
+    # both counts are at most n_entity, so a word more common than this cannot reach the threshold
+    able = F.log(total / F.col("n_word")) >= threshold * own
+    pairs = (
+        held.join(found, "group").where(able).groupBy("entity", "word", "n_entity", "n_word").agg(F.count("*").alias("both"))
+        .where(F.col("both") >= contexts)
+        .where(F.log(total * F.col("both") / (F.col("n_entity") * F.col("n_word"))) >= threshold * own)
+    )
+    revealed = judged.join(pairs, "entity").groupBy("node").agg(F.collect_set("word").alias("words"))
+    spans = F.filter(outside(F.col("entities")), lambda w: F.array_contains("words", w["value"]))
+    return holders.join(revealed, "node").select("node", spans.alias("disclosing"))
 
 
-def find_disclosures(docs: DataFrame, threshold: float = 0.8, contexts: int = 3, reach: int = 60) -> DataFrame:
-    """Add ``entities`` and ``disclosing``, the spans of nearby words that reveal one."""
-    near = reliable(nearby_words(docs, reach))
-    revealed = (
-        near.join(disclosing_words(docs, near, threshold, contexts), ["entity", "word"])
-        .groupBy("__k1", "__k2").agg(F.array_sort(F.collect_set(F.struct("start", "end", F.col("word").alias("value")))).alias("disclosing"))
+def outside(entities: Column) -> Column:
+    """The words of ``text`` that no entity overlaps, in lower case."""
+    free = F.filter(
+        located(whole_text(), _LETTERS), lambda w: ~F.exists(entities, lambda e: (e["start"] < w["end"]) & (e["end"] > w["start"]))
     )
-    k1, k2 = row_key("doc_id", "text")
-    empty = F.array().cast(_SPANS)
+    return F.transform(free, lambda w: F.struct(w["start"], w["end"], F.lower(w["value"]).alias("value")))
+
+
+def find_disclosures(docs: DataFrame, threshold: float = 0.8, contexts: int = 3) -> DataFrame:
+    """Add ``entities`` and ``disclosing``, the spans of all words in a document that reveal one of its entities."""
+    revealed = disclosing_spans(docs, threshold, contexts).withColumnRenamed("node", "__node")
     return (
-        with_entities(docs.drop("disclosing").withColumns({"__k1": k1, "__k2": k2}))
-        .join(revealed, ["__k1", "__k2"], "left").drop("__k1", "__k2")
-        .withColumn("disclosing", F.coalesce("disclosing", empty))
+        with_entities(docs.drop("disclosing").withColumn("__node", F.xxhash64(whole_text())))
+        .join(revealed, "__node", "left").drop("__node")
+        .withColumn("disclosing", F.coalesce("disclosing", F.array().cast(_SPANS)))
     )
 
 

@@ -412,6 +412,24 @@ def test_words_that_occur_only_with_an_entity_disclose_it(spark, none):
     assert disclosure.find_disclosures(none).count() == 0
 
 
+def test_names_disclose_entities_anywhere_in_a_document(spark):
+    """Made-up letters: a name in the title, a number in the footer; and a team whose addresses share only their domain."""
+    r = random.Random(5)
+
+    def filler(n):
+        return " ".join("".join(r.choice("abcdefgh") for _ in range(3)) for _ in range(n))
+
+    far = [(i, f"Zorblat {filler(60)} or Zorblat {filler(60)} +1 (555) 010-9999") for i in range(4)]
+    rare = [(10 + i, f"Quixnor {filler(60)} u{i}@team.example") for i in range(4)]
+    body = filler(150)
+    copies = [(20 + i, f"Vextrim {body} {filler(1)} eve@else.example") for i in range(6)]
+    other = [(40 + i, filler(80)) for i in range(80)]
+    found = disclosure.find_disclosures(spark.createDataFrame(far + rare + copies + other, "doc_id long, text string"))
+    words = {(row.doc_id, w.value, w.start) for row in found.collect() for w in row.disclosing if len(w.value) > 3}
+    assert words == {(i, "zorblat", m.start()) for i, t in far for m in re.finditer("Zorblat", t)} | {(i, "quixnor", 0) for i, _ in rare}
+    assert "Zorblat" not in disclosure.sanitise(found).where("doc_id = 0").first().text
+
+
 def test_queries_and_stages_run_on_odd_tables(spark, odd_dir):
     import corpus_pipeline
 
