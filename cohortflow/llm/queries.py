@@ -13,17 +13,20 @@ from pyspark.sql import functions as F
 
 from cohortflow.llm import (
     byte_bpe,
+    centroid_clusters,
     disclosure,
     html_template,
     imatch,
     line_dedup,
     line_quality,
+    merkle_manifest,
     shard_shuffle,
     simhash_tiles,
     source_mix,
     token_blocks,
+    vector_graph,
 )
-from cohortflow.llm.common import table, tokenizer_file, whole_text
+from cohortflow.llm.common import stored, table, tokenizer_file, whole_text
 from cohortflow.sources.storage import shared_root
 
 
@@ -122,3 +125,41 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *map(count, disclosure.PATTERNS), F.sha2(F.array_join(base, ","), 256).alias("base_sha256"),
         F.array_join(F.concat(base, listed(F.col("disclosing"), F.lit("word"))), ",").alias("spans"),
     )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of each vector, its distance to the centroid, and how tight the clusters are."""
+    return centroid_clusters.cluster_vectors(table(spark, folder, "embeddings")).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    )
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of each document in the dataset's tree of hashes, its proof, and whether the proof holds.
+
+    To show that a changed text is noticed, every fifth document (by the
+    checksum of its id) is checked with its capital letters lowered.
+    """
+    docs = table(spark, folder, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    capitals = "".join(map(chr, range(65, 91)))
+    lowered = merkle_manifest.leaf_hash(*map(F.col, columns[:-1]), F.translate("text", capitals, capitals.lower()))
+    changed = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, lowered)
+    manifest = merkle_manifest.build(docs, *columns, also={"changed": changed})
+    proved = merkle_manifest.prove(manifest).withColumn("folded", merkle_manifest.folded_root(F.coalesce("changed", "hash")))
+
+    def digits(column: str) -> Column:
+        return F.lower(F.hex(column))
+
+    return proved.select(
+        F.col("id").alias("doc_id"), digits("hash").alias("leaf"), digits("subroot").alias("subroot"), F.lit(manifest.root).alias("root"),
+        F.sha2(digits("proof"), 256).alias("proof_sha256"), digits("folded").alias("folded_root"),
+        (digits("folded") == F.lit(manifest.root)).alias("verified"),
+    )
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = table(spark, folder, "embeddings")
+    index = stored(vector_graph.build_index(vectors, ids=6))
+    return vector_graph.nearest_vectors(index, vectors.where("vec_id % 50 = 0"), nearest=5)
