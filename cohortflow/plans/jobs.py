@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..config import DEFAULT_CONFIG, FlowConfig
 from ..operators import audits as au
+from ..operators import balance as ba
 from ..operators import cohorts as co
 from ..operators import corrections as cr
 from ..operators import flows as fl
@@ -21,6 +22,8 @@ from ..operators import markov as mk
 from ..operators import panel as pa
 from ..operators import projection as pr
 from ..operators import regression as rg
+from ..operators import records as rec
+from ..operators import release as rl
 from ..operators import report as rp
 from ..operators import risk as rk
 from ..sources import Registers, read_table
@@ -196,6 +199,23 @@ def heavy_hitter_communes(
     return hi.heavy_hitter_communes(read_table(spark, data_dir, "secondary_enrolment"), config)
 
 
+def safe_headcount_release(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Secondary headcount per commune, grade and year for publication, small counts and what gives them away withheld."""
+    return rl.safe_headcount_release(read_table(spark, data_dir, "secondary_enrolment"), config)
+
+
+def career_release(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Students' school careers for researchers, each shared by at least five students."""
+    r = _regs(spark, data_dir)
+    return rl.career_release(r.primary, r.secondary, config)
+
+
+def headcount_balance(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each commune's yearly change in secondary students, split by who came from where and who left."""
+    r = _regs(spark, data_dir)
+    return ba.headcount_balance(r.primary, r.secondary, config)
+
+
 # Student-level analyses.
 
 def _student_histories(spark: SparkSession, data_dir: str, config: FlowConfig) -> DataFrame:
@@ -274,6 +294,16 @@ def _tagged(spark: SparkSession, data_dir: str) -> DataFrame:
     return au.tagged_registers(r.primary, r.secondary)
 
 
+def correction_outcomes(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
+    """What each correction did to the registers, for the offices that sent them."""
+    return rec.correction_outcomes(_tagged(spark, data_dir), read_table(spark, data_dir, "register_corrections"))
+
+
+def student_dossier(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Everything held on each student, to answer requests for access."""
+    return rec.student_dossier(_tagged(spark, data_dir), read_table(spark, data_dir, "register_corrections"))
+
+
 def unmatched_residence_audit(
     spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG
 ) -> DataFrame:

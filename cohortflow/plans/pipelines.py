@@ -10,7 +10,6 @@ table. Every job returns the table it wrote, read back.
 
 from __future__ import annotations
 
-import hashlib
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +20,11 @@ from ..operators import audits as au
 from ..operators import corrections as cr
 from ..operators import flows as fl
 from ..operators import history as hi
+from ..operators import projection as pr
+from ..operators import records as rec
+from ..operators import report as rp
 from ..operators import validation as va
-from ..sources import Registers, read_table, table_path
+from ..sources import Registers, read_table, source_path
 from ..sources import storage as st
 from . import forecast as fc
 
@@ -30,8 +32,8 @@ CLEAN_COLUMNS = ["register", "school_year_start", "ele_id", "com_id", "grade", "
 REGISTERS = ("primary_enrolment", "secondary_enrolment")
 
 
-def _tables(data_dir: str, names) -> list[str]:
-    return [table_path(data_dir, n) for n in names]
+def _tables(spark: SparkSession, data_dir: str, names) -> list[str]:
+    return [source_path(spark, data_dir, n) for n in names]
 
 
 def _root(spark: SparkSession, output_root: str | None) -> str:
@@ -59,7 +61,7 @@ def register_load(
     primary = read_table(spark, data_dir, "primary_enrolment")
     secondary = read_table(spark, data_dir, "secondary_enrolment")
     judged = va.judged(au.tagged_registers(primary, secondary), config)
-    label = st.input_fingerprint(spark, *_tables(data_dir, REGISTERS), extra=("register_load", _config_tag(config)))
+    label = st.input_fingerprint(spark, *_tables(spark, data_dir, REGISTERS), extra=("register_load", _config_tag(config)))
     root = _root(spark, output_root)
     clean = va.clean_rows(judged, config)
     clean_path = st.publish_once(
@@ -92,7 +94,7 @@ def register_correction_merge(
     corrections = read_table(spark, data_dir, "register_corrections")
     corrected = cr.apply_corrections(au.tagged_registers(primary, secondary), cr.winning_corrections(corrections))
     label = st.input_fingerprint(
-        spark, *_tables(data_dir, (*REGISTERS, "register_corrections")), extra=("register_correction_merge",)
+        spark, *_tables(spark, data_dir, (*REGISTERS, "register_corrections")), extra=("register_correction_merge",)
     )
     path = st.publish_once(
         spark, corrected.hint("rebalance", "register", "school_year_start"),
@@ -121,7 +123,7 @@ def forecast_publish(
         f"{_root(spark, output_root)}/forecast/base_year={config.base_year}/horizon={config.horizon}/run_date={day}"
     )
     label = st.input_fingerprint(
-        spark, *_tables(data_dir, (*REGISTERS, "communes")), extra=("forecast_publish", _config_tag(config))
+        spark, *_tables(spark, data_dir, (*REGISTERS, "communes")), extra=("forecast_publish", _config_tag(config))
     )
     path = st.publish_once(spark, report.repartition(1), folder, label)
     return spark.read.parquet(path).select(*report.columns)
@@ -136,67 +138,91 @@ def flow_table(
     """Write the mean flows per commune and grade as the flow table and return it."""
     regs = Registers.load(spark, data_dir)
     table = fl.flow_table(fc.flow_model(regs.primary, regs.secondary, config).flows, config)
-    label = st.input_fingerprint(spark, *_tables(data_dir, REGISTERS), extra=("flow_table", _config_tag(config)))
+    label = st.input_fingerprint(spark, *_tables(spark, data_dir, REGISTERS), extra=("flow_table", _config_tag(config)))
     path = st.publish_once(spark, table, f"{_root(spark, output_root)}/flow_table", label)
     return spark.read.schema(table.schema).parquet(path)
 
 
-FILES_SCHEMA = "path string, modificationTime timestamp, length long"
-
-
-def store_delivery(spark: SparkSession, data_dir: str, name: str, store: str) -> DataFrame:
-    """Add the files of register ``name`` that the store lacks and return all its rows.
+def incremental_year_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    config: FlowConfig = DEFAULT_CONFIG,
+    output_root: str | None = None,
+    new_year: int | None = None,
+) -> DataFrame:
+    """Refresh flows, history and the enrolment report after a delivery, with ``new_year`` as base year.
 
-    The store remembers each delivered file by path, time and length, whatever
-    school years it holds. A file that was delivered again in another version
-    replaces the rows of its earlier one; a file that is gone from ``data_dir``
-    stays stored. The rows of a delivery are written before its file list, under
-    a key made from that list, so a run that stops in between is repeated whole.
+    ``data_dir`` holds the registers as they stand: a new school year is
+    appended to them, a corrected delivery overwrites what it replaces, and
+    the outputs follow whatever is there. The students are grouped once; flow
+    table and forecast are read from the same small table of flows. Returns
+    the refreshed report.
     """
-    source, table, listing = table_path(data_dir, name), f"{store}/{name}", f"{store}/{name}_files"
-    known = st.read_appended(spark, listing, FILES_SCHEMA)
-    new = st.data_files(spark, source).join(known, ["path", "modificationTime", "length"], "left_anti").orderBy("path").collect()
-    rows = read_table(spark, data_dir, name)
-    schema = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in rows.schema)}, source_file string, source_time timestamp"
-    if new:
-        delivered = spark.read.schema(rows.schema).parquet(*[r.path for r in new]).select(
-            "*", F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_modification_time").alias("source_time")
-        )
-        key = hashlib.sha1(repr([tuple(r) for r in new]).encode()).hexdigest()[:20]
-        st.append_part(spark, delivered, table, key)
-        st.append_part(spark, spark.createDataFrame(new, FILES_SCHEMA), listing, key)
-    latest = st.read_appended(spark, listing, FILES_SCHEMA).groupBy(F.col("path").alias("source_file")).agg(
-        F.max("modificationTime").alias("source_time")
+    run_config = config if new_year in (None, config.base_year) else config.with_base_year(new_year)
+    root = _root(spark, output_root)
+    inputs = _tables(spark, data_dir, (*REGISTERS, "communes"))
+    label = st.input_fingerprint(spark, *inputs, extra=("incremental_year_refresh", _config_tag(run_config)))
+    path = st.complete_version(spark, f"{root}/enrolment_report", label)
+    if path is None:
+        regs = Registers.load(spark, data_dir)
+        flows = st.reliable(fc.flow_model(regs.primary, regs.secondary, run_config).flows)
+        st.publish_once(spark, fl.flow_table(flows, run_config), f"{root}/flow_table", label)
+        pivot_path = st.publish_once(spark, hi.history_pivot(regs.secondary, run_config), f"{root}/history_pivot", label)
+        totals = pr.forecast_totals(pr.cohort_projection_scaled(pr.grade_ladder(flows), run_config), run_config)
+        wide = rp.history_with_forecast(spark.read.parquet(pivot_path), totals, run_config)
+        path = st.publish_once(spark, rp.enrolment_report(wide, regs.communes, run_config).repartition(1), f"{root}/enrolment_report", label)
+    return spark.read.parquet(path)
+
+
+def student_year_record(
+    spark: SparkSession,
+    data_dir: str,
+    config: FlowConfig = DEFAULT_CONFIG,
+    output_root: str | None = None,
+) -> DataFrame:
+    """Write one agreed record per student and school year, corrections applied and conflicts settled, and return it."""
+    regs = Registers.load(spark, data_dir)
+    winners = cr.winning_corrections(read_table(spark, data_dir, "register_corrections"))
+    corrected = cr.apply_corrections(au.tagged_registers(regs.primary, regs.secondary), winners)
+    records = rec.student_year_record(corrected, config)
+    inputs = _tables(spark, data_dir, (*REGISTERS, "register_corrections"))
+    label = st.input_fingerprint(spark, *inputs, extra=("student_year_record", _config_tag(config)))
+    path = st.publish_once(
+        spark, records.hint("rebalance", "school_year_start"), f"{_root(spark, output_root)}/student_year_record", label, ["school_year_start"]
     )
-    stored = st.read_appended(spark, table, schema)
-    return stored.join(latest, ["source_file", "source_time"], "left_semi").select(*rows.columns)
+    return spark.read.schema(records.schema).parquet(path).select(*records.columns)
 
 
-def incremental_year_refresh(
+def register_catalog_tables(
     spark: SparkSession,
     data_dir: str,
     config: FlowConfig = DEFAULT_CONFIG,
     output_root: str | None = None,
-    new_year: int | None = None,
+    register_schema: str = "dirty",
+    master_schema: str = "masterdata",
 ) -> DataFrame:
-    """Append newly delivered register files to the store and refresh the outputs.
-
-    ``data_dir`` holds what has been delivered; only files that the store lacks
-    are read into it, so partial years, late rows of earlier years and repeated
-    deliveries all end in the right state. Flows, history and the enrolment
-    report are then recomputed from the store with ``new_year`` (default: the
-    configured base year) as base year and written as versions labelled by the
-    stored files. Returns the refreshed report.
+    """Publish both registers and the communes as catalog tables and return an inventory read from them.
+
+    A delivery is written to a folder of its own before the table is pointed
+    at it, so readers see the old rows or the new ones, never a mixture, and a
+    run that stops leaves the table as it was. The same delivery keeps its
+    folder and changes nothing.
     """
-    run_config = config if new_year in (None, config.base_year) else config.with_base_year(new_year)
-    root = _root(spark, output_root)
-    store = f"{root}/register_store/{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
-    primary, secondary = (store_delivery(spark, data_dir, name, store) for name in REGISTERS)
-    communes = read_table(spark, data_dir, "communes")
-    label = st.input_fingerprint(spark, store, table_path(data_dir, "communes"), extra=(_config_tag(run_config),))
-    model = fc.flow_model(primary, secondary, run_config)
-    st.publish_once(spark, fl.flow_table(model.flows, run_config), f"{root}/flow_table", label)
-    st.publish_once(spark, hi.history_pivot(secondary, run_config), f"{root}/history_pivot", label)
-    report = fc.enrolment_report(primary, secondary, communes, run_config)
-    path = st.publish_once(spark, report.repartition(1), f"{root}/enrolment_report", label)
-    return spark.read.schema(report.schema).parquet(path)
+    root, inventory = f"{_root(spark, output_root)}/catalog", None
+    for name in (*REGISTERS, "communes"):
+        schema = register_schema if name in REGISTERS else master_schema
+        table, df = f"{schema}.{name}", read_table(spark, data_dir, name)
+        label = st.input_fingerprint(spark, source_path(spark, data_dir, name), extra=("register_catalog_tables",))
+        path = st.publish_once(spark, df, f"{root}/{schema}/{name}", label)
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+        if spark.catalog.tableExists(table):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(table)
+        else:
+            spark.catalog.createTable(table, path, "parquet", df.schema)
+        yearly = name in REGISTERS
+        year, loaded = ("school_year_start", F.max("loaded_at")) if yearly else (F.lit(None).cast("int"), F.lit(None).cast("timestamp"))
+        held = spark.read.table(table).groupBy(*([year] if yearly else [])).agg(F.count(F.lit(1)).alias("rows"), loaded.alias("last_loaded_at"))
+        rows = held.select(F.lit(table).alias("table_name"), F.col(year) if yearly else year.alias("school_year_start"), "rows", "last_loaded_at")
+        inventory = rows if inventory is None else inventory.unionByName(rows)
+    return inventory

@@ -57,3 +57,12 @@ WHERE school_year_start NOT BETWEEN 2018 AND 2023
    OR ele_id IS NULL
    OR NOT coalesce((register = 'primary' AND grade_code IN (21, 22, 29, 31, 32, 39, 41, 42, 49))
                 OR (register = 'secondary' AND grade_code BETWEEN 7 AND 13), false)"""
+
+REGISTER_CATALOG_TABLES_SQL = """
+SELECT 'dirty.primary_enrolment' AS table_name, school_year_start, COUNT(*) AS rows, MAX(loaded_at) AS last_loaded_at
+FROM primary_enrolment GROUP BY school_year_start
+UNION ALL
+SELECT 'dirty.secondary_enrolment', school_year_start, COUNT(*), MAX(loaded_at) FROM secondary_enrolment GROUP BY school_year_start
+UNION ALL
+SELECT 'masterdata.communes', NULL, COUNT(*), NULL FROM communes
+"""

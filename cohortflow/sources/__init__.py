@@ -10,6 +10,7 @@ from .registers import (
     read_catalog_table,
     read_stream,
     read_table,
+    source_path,
     table_path,
 )
 
@@ -23,5 +24,6 @@ __all__ = [
     "read_catalog_table",
     "read_stream",
     "read_table",
+    "source_path",
     "table_path",
 ]

@@ -67,6 +67,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def source_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the files of table ``name`` lie, for a folder of tables as for a catalog schema."""
+    if not data_dir.startswith("catalog:"):
+        return table_path(data_dir, name)
+    qualified = f"{data_dir.removeprefix('catalog:')}.{name}"
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").where("col_name = 'Location'").first()
+    if location is None:
+        raise ValueError(f"{qualified} is not stored as files, so its changes cannot be noticed")
+    return location["data_type"]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared schema.
 

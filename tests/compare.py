@@ -32,7 +32,7 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), _key(x) if isinstance(x, tuple) else x if x is not None else 0) for x in row)
 
 
 def rows_of_spark(df):

@@ -11,6 +11,7 @@ from cohortflow.config import DEFAULT_CONFIG
 from cohortflow.functions.text import fold_text
 from cohortflow.plans import jobs
 from cohortflow.plans import pipelines as pl
+from cohortflow.sources import source_path
 
 from .compare import rows_of_spark
 
@@ -37,20 +38,16 @@ def test_partial_years_and_late_rows_all_reach_the_report(spark, small_dir, scra
         assert rows_of_spark(pl.incremental_year_refresh(spark, data, output_root=out)) == want
 
 
-def test_a_file_delivered_anew_replaces_its_rows(spark, small_dir, scratch):
-    data, store = f"{scratch}/tables", f"{scratch}/store"
-    _copy(spark, small_dir, data, "school_year_start = 2022")
-    first = pl.store_delivery(spark, data, "secondary_enrolment", store).count()
-    folder = f"{data}/secondary_enrolment.parquet"
-    (name,) = [f for f in os.listdir(folder) if f.startswith("part-")]
-    other = f"{scratch}/other"
-    spark.read.parquet(f"{folder}/{name}").limit(7).coalesce(1).write.parquet(other)
-    (new,) = [f for f in os.listdir(other) if f.startswith("part-")]
-    for old in (f"{folder}/.{name}.crc",):
-        os.replace(f"{other}/.{new}.crc", old)
-    os.replace(f"{other}/{new}", f"{folder}/{name}")
-    spark.catalog.refreshByPath(folder)
-    assert first > 7 and pl.store_delivery(spark, data, "secondary_enrolment", store).count() == 7
+def test_a_register_written_again_replaces_its_rows(spark, small_dir, scratch):
+    data, out = f"{scratch}/tables", f"{scratch}/out"
+    spark.read.parquet(f"{small_dir}/communes.parquet").write.parquet(f"{data}/communes.parquet")
+    _copy(spark, small_dir, data, "coalesce(ele_id % 3 = 0, true)")
+    pl.incremental_year_refresh(spark, data, output_root=out)
+    want = rows_of_spark(jobs.enrolment_report(spark, small_dir))
+    for _ in range(2):  # Spark gives each file a new name every time
+        _copy(spark, small_dir, data, "true", mode="overwrite")
+        spark.catalog.refreshByPath(data)
+        assert rows_of_spark(pl.incremental_year_refresh(spark, data, output_root=out)) == want
 
 
 @pytest.mark.parametrize("job", [pl.register_load, pl.register_correction_merge, pl.forecast_publish, pl.flow_table])
@@ -106,9 +103,39 @@ def test_snapshots_never_shrink_as_time_passes(spark, small_dir):
 def test_jobs_read_catalog_tables(spark, small_dir, scratch):
     spark.sql(f"create database school location '{scratch}/school'")
     try:
-        for name in (*REGISTERS, "communes"):
+        for name in (*REGISTERS, "communes", "register_corrections"):
             spark.read.parquet(f"{small_dir}/{name}.parquet").write.saveAsTable(f"school.{name}")
-        got = rows_of_spark(jobs.enrolment_report(spark, "catalog:school"))
-        assert got == rows_of_spark(jobs.enrolment_report(spark, small_dir))
+        for job in (jobs.enrolment_report, pl.flow_table, pl.register_load, pl.forecast_publish, pl.register_correction_merge):
+            own = {} if job is jobs.enrolment_report else {"output_root": f"{scratch}/out"}
+            assert rows_of_spark(job(spark, "catalog:school", **own)) == rows_of_spark(job(spark, small_dir, **own))
+        with pytest.raises(ValueError, match="not stored as files"):
+            spark.sql("create view school.seen as select 1 x")
+            source_path(spark, "catalog:school", "seen")
     finally:
         spark.sql("drop database school cascade")
+
+
+def test_catalog_tables_hold_exactly_the_last_delivery(spark, odd_dir, small_dir, scratch):
+    data, names = f"{scratch}/tables", {"register_schema": "t_dirty", "master_schema": "t_master"}
+
+    def publish():
+        return rows_of_spark(pl.register_catalog_tables(spark, data, output_root=f"{scratch}/out", **names))
+
+    def deliver(source):
+        for name in (*REGISTERS, "communes"):
+            spark.read.parquet(f"{source}/{name}.parquet").write.mode("overwrite").parquet(f"{data}/{name}.parquet")
+        spark.catalog.refreshByPath(data)
+
+    try:
+        for source in (odd_dir, small_dir):
+            deliver(source)
+            first = publish()
+            assert publish() == first
+            for schema, name in (("t_dirty", "primary_enrolment"), ("t_dirty", "secondary_enrolment"), ("t_master", "communes")):
+                held, given = spark.table(f"{schema}.{name}"), spark.read.parquet(f"{source}/{name}.parquet")
+                assert [(f.name, f.dataType) for f in held.schema] == [(f.name, f.dataType) for f in given.schema]
+                assert held.exceptAll(given).isEmpty() and given.exceptAll(held).isEmpty()
+                assert sum(r[2] for r in first if r[0] == f"{schema}.{name}") == given.count()
+    finally:
+        for schema in ("t_dirty", "t_master"):
+            spark.sql(f"drop database if exists {schema} cascade")
