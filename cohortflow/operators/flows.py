@@ -49,6 +49,11 @@ def panel_events(rows: DataFrame, config: FlowConfig = DEFAULT_CONFIG) -> DataFr
     Columns: com_id, ele_id, school_year_start, grade, first_year, last_year,
     is_repeat, is_arrival, is_departure.
     """
+    return sequence_events(student_sequences(rows), config)
+
+
+def sequence_events(sequences: DataFrame, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
+    """:func:`panel_events` from sequences that are at hand."""
     seq = F.col("seq")
     marked = F.transform(
         seq,
@@ -58,7 +63,7 @@ def panel_events(rows: DataFrame, config: FlowConfig = DEFAULT_CONFIG) -> DataFr
             F.when(i > 0, x["grade"] == seq[i - 1]["grade"]).otherwise(F.lit(False)).alias("is_repeat"),
         ),
     )
-    events = student_sequences(rows).select(
+    events = sequences.select(
         "com_id",
         "ele_id",
         seq[0]["school_year_start"].alias("first_year"),

@@ -29,6 +29,12 @@ def label_communes(df: DataFrame, communes: DataFrame, config: FlowConfig = DEFA
     return joined.select(label, *[F.col(c) for c in df.columns])
 
 
+def joined_names(communes: DataFrame) -> DataFrame:
+    """The master data with one row per id; several names of an id are joined, so labels repeat no figures."""
+    names = F.array_join(F.array_sort(F.collect_set(F.trim("nom"))), " / ")
+    return communes.groupBy("id").agg(names.alias("nom"))
+
+
 def commune_label(resolved: DataFrame, communes: DataFrame, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
     """Label rows for distinct resolved commune ids: columns com_id, commune."""
     return label_communes(resolved.select("com_id"), communes, config).select("com_id", "commune")

@@ -9,18 +9,23 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, FlowConfig
 from ..operators import audits as au
 from ..operators import balance as ba
 from ..operators import cohorts as co
 from ..operators import corrections as cr
+from ..operators import deliveries as dl
 from ..operators import flows as fl
 from ..operators import history as hi
 from ..operators import intervals as iv
 from ..operators import markov as mk
 from ..operators import panel as pa
+from ..operators import pooled as pl
+from ..operators import population as po
 from ..operators import projection as pr
+from ..operators import reconcile as rn
 from ..operators import regression as rg
 from ..operators import records as rec
 from ..operators import release as rl
@@ -30,6 +35,7 @@ from ..sources import Registers, read_table
 from ..sources.storage import reliable
 from . import backtest as bt
 from . import forecast as fc
+from . import selection as se
 
 
 def _regs(spark: SparkSession, data_dir: str) -> Registers:
@@ -204,6 +210,11 @@ def safe_headcount_release(spark: SparkSession, data_dir: str, config: FlowConfi
     return rl.safe_headcount_release(read_table(spark, data_dir, "secondary_enrolment"), config)
 
 
+def headcount_nowcast(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each commune's final secondary headcount per school year, late register rows still to come included."""
+    return dl.headcount_nowcast(read_table(spark, data_dir, "secondary_enrolment"), config)
+
+
 def career_release(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
     """Students' school careers for researchers, each shared by at least five students."""
     r = _regs(spark, data_dir)
@@ -337,8 +348,6 @@ def register_snapshot_as_of(
     as_of: str | None = None,
 ) -> DataFrame:
     """Register headcounts as loaded by ``as_of`` (default: the cutoff of the base school year)."""
-    from pyspark.sql import functions as F
-
     moment = (
         F.to_timestamp(F.lit(as_of))
         if as_of is not None
@@ -378,6 +387,39 @@ def _model_panel(spark: SparkSession, data_dir: str, config: FlowConfig) -> Data
     return pa.student_panel(r.primary, r.secondary, wide)
 
 
+def full_population_forecast(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
+    """All students per commune, grade and forecast year, with the yearly first-grade intake; labelled with the commune name."""
+    r = _regs(spark, data_dir)
+    stock = reliable(po.yearly_stock(pa.panel_rows(r.primary, r.secondary, config)))
+    return rp.label_communes(po.population_forecast(stock, config), rp.joined_names(r.communes), config)
+
+
+def pooled_flow_rates(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Rates of repeating, arriving and leaving per commune and grade, steadied by the national rate."""
+    r = _regs(spark, data_dir)
+    return pl.pooled_flow_rates(reliable(pl.flow_years(pa.panel_rows(r.primary, r.secondary, config), config)))
+
+
+def reconciled_forecast(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Secondary students per commune, grade and forecast year, adjusted to the national forecast of each grade.
+
+    The national forecast treats the country as one commune, so moves inside it cancel out.
+    """
+    r = _regs(spark, data_dir)
+    rows = reliable(pa.panel_rows(r.primary, r.secondary, config).where("ele_id is not null").distinct())
+    stock, whole = (reliable(po.yearly_stock(x)) for x in (rows, rows.withColumn("com_id", F.lit(0))))
+    report = F.col("grade").between(*config.report_grades)
+    national = po.population_forecast(whole, config).where(report).select("school_year_start", "grade", F.col("students").alias("total"))
+    return rn.reconciled_forecast(po.population_forecast(stock, config).where(report), national)
+
+
+def best_method_forecast(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each commune's secondary headcount forecast by the method that did best there, with the method's name and past error."""
+    r = _regs(spark, data_dir)
+    found = se.best_method_forecast(se.Counts.of(r.primary, r.secondary, config, runs=3), config, runs=3)
+    return rp.label_communes(found, rp.joined_names(r.communes), config)
+
+
 def dropout_risk_model(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each base-year student's probability of leaving the school system next year."""
     return rk.risk_scores(_model_panel(spark, data_dir, config), "left", config)

@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_CONFIG, FlowConfig
 from ..operators import audits as au
 from ..operators import corrections as cr
+from ..operators import deliveries as dl
 from ..operators import flows as fl
 from ..operators import history as hi
 from ..operators import projection as pr
 from ..operators import records as rec
 from ..operators import report as rp
 from ..operators import validation as va
-from ..sources import Registers, read_table, source_path
+from ..sources import SCHEMAS, Registers, read_table, source_path
 from ..sources import storage as st
 from . import forecast as fc
 
@@ -181,9 +182,8 @@ def student_year_record(
     output_root: str | None = None,
 ) -> DataFrame:
     """Write one agreed record per student and school year, corrections applied and conflicts settled, and return it."""
-    regs = Registers.load(spark, data_dir)
-    winners = cr.winning_corrections(read_table(spark, data_dir, "register_corrections"))
-    corrected = cr.apply_corrections(au.tagged_registers(regs.primary, regs.secondary), winners)
+    registers = au.tagged_registers(*(read_table(spark, data_dir, name) for name in REGISTERS))
+    corrected = cr.apply_corrections(registers, cr.winning_corrections(read_table(spark, data_dir, "register_corrections")))
     records = rec.student_year_record(corrected, config)
     inputs = _tables(spark, data_dir, (*REGISTERS, "register_corrections"))
     label = st.input_fingerprint(spark, *inputs, extra=("student_year_record", _config_tag(config)))
@@ -193,6 +193,40 @@ def student_year_record(
     return spark.read.schema(records.schema).parquet(path).select(*records.columns)
 
 
+def delivery_gate(
+    spark: SparkSession,
+    data_dir: str,
+    config: FlowConfig = DEFAULT_CONFIG,
+    output_root: str | None = None,
+) -> DataFrame:
+    """Judge each delivered school year and write the accepted ones as register tables, for :func:`accepted_registers` to read."""
+    registers = {name: read_table(spark, data_dir, name) for name in REGISTERS}
+    verdicts = st.reliable(dl.delivery_gate(au.tagged_registers(*registers.values()), config))
+    passed = verdicts.where(F.col("verdict").isin(*dl.ACCEPTED)).select("register", "school_year_start").collect()  # registers x years
+    label = _gate_label(spark, data_dir, config)
+    for name, register in registers.items():
+        years = [r.school_year_start for r in passed if name.startswith(r.register)]
+        st.publish_once(spark, register.where(F.col("school_year_start").isin(*years)), f"{_root(spark, output_root)}/accepted/{name}", label)
+    return verdicts
+
+
+def _gate_label(spark: SparkSession, data_dir: str, config: FlowConfig) -> str:
+    return st.input_fingerprint(spark, *_tables(spark, data_dir, REGISTERS), extra=("delivery_gate", _config_tag(config)))
+
+
+def accepted_registers(
+    spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG, output_root: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The primary and the secondary register that the gate let through from the present delivery, judged now if need be."""
+    root, label = f"{_root(spark, output_root)}/accepted", _gate_label(spark, data_dir, config)
+    if not all(st.complete_version(spark, f"{root}/{name}", label) for name in REGISTERS):
+        delivery_gate(spark, data_dir, config, output_root)
+    primary, secondary = (
+        spark.read.schema(SCHEMAS[name]).parquet(st.complete_version(spark, f"{root}/{name}", label)) for name in REGISTERS
+    )
+    return primary, secondary
+
+
 def register_catalog_tables(
     spark: SparkSession,
     data_dir: str,

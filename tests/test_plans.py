@@ -17,8 +17,13 @@ import pytest
 
 from cohortflow.plans import jobs
 
-# Jobs that train a model or checkpoint while they are built.
+# Jobs that train a model, learn national figures or checkpoint while they are built.
 EAGER = {
+    "best_method_forecast",
+    "full_population_forecast",
+    "headcount_nowcast",
+    "pooled_flow_rates",
+    "reconciled_forecast",
     "corrected_enrolment_report",
     "correction_forecast_impact",
     "markov_grade_projection",
@@ -30,6 +35,8 @@ EAGER = {
 SINGLE_PARTITION_OK = {
     "cohort_survival": "one row per panel year",
 }
+# Jobs that settle each year's table of communes by grades in Python, after all rows are counted.
+PYTHON_ON_COUNTS = {"safe_headcount_release"}
 PYTHON_OR_CROSS = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF",
                    "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -78,6 +85,9 @@ def test_building_runs_no_spark_job(built, name):
 def test_plan_has_no_python_and_no_cross_product(built, name):
     plan = plan_of(built[name][0])
     for node in PYTHON_OR_CROSS:
+        if name in PYTHON_ON_COUNTS and node == "FlatMapGroupsInPandas":
+            assert re.search(r"FlatMapGroupsInPandas.*?Sort.*?Exchange.*?HashAggregate.*?HashAggregate", plan, re.S)
+            continue
         assert node not in plan, f"{name}: {node}"
 
 
