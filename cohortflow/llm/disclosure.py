@@ -19,6 +19,8 @@ same spans; an empty table gives an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,11 +45,22 @@ _LETTERS = r"\p{L}{3,}+"
 _ORDERS = [(i * 0x9E3779B97F4A7C15) % 2**64 - 2**63 for i in range(1, 13)]
 #: Texts that agree in so many of them are near copies.
 _ALIKE = 8
+#: Matches whose offsets are summed together.
+_CHUNK = 256
 _SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often a function inside refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def located(text: Column, pattern: str) -> Column:
-    """Matches of ``pattern`` from left to right, with code-point offsets summed up from the gaps between them."""
+    """Matches of ``pattern`` from left to right, with code-point offsets summed up from the gaps between them.
+
+    Sums run within chunks, then over the chunks, as an array that grows match by
+    match would take quadratic time in a long text.
+    """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("match"))
 
@@ -58,7 +71,20 @@ def located(text: Column, pattern: str) -> Column:
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(one)).alias("spans"))
 
     first = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-    return F.filter(F.aggregate(parts, first, add, lambda x: x["spans"]), lambda s: s["value"].isNotNull())
+
+    def chunked(parts: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(1), F.greatest(F.size(parts), F.lit(1)), F.lit(_CHUNK)),
+            lambda i: F.aggregate(F.slice(parts, i, F.lit(_CHUNK)), first, add),
+        )
+
+    def joined(chunks: Column) -> Column:
+        before = F.aggregate(chunks, F.array(F.lit(0)), lambda sums, c: F.concat(sums, F.array(F.element_at(sums, -1) + c["at"])))
+        return F.flatten(F.zip_with(chunks, F.slice(before, F.lit(1), F.size(chunks)), lambda c, at: F.transform(c["spans"], lambda s: F.struct(
+            (s["start"] + at).alias("start"), (s["end"] + at).alias("end"), s["value"].alias("value")
+        ))))
+
+    return F.filter(bound(bound(parts, chunked), joined), lambda s: s["value"].isNotNull())
 
 
 def luhn(digits: Column) -> Column:
@@ -144,12 +170,14 @@ def copy_groups(docs: DataFrame) -> DataFrame:
 def disclosing_spans(docs: DataFrame, threshold: float, contexts: int) -> DataFrame:
     """By ``node``, the hash of a text: spans of the words that reveal at least ``threshold`` of an entity in it."""
     groups = copy_groups(docs)
-    grouped = docs.select(F.xxhash64(whole_text()).alias("node"), whole_text().alias("text")).join(groups, "node", "left")
+    # the hashes of its distinct words stand for a text where rows cross the network
+    own_words = F.transform(F.array_distinct(F.split(F.lower(whole_text()), r"[^\p{L}]+")), lambda w: F.xxhash64(w))
+    grouped = docs.select(F.xxhash64(whole_text()).alias("node"), own_words.alias("words")).join(groups, "node", "left")
     # texts without copies have no group and are counted before the exchange
     once = F.sum(F.when(F.col("group").isNull(), F.col("n")).otherwise(1))
     total = grouped.groupBy("group").agg(F.count("*").alias("n")).agg(once).first()[0] or 0
-    words = grouped.select("group", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
-    counts = words.groupBy("word", "group").agg(F.count("*").alias("n")).groupBy("word").agg(once.alias("n_word")).where(F.col("n_word") >= contexts)
+    words = grouped.select("group", F.explode("words").alias("__word"))
+    counts = words.groupBy("__word", "group").agg(F.count("*").alias("n")).groupBy("__word").agg(once.alias("n_word")).where(F.col("n_word") >= contexts)
 
     holders = reliable(
         with_entities(docs.select(F.xxhash64(whole_text()).alias("node"), whole_text().alias("text"))).where(F.size("entities") > 0)
@@ -164,7 +192,7 @@ def disclosing_spans(docs: DataFrame, threshold: float, contexts: int) -> DataFr
     )
     found = (
         holders.select("group", F.explode(F.array_distinct(outside(F.col("entities"))["value"])).alias("word"))
-        .distinct().join(counts, "word")
+        .distinct().withColumn("__word", F.xxhash64("word")).join(counts, "__word").drop("__word")
     )
     held = levels.join(judged.select("entity").distinct(), "entity", "left_semi").select("group", "entity").distinct().join(known, "entity")
     own = F.log(total / F.col("n_entity"))

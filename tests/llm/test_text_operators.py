@@ -399,6 +399,16 @@ def test_personal_data_equals_the_plain_patterns(spark):
         assert [(e.kind, e.start, e.end) for e in row.entities] == want
 
 
+def test_offsets_in_a_very_long_text_take_linear_time(spark):
+    """A made-up text of 300,000 words with a made-up address at its end."""
+    text = "é word " * 150_000 + "bob@x.example"
+    row = spark.createDataFrame([(text,)], "text string").select(
+        disclosure.located(F.col("text"), r"\p{L}{3,}+").alias("words"), disclosure.located(F.col("text"), "@").alias("at")
+    ).first()
+    assert [(w.start, w.end) for w in row.words[:-2]] == [(7 * i + 2, 7 * i + 6) for i in range(150_000)]
+    assert [w.start for w in row["at"]] == [text.index("@")]
+
+
 def test_words_that_occur_only_with_an_entity_disclose_it(spark, none):
     """A made-up name always near a made-up address, in different sentences; copies of one text are no evidence."""
     near = [(i, f"hello {w} Zorblat writes from bob@x.example about {w} things") for i, w in enumerate("red blue green black".split())]
