@@ -8,7 +8,9 @@ the frame of the template; the other classes repeat inside one of its slots and
 nest there. What the classes leave open are the slots. Those that stand in a
 menu, header, footer, sidebar, notice, advert, form or comment section, or that
 hold nothing but links or fixed texts, are not the article. Nor is a text that
-most pages repeat in a slot of the article, unless the pages are copies.
+nearly all pages repeat at the start or end of a slot of the article, unless the
+pages are copies. What stands between texts that vary, such as the headings of a
+recipe, belongs to the article however many pages share it.
 
 Groups hold consecutive pages of a host in a sorted table, so a host of any
 size spreads over many tasks and each group has a bounded number of pages.
@@ -42,6 +44,8 @@ _BLOCKS = set("""address article aside blockquote body caption dd details div dl
 h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 #: Elements whose place tells what a text is; others may stay open without harm.
 _FRAMES = set("html head title body article main section div nav header footer aside form ul ol li table figure a".split())
+#: Elements that belong to the flow of a text: what they hold does not stand apart from what surrounds them.
+_FLOWING = {"ul", "ol", "li", "table", "figure"}
 _OUTSIDE = {"head", "title", "nav", "header", "footer", "aside", "form"}
 _OUTSIDE_NAMES = re.compile(
     r"(?i)(?:^|[\s_-])(?:nav|navigation|navbar|menu|header|masthead|footer|sidebar|widget|cookies?|consent|notice|alert|banner|"
@@ -52,6 +56,8 @@ _ARTICLE_NAMES = re.compile(r"(?i)(?:^|[\s_-])(?:main|article|post|entry|content
 GROUP_PAGES, GROUP_CHARS = 64, 8_000_000
 #: What is found in so many pages of a group may belong to the template.
 RECURS = 3
+#: Share of the pages with a slot that repeat a fixed text at its start or end.
+NEARLY_ALL = 0.9
 
 
 def role(around: int, depth: int, tag: str, names: str) -> tuple[int, int]:
@@ -80,6 +86,7 @@ class Block:
     text: str
     linked: bool
     slot: tuple[int, int] = (0, 0)  # class and place in it
+    between: bool = False  # whether texts that vary stand before and after it in its slot
 
 
 @dataclass(frozen=True)
@@ -137,15 +144,17 @@ def read_page(html: str) -> Page:
             path.append(path[-1].child(tag, " ".join(x.strip("\"'") for x in _NAMES.findall(m[4]))))
             open_tags[tag] += 1
             page.article = page.article or tag in ("article", "main")
-            page.tokens.append(path[-1].place)
+            token = path[-1].place
         elif open_tags[tag]:
             while (closed := path.pop()).tag != tag:
                 open_tags[closed.tag] -= 1
             open_tags[tag] -= 1
-            page.tokens.append("/" + closed.place)
+            token = "/" + closed.place
         else:
             continue
-        page.places.append(len(page.blocks))
+        if tag not in _FLOWING:
+            page.tokens.append(token)
+            page.places.append(len(page.blocks))
     end_block()
     return page
 
@@ -255,6 +264,14 @@ class Slots:
         if not self.own.total():  # copies of one page differ nowhere
             self.own = free
         self._copies = {}
+        for page in pages:
+            inside = defaultdict(list)
+            for b in page.blocks:
+                inside[b.slot, b.role].append(b)
+            for blocks in inside.values():
+                own = [i for i, b in enumerate(blocks) if len(self.holders[b.slot, b.text]) < RECURS]
+                for b in blocks[own[0] : own[-1]] if own else []:
+                    b.between = True
 
     def copies(self, holders: set[int], role: int) -> bool:
         """Whether these pages share most of the text that varies elsewhere: then they are copies, and no evidence."""
@@ -276,7 +293,7 @@ class Slots:
             return self.own[block.slot, block.role] > 0
         if not self.varied[block.slot, block.role]:
             return self.copies(slot, block.role)
-        return len(text) < RECURS or 2 * len(text) < len(slot) or self.copies(text, block.role)
+        return block.between or len(text) < max(RECURS, NEARLY_ALL * len(slot)) or self.copies(text, block.role)
 
 
 def article_of(page: Page, slots: Slots) -> list[Block]:

@@ -339,6 +339,27 @@ def test_texts_that_a_site_repeats_in_its_articles_are_template():
     assert len(set(copies)) == 1 and want[1].split("\n")[1] in copies[0]
 
 
+def test_headings_and_lists_that_articles_share_stay(spark):
+    """Made-up recipes of one site, read in one task or many."""
+    common = ["Salt", "Sugar", "Flour", "Butter"]
+
+    def page(i):
+        parts = "".join(f"<li>{x}</li>" for x in common[: 1 + i % 4])
+        return (f"<body><div class='menu'><a href=/>Home</a></div><article><h1>Cake {i}</h1><h2>Ingredients</h2><ul>{parts}</ul><h2>Method</h2>"
+                f"<p>Stir {i} times.</p><p>Bake until golden.</p><p>Serves {i} people.</p></article></body>")
+
+    want = {i: "\n".join([f"Cake {i}", "Ingredients", *common[: 1 + i % 4], "Method", f"Stir {i} times.", "Bake until golden.", f"Serves {i} people."])
+            for i in range(16)}
+    pages = spark.createDataFrame([(i, f"http://cakes.example/{i}", page(i)) for i in want], "page_id long, url string, html string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in (1, 8, 16):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            assert {r.page_id: r.text for r in html_template.extract_main_text(pages).collect()} == want
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 @pytest.mark.parametrize("layout", [
     "<div class='layout with-sidebar'><article><h1>{0}</h1><p>{1}</article><div class='sidebar'><p>Box {0}</div></div>",
     "<form><nav><a href=/>Home</a></nav><main><h1>{0}</h1><p>{1}</main></form>",
