@@ -45,6 +45,8 @@ _LETTERS = r"\p{L}{3,}+"
 _ORDERS = [(i * 0x9E3779B97F4A7C15) % 2**64 - 2**63 for i in range(1, 13)]
 #: Texts that agree in so many of them are near copies.
 _ALIKE = 8
+#: Bits that tell copied texts from others, 16 MB in all.
+_MARKS = 1 << 27
 #: Matches whose offsets are summed together.
 _CHUNK = 256
 _SPANS = "array<struct<start:int,end:int,value:string>>"
@@ -167,17 +169,43 @@ def copy_groups(docs: DataFrame) -> DataFrame:
     return reliable(near.union(exact).groupBy("node").agg(F.min("root").alias("group")))
 
 
+def possibly_among(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text is in ``nodes``, and perhaps a few more.
+
+    A bitmap of fixed size, :data:`_MARKS` bits, goes to every task, so the other texts need not cross the network.
+    """
+    own = F.pmod(F.xxhash64(whole_text()), F.lit(_MARKS))
+    bit = F.pmod("node", F.lit(_MARKS))
+    marks = nodes.groupBy(F.bitmap_bucket_number(bit).alias("__bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("__marks"))
+    place = F.bitmap_bit_position(own).cast("int")
+    byte = F.conv(F.hex(F.substring("__marks", F.shiftright(place, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.expr("shiftright(__byte, __place % 8) & 1") == 1
+    return (
+        docs.withColumn("__bucket", F.bitmap_bucket_number(own)).join(F.broadcast(marks), "__bucket")
+        .withColumns({"__byte": byte, "__place": place}).where(marked).select(*docs.columns)
+    )
+
+
+def words_of_texts(docs: DataFrame, groups: DataFrame) -> tuple[DataFrame, int]:
+    """In how many texts each word (``__word``, its hash) occurs, ``n_word``, and how many texts there are; a group of copies counts as one.
+
+    All rows are counted first. Only those of copied texts are then looked up and put right.
+    """
+    own = F.explode(F.transform(F.array_distinct(F.split(F.lower(whole_text()), r"[^\p{L}]+")), lambda w: F.xxhash64(w))).alias("__word")
+    copied = possibly_among(docs.select("text"), groups)
+    named = copied.select(F.xxhash64(whole_text()).alias("node"), "text").join(groups, "node")
+    surplus = named.select("group", own).groupBy("__word", "group").agg((1 - F.count("*")).alias("n"))
+    every = docs.select(own).groupBy("__word").agg(F.count("*").alias("n"))
+    counts = every.union(surplus.select("__word", "n")).groupBy("__word").agg(F.sum("n").alias("n_word"))
+    held = docs.select(F.xxhash64(whole_text()).alias("node")).join(groups, "node").agg(F.count("*"), F.count_distinct("group")).first()
+    return counts, docs.count() - held[0] + held[1]
+
+
 def disclosing_spans(docs: DataFrame, threshold: float, contexts: int) -> DataFrame:
     """By ``node``, the hash of a text: spans of the words that reveal at least ``threshold`` of an entity in it."""
     groups = copy_groups(docs)
-    # the hashes of its distinct words stand for a text where rows cross the network
-    own_words = F.transform(F.array_distinct(F.split(F.lower(whole_text()), r"[^\p{L}]+")), lambda w: F.xxhash64(w))
-    grouped = docs.select(F.xxhash64(whole_text()).alias("node"), own_words.alias("words")).join(groups, "node", "left")
-    # texts without copies have no group and are counted before the exchange
-    once = F.sum(F.when(F.col("group").isNull(), F.col("n")).otherwise(1))
-    total = grouped.groupBy("group").agg(F.count("*").alias("n")).agg(once).first()[0] or 0
-    words = grouped.select("group", F.explode("words").alias("__word"))
-    counts = words.groupBy("__word", "group").agg(F.count("*").alias("n")).groupBy("__word").agg(once.alias("n_word")).where(F.col("n_word") >= contexts)
+    counts, total = words_of_texts(docs, groups)
+    counts = counts.where(F.col("n_word") >= contexts)
 
     holders = reliable(
         with_entities(docs.select(F.xxhash64(whole_text()).alias("node"), whole_text().alias("text"))).where(F.size("entities") > 0)
