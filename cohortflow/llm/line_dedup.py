@@ -110,6 +110,6 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, b
     return (
         docs.withColumns({"__k1": k1, "__k2": k2}).join(dropped, ["__k1", "__k2"], "left").withColumn("__lines", split)
         .withColumns({"text": rest, "n_lines": F.size("__lines").cast("long"),
-                      "n_dropped": F.coalesce(F.size("__drop"), F.lit(0)).cast("long")})
+                      "n_dropped": F.size(F.coalesce("__drop", F.array().cast("array<int>"))).cast("long")})
         .drop("__k1", "__k2", "__lines", "__drop")
     )

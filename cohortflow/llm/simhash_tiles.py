@@ -118,7 +118,7 @@ def links(fingerprints: DataFrame, radius: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, its content key, ``fingerprint`` and the ``component_id`` of its group."""
+    """Per row of ``docs``: ``doc_id``, its content key, ``fingerprint``, the ``root`` of its group and the group's smallest id, ``component_id``."""
 
     @F.arrow_udf("long")
     def fingerprint(texts: pa.Array) -> pa.Array:
@@ -131,16 +131,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
         "fingerprint", "__least", F.coalesce("root", "fingerprint").alias("root")
     )
     names = named.groupBy("root").agg(F.min("__least").alias("component_id"))
-    return rows.join(named.join(names, "root").select("fingerprint", "component_id"), "fingerprint")
+    return rows.join(named.join(names, "root").select("fingerprint", "root", "component_id"), "fingerprint")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest id, repeated rows once."""
     found = near_duplicates(docs, shingle, radius)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("__no"), "doc_id", "__k1", "__k2"))
-    # a group whose rows all lack an id has no name; the fingerprint stands in for it
-    group = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
-    kept = found.groupBy("component_id", group.alias("__own")).agg(first.alias("__first")).select("__first.__k1", "__first.__k2")
+    kept = found.groupBy("root").agg(first.alias("__first")).select("__first.__k1", "__first.__k2")
     k1, k2 = row_key("doc_id", "text")
     rows = packed(docs, "doc_id", "text").withColumns({"__k1": k1, "__k2": k2})
     return unpacked(rows.join(kept, ["__k1", "__k2"], "left_semi").dropDuplicates(["__k1", "__k2"]), docs.columns)

@@ -300,6 +300,24 @@ def test_ids_of_words_are_those_of_the_whole_text(monkeypatch):
         assert [list(memoryview(ids).cast("i")) for ids in encoder.encode(texts)] == want
 
 
+def test_unlike_texts_with_one_id_are_both_kept(spark):
+    """Made-up texts: an id that a page had before and after a rewrite, and near copies of each version."""
+    r = random.Random(12)
+    texts = [" ".join("".join(r.choice("abcdefgh") for _ in range(5)) for _ in range(300)) for _ in range(2)]
+    rows = [(1, texts[0]), (1, texts[1]), (2, texts[0] + " end"), (3, texts[1] + " end")]
+    kept = simhash_tiles.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), radius=6).collect()
+    assert sorted((x.doc_id, x.text) for x in kept) == sorted(rows[:2])
+
+
+def test_dropped_lines_are_counted_alike_without_ansi_rules(spark, docs):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        assert {r.n_dropped for r in line_dedup.drop_shared_lines(docs).collect()} == {0, 1}
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
 def test_token_files_give_back_the_ids(spark, docs, none, scratch):
     with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f:
         definition = f.read()
