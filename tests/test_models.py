@@ -244,9 +244,8 @@ def test_incremental_refresh_equals_full_report(spark, sf_dir, scratch):
     full = rows_of_spark(jobs.enrolment_report(spark, sf_dir))
     assert rows_of_spark(pl.incremental_year_refresh(spark, sf_dir, output_root=scratch)) == full
     assert rows_of_spark(pl.incremental_year_refresh(spark, sf_dir, output_root=scratch)) == full
-    store = os.path.join(scratch, "register_store")
-    (source,) = os.listdir(store)
-    assert len(os.listdir(os.path.join(store, source, "secondary_enrolment"))) == 1
+    for table in ("flow_table", "history_pivot", "enrolment_report"):  # the same delivery is written once
+        assert len(os.listdir(os.path.join(scratch, table))) == 1
 
 
 def test_forecast_publish_writes_dated_report(spark, sf_dir, scratch):
