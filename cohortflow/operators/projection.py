@@ -58,7 +58,8 @@ def grade_ladder_view(ladder: DataFrame, config: FlowConfig = DEFAULT_CONFIG) ->
     )
 
 
-def _terms(ladder: DataFrame, config: FlowConfig) -> DataFrame:
+def ladder_terms(ladder: DataFrame, config: FlowConfig) -> DataFrame:
+    """Scaled stock ``T``, repeaters ``R``, arrivals ``I`` and departures ``E`` of each ladder row, NULL-free."""
     z = F.lit(0).cast("long")
     return ladder.select(
         "com_id",
@@ -98,7 +99,7 @@ def horizon_columns(w: Window, T: str, R: str, I: str, E: str, config: FlowConfi
 def cohort_projection_scaled(ladder: DataFrame, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
     """Closed-form projection; columns com_id, grade (labelled grade + 1) and p1..pH scaled."""
     w = Window.partitionBy("com_id").orderBy("grade")
-    t = _terms(ladder, config)
+    t = ladder_terms(ladder, config)
     return t.select("com_id", (F.col("grade") + 1).alias("grade"), *horizon_columns(w, "T", "R", "I", "E", config))
 
 
@@ -113,7 +114,7 @@ def cohort_projection_iterative_scaled(ladder: DataFrame, config: FlowConfig = D
     """
     w = Window.partitionBy("com_id").orderBy("grade")
     z = F.lit(0).cast("long")
-    df = _terms(ladder, config).withColumn("R_next", F.coalesce(F.lead("R", 1).over(w), z)).withColumn(
+    df = ladder_terms(ladder, config).withColumn("R_next", F.coalesce(F.lead("R", 1).over(w), z)).withColumn(
         "I_next", F.coalesce(F.lead("I", 1).over(w), z)
     )
     inflow = F.col("R_next") + F.col("I_next") - F.col("R") - F.col("E")

@@ -17,6 +17,7 @@ from ..operators import balance as ba
 from ..operators import cohorts as co
 from ..operators import corrections as cr
 from ..operators import deliveries as dl
+from ..operators import drivers as dr
 from ..operators import flows as fl
 from ..operators import history as hi
 from ..operators import intervals as iv
@@ -400,6 +401,11 @@ def pooled_flow_rates(spark: SparkSession, data_dir: str, config: FlowConfig = D
     return pl.pooled_flow_rates(reliable(pl.flow_years(pa.panel_rows(r.primary, r.secondary, config), config)))
 
 
+def forecast_drivers(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
+    """How much of each commune's forecast are students moving up, repeaters, arrivals and departures."""
+    return dr.forecast_drivers(pr.grade_ladder(_flows(spark, data_dir, config)), config)
+
+
 def reconciled_forecast(spark: SparkSession, data_dir: str, config: FlowConfig = DEFAULT_CONFIG) -> DataFrame:
     """Secondary students per commune, grade and forecast year, adjusted to the national forecast of each grade.
 
