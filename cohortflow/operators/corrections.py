@@ -36,12 +36,11 @@ def winning_corrections(corrections: DataFrame) -> DataFrame:
     return corrections.groupBy(*KEY).agg(best).select(*KEY, *[F.col(f"w.{c}").alias(c) for c in _ORDER + _PAYLOAD])
 
 
-def apply_corrections(registers: DataFrame, winners: DataFrame) -> DataFrame:
-    """The registers with every winning correction applied.
+def merge_corrections(registers: DataFrame, winners: DataFrame) -> DataFrame:
+    """The registers with one row in place of all rows of each winner's key; a delete leaves a row marked ``deleted``.
 
-    ``registers`` is the tagged stack of both registers (see
-    ``audits.tagged_registers``). Untargeted rows, repeats included, pass
-    unchanged; an upserted row takes ``loaded_at`` from ``recorded_at``.
+    ``registers`` has the columns of ``REGISTER_COLUMNS`` and ``deleted``.
+    Merging the same winners again changes nothing.
     """
     # Rows without a student match no correction; a hash of the row spreads them over the tasks of the join.
     known = F.col("ele_id").isNotNull()
@@ -49,10 +48,20 @@ def apply_corrections(registers: DataFrame, winners: DataFrame) -> DataFrame:
     keys = ["register", "school_year_start", "_known", "_student"]
     corrected = winners.select("register", "school_year_start", F.lit(True).alias("_known"), F.col("ele_id").alias("_student"))
     kept = registers.withColumns({"_known": known, "_student": student}).join(corrected, keys, "left_anti")
-    upserts = winners.where(F.col("action") == "upsert").select(
-        *KEY, "com_id", "pays_res", "grade_code", F.col("recorded_at").alias("loaded_at")
-    )
-    return kept.select(*REGISTER_COLUMNS).unionByName(upserts.select(*REGISTER_COLUMNS))
+    rows = winners.withColumns({"loaded_at": F.col("recorded_at"), "deleted": ~F.col("action").eqNullSafe("upsert")})
+    columns = [*REGISTER_COLUMNS, "deleted"]
+    return kept.select(*columns).unionByName(rows.select(*columns))
+
+
+def apply_corrections(registers: DataFrame, winners: DataFrame) -> DataFrame:
+    """The registers with every winning correction applied.
+
+    ``registers`` is the tagged stack of both registers (see
+    ``audits.tagged_registers``). Untargeted rows, repeats included, pass
+    unchanged; an upserted row takes ``loaded_at`` from ``recorded_at``.
+    """
+    merged = merge_corrections(registers.withColumn("deleted", F.lit(False)), winners)
+    return merged.where("not deleted").select(*REGISTER_COLUMNS)
 
 
 def native_register(corrected: DataFrame, register: str) -> DataFrame:

@@ -192,12 +192,8 @@ def append_batch(spark: SparkSession, df: DataFrame, table_root: str, batch_id:
     is kept and nothing is written, otherwise a fresh folder is written and an
     incomplete one is left for readers to ignore.
     """
-    return append_part(spark, df, table_root, f"{batch_id:012d}")
-
-
-def append_part(spark: SparkSession, df: DataFrame, table_root: str, key: str) -> str:
-    """Append ``df`` as the part ``key`` of the table unless that part is already complete."""
-    done = complete_part(spark, table_root, key)
+    key = f"{batch_id:012d}"
+    done = complete_batches(spark, table_root).get(key)
     if done is not None:
         return done
     path = f"{table_root.rstrip('/')}/{BATCH_PREFIX}{key}-{uuid.uuid4().hex[:8]}"
@@ -205,49 +201,22 @@ def append_part(spark: SparkSession, df: DataFrame, table_root: str, key: str) -
     return path
 
 
-def complete_part(spark: SparkSession, table_root: str, key: str) -> str | None:
-    """Path of the complete part ``key`` of an appended table, or None."""
+def complete_batches(spark: SparkSession, table_root: str) -> dict[str, str]:
+    """Path of the complete part of each batch of an appended table."""
     fs, root = _fs(spark, table_root)
-    if not fs.exists(root):
-        return None
-    jvm = spark.sparkContext._jvm
-    prefix = f"{BATCH_PREFIX}{key}-"
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                return status.getPath().toString()
-    return None
-
-
-def complete_batches(spark: SparkSession, table_root: str, after: str | None = None) -> list[str]:
-    """Paths of the complete parts of an appended table, one per key, in key order.
-
-    With ``after``, only parts whose key sorts after it.
-    """
-    fs, root = _fs(spark, table_root)
-    if not fs.exists(root):
-        return []
-    jvm = spark.sparkContext._jvm
     parts: dict[str, str] = {}
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith(BATCH_PREFIX)):
-            continue
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            continue
-        batch = name[len(BATCH_PREFIX):].rsplit("-", 1)[0]
-        if after is None or batch > after:
-            parts.setdefault(batch, status.getPath().toString())
-    return [parts[b] for b in sorted(parts)]
+    for status in fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root, f"{BATCH_PREFIX}*/_SUCCESS")) or []:
+        part = status.getPath().getParent()
+        parts.setdefault(part.getName()[len(BATCH_PREFIX):].rsplit("-", 1)[0], part.toString())
+    return parts
 
 
-def read_appended(spark: SparkSession, table_root: str, schema, after: str | None = None) -> DataFrame:
-    """All complete parts of an appended table (with ``after``, those after that key); empty if none."""
-    parts = complete_batches(spark, table_root, after)
+def read_appended(spark: SparkSession, table_root: str, schema) -> DataFrame:
+    """All complete parts of an appended table; empty if none."""
+    parts = complete_batches(spark, table_root)
     if not parts:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*parts)
+    return spark.read.schema(schema).parquet(*parts.values())
 
 
 def latest_version_before(spark: SparkSession, table_root: str, label: str) -> str | None:

@@ -12,12 +12,17 @@ processes files that arrived since.
 
 Streaming state (the rows seen by de-duplication, the winning correction per
 key) lives in the state store; for large state use the RocksDB provider,
-which these jobs select when the session still has the default provider.
+which these jobs select for their own run when the session still has the
+default provider.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,25 +47,21 @@ HEADCOUNT_SCHEMA = T.StructType(
     ]
 )
 
-WINNERS_SCHEMA = T.StructType(
-    [
-        T.StructField("register", T.StringType()),
-        T.StructField("school_year_start", T.IntegerType()),
-        T.StructField("ele_id", T.LongType()),
-        T.StructField("recorded_at", T.TimestampType()),
-        T.StructField("correction_id", T.LongType()),
-        T.StructField("action", T.StringType()),
-        T.StructField("com_id", T.IntegerType()),
-        T.StructField("pays_res", T.StringType()),
-        T.StructField("grade_code", T.IntegerType()),
-    ]
-)
+#: How the corrected registers are laid out.
+PARTITIONS = ["register", "school_year_start"]
 
 
-def _prefer_rocksdb(spark: SparkSession) -> None:
+@contextmanager
+def _rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, unless the session names a provider of its own."""
     key = "spark.sql.streaming.stateStore.providerClass"
-    if spark.conf.get(key, DEFAULT_STATE_PROVIDER) == DEFAULT_STATE_PROVIDER:
+    before = spark.conf.get(key, DEFAULT_STATE_PROVIDER)
+    if before == DEFAULT_STATE_PROVIDER:
         spark.conf.set(key, ROCKSDB_STATE_PROVIDER)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 def stream_folder(spark: SparkSession, job: str, output_root: str | None, *identity: str) -> str:
@@ -113,7 +114,6 @@ def streaming_headcount(
     most communes x years rows, is rewritten as a new version labelled by the
     batch id from the version before it.
     """
-    _prefer_rocksdb(spark)
     folder = stream_folder(
         spark, "streaming_headcount", output_root, table_path(data_dir, "secondary_enrolment"), repr(config)
     )
@@ -134,7 +134,8 @@ def streaming_headcount(
         st.write_version(merged.repartition(1), table, label)
 
     source = read_stream(spark, data_dir, "secondary_enrolment", max_files_per_trigger)
-    _run(headcount_updates(source, config).writeStream.outputMode("update"), f"{folder}/checkpoint", upsert)
+    with _rocksdb_state(spark):
+        _run(headcount_updates(source, config).writeStream.outputMode("update"), f"{folder}/checkpoint", upsert)
     latest = st.latest_version(spark, table)
     if latest is None:
         return spark.createDataFrame([], HEADCOUNT_SCHEMA)
@@ -202,71 +203,65 @@ def register_stream_quarantine(
 
 # Corrections.
 
-# Log parts merged into a new snapshot of the winning corrections once this many accumulate.
-COMPACT_EVERY = 32
-
-
 def register_correction_stream(
     spark: SparkSession,
     data_dir: str,
     config: FlowConfig = DEFAULT_CONFIG,
     output_root: str | None = None,
     max_files_per_trigger: int | None = None,
-    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
-    """Apply the correction feed, read as a stream, to the two registers.
-
-    The winning correction per key is streaming state: each micro-batch
-    emits the keys whose winner changed, and they are appended to the
-    registers' correction log as the part of that batch. The corrected
-    registers are the base registers merged with the log on read; because
-    the winner is a ``max``, merging the log in any order, or a part twice,
-    gives the same registers, so arrival order and batch split do not matter.
-
-    Once ``compact_every`` parts have accumulated since the last snapshot,
-    the batch also writes a snapshot of the winners labelled by its id;
-    readers take the newest snapshot plus the parts after it, so reading
-    cost does not grow with the number of batches.
+    """Keep corrected copies of both registers up to date with the correction feed, read as a stream.
+
+    The winning correction per key is streaming state, and each micro-batch
+    brings the keys whose winner changed. The batch merges them into the
+    register tables and overwrites only the (register, school year)
+    partitions that they touch. A deleted record stays as a row marked
+    ``deleted``, so that no touched partition ends up empty and is left as it
+    was. The arrival order and the batch split do not matter, as a later winner
+    replaces an earlier one.
+
+    The new partitions are first written beside the tables, under the id of
+    the batch. If the overwriting stops half-way, the restarted batch repeats
+    it from there. Those copies can be deleted while the stream is idle.
+
+    The first batch starts from the registers as delivered. A new delivery of
+    a register starts new tables, which take the whole feed again.
     """
-    _prefer_rocksdb(spark)
+    delivered = au.tagged_registers(
+        read_table(spark, data_dir, "primary_enrolment"), read_table(spark, data_dir, "secondary_enrolment")
+    )
+    paths = [table_path(data_dir, name) for name in ("primary_enrolment", "secondary_enrolment")]
     folder = stream_folder(
-        spark, "register_correction_stream", output_root, table_path(data_dir, "register_corrections")
+        spark,
+        "register_correction_stream",
+        output_root,
+        table_path(data_dir, "register_corrections"),
+        st.input_fingerprint(spark, *paths),
     )
+    tables = f"{folder}/registers"
+    schema = delivered.withColumn("deleted", F.lit(False)).schema
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        st.append_batch(spark, batch, f"{folder}/correction_log", batch_id)
-        snapshot = st.latest_version(spark, f"{folder}/winners_snapshot")
-        after = None if snapshot is None else _version_label(snapshot)
-        if len(st.complete_batches(spark, f"{folder}/correction_log", after)) >= compact_every:
-            label = f"{batch_id:012d}"
-            if st.complete_version(spark, f"{folder}/winners_snapshot", label) is None:
-                st.write_version(current_winners(spark, folder), f"{folder}/winners_snapshot", label)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        # Cached behind an exchange: the state's own sort order cannot be kept where one plan reads the cache twice.
+        batch = batch.repartition("ele_id").persist()
+        try:
+            if batch_id == 0:
+                current = delivered.withColumn("deleted", F.lit(False))
+            else:
+                # At most two registers times their school years.
+                touched = batch.select(*PARTITIONS).distinct().collect()
+                here = [(F.col("register") == t.register) & (F.col("school_year_start") == t.school_year_start) for t in touched]
+                current = spark.read.schema(schema).parquet(tables).where(reduce(or_, here, F.lit(False)))
+            merged = cr.merge_corrections(current, batch).hint("rebalance", *map(F.col, PARTITIONS))
+            changed = st.publish_once(spark, merged, f"{folder}/changed", f"{batch_id:012d}", PARTITIONS)
+        finally:
+            batch.unpersist()
+        writer = spark.read.schema(schema).parquet(changed).write.partitionBy(*PARTITIONS)
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(tables)
 
     source = read_stream(spark, data_dir, "register_corrections", max_files_per_trigger)
-    winners = cr.winning_corrections(source)
-    _run(winners.writeStream.outputMode("update"), f"{folder}/checkpoint", append)
-    return corrected_registers(spark, data_dir, folder)
-
-
-def _version_label(path: str) -> str:
-    name = path.rstrip("/").rsplit("/", 1)[-1]
-    return name[len(st.VERSION_PREFIX):].rsplit("-", 1)[0]
-
-
-def current_winners(spark: SparkSession, folder: str) -> DataFrame:
-    """The winning correction per key: the newest snapshot merged with the log parts after it."""
-    snapshot = st.latest_version(spark, f"{folder}/winners_snapshot")
-    if snapshot is None:
-        return cr.winning_corrections(st.read_appended(spark, f"{folder}/correction_log", WINNERS_SCHEMA))
-    after = _version_label(snapshot)
-    base = spark.read.schema(WINNERS_SCHEMA).parquet(snapshot)
-    newer = st.read_appended(spark, f"{folder}/correction_log", WINNERS_SCHEMA, after)
-    return cr.winning_corrections(base.unionByName(newer))
-
-
-def corrected_registers(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """The base registers of ``data_dir`` with the winning corrections of the stream at ``folder`` applied."""
-    registers = au.tagged_registers(
-        read_table(spark, data_dir, "primary_enrolment"), read_table(spark, data_dir, "secondary_enrolment")
-    )
-    return cr.apply_corrections(registers, current_winners(spark, folder))
+    with _rocksdb_state(spark):
+        _run(cr.winning_corrections(source).writeStream.outputMode("update"), f"{folder}/checkpoint", merge)
+    if st.data_files(spark, tables) is None:
+        return delivered
+    return spark.read.schema(schema).parquet(tables).where("not deleted").select(*cr.REGISTER_COLUMNS)
