@@ -265,6 +265,19 @@ def test_shared_lines_stay_once(docs, none, batches):
     assert dropped > 20 and line_dedup.drop_shared_lines(none).count() == 0
 
 
+def test_runs_of_lines_are_merged_by_level_and_joined_where_they_lie(spark):
+    lines = [(f"{i % 40}".encode(), i) for i in range(400)]
+    index = line_dedup.LineIndex(min_docs=3, fan_in=2)
+    for start in range(0, 400, 80):
+        index.add(spark.createDataFrame(lines[start : start + 80], "key binary, doc_id long"))
+    assert [len(level) for level in index.levels] == [1, 0, 1]
+    assert sorted((int(r.key), r.last) for r in index.lines().collect()) == [(k, 360 + k) for k in range(40)]
+    run = index.levels[2][0].buckets
+    joined = spark.range(9).select(F.encode(F.col("id").cast("string"), "utf-8").alias("key")).join(run.hint("merge"), "key", "left_anti")
+    assert joined.count() == 0 and joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("line_run")]
+
+
 def test_encoding_equals_the_reference_tokenizer(docs, none):
     table = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     tokenizer = byte_bpe._tokenizer(table)
