@@ -115,6 +115,16 @@ def expand(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_ru
     return words[at].astype("<u4")
 
 
+def spell(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarray:
+    """The ids that a few ``symbols`` stand for, by their own rules alone."""
+    while (ruled := symbols >= first_rule).any():
+        longer = np.repeat(symbols, 1 + ruled)
+        at = (np.cumsum(1 + ruled) - 2)[ruled]
+        longer[at], longer[at + 1] = rules[symbols[ruled] - first_rule].T
+        symbols = longer
+    return symbols.astype("<u4")
+
+
 class WordEncoder:
     """Ids of whole texts by the tokenizers library, which sees each distinct word once.
 
@@ -228,3 +238,26 @@ def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
                 )
 
     return blocks.drop("size").join(starts, ["part", "block"]).mapInArrow(unpack, "doc_id long, start long, ids binary")
+
+
+def read_documents(spark: SparkSession, path: str, wanted: DataFrame) -> DataFrame:
+    """``doc_id`` and packed ``ids`` (with the end id) of the documents whose ``doc_id`` is in ``wanted``.
+
+    Only blocks that hold one of them are read in full, and of these only the
+    symbols of the wanted documents are expanded. Rows that repeat an id are
+    all returned; ids that the files lack, and null, find nothing.
+    """
+    blocks = spark.read.schema(BLOCKS).parquet(path)
+    places = blocks.select("part", "block", F.posexplode("doc_ids").alias("at", "doc_id"))
+    found = places.join(wanted.select("doc_id"), "doc_id", "left_semi").groupBy("part", "block").agg(F.collect_list("at").alias("places"))
+    columns = ["places", "doc_ids", "ends", "first_rule", "rules", "symbols"]
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                rules = np.frombuffer(row["rules"], dtype=np.int32).reshape(-1, 2)
+                symbols, ends = np.frombuffer(row["symbols"], dtype=np.int32), [-1, *row["ends"]]
+                ids = [spell(symbols[ends[i] + 1 : ends[i + 1] + 1], rules, row["first_rule"]).tobytes() for i in row["places"]]
+                yield pa.record_batch([pa.array([row["doc_ids"][i] for i in row["places"]], pa.int64()), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+
+    return blocks.join(found, ["part", "block"]).select(*columns).mapInArrow(unpack, "doc_id long, ids binary")

@@ -345,6 +345,19 @@ def test_token_files_give_back_the_ids(spark, docs, none, scratch):
         got = [(r.doc_id is not None, r.doc_id or 0, tuple(memoryview(r.ids).cast("I"))) for r in found]
         assert sorted(got) == want and [g[:2] for g in got] == [w[:2] for w in want]
         assert [r.start for r in found] == np.cumsum([0] + [len(g[2]) for g in got])[:-1].tolist()
+        some = {1, 4, 9, 77, 205, 10**12}
+        wanted = spark.createDataFrame([(i,) for i in [*some, 4, None]], "doc_id long")
+        alone = token_blocks.read_documents(spark, path, wanted).collect()
+        assert sorted((r.doc_id, bytes(r.ids)) for r in alone) == sorted((r.doc_id, bytes(r.ids)) for r in found if r.doc_id in some)
+
+
+def test_a_document_is_spelled_by_its_own_symbols_alone():
+    ids = np.array([1, 2, 3, 4] * 40 + [-1] + [5, 1, 2, 3, 4, 6] * 30 + [-1], dtype=np.int32)
+    symbols, rules = token_blocks.repair(ids, 100)
+    first = int(np.flatnonzero(symbols == -1)[0])
+    assert len(symbols) < len(ids) // 4
+    assert token_blocks.spell(symbols[first + 1 : -1], rules, 100).tolist() == [5, 1, 2, 3, 4, 6] * 30
+    assert token_blocks.spell(symbols[:0], rules, 100).tolist() == []
 
 
 def test_main_text_of_templates():
