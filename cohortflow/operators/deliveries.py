@@ -10,6 +10,8 @@ from ..functions import cycle_to_grade, is_panel_cycle_code, is_secondary_grade,
 
 #: Verdicts that let a delivery through to the forecast.
 ACCEPTED = ("whole", "unchecked")
+#: Register rows whose students one task holds in memory.
+TASK_ROWS = 1_000_000
 
 
 def delivery_gate(
@@ -20,6 +22,8 @@ def delivery_gate(
     A student is due in the register of the next grade. Deliveries with more than
     ``most_rows`` rows a student are doubled; those missing more than the rest of
     ``least_returned`` are partial. ``registers`` is the stack of both registers.
+    Rows are spread by student over as many tasks as their number asks for, so
+    that the students a task holds do not grow with the registers.
     """
     code, primary = F.col("grade_code"), F.col("register") == "primary"
     grade = F.when(primary & is_panel_cycle_code(code, config), cycle_to_grade(code, config)).when(~primary & is_secondary_grade(code, config), code)
@@ -29,8 +33,9 @@ def delivery_gate(
         F.struct(F.col("register"), year.alias("school_year_start"), F.lit(1).alias("row"), F.lit(False).alias("due")),
         F.struct(next_register.alias("register"), (year + 1).alias("school_year_start"), F.lit(0).alias("row"), F.lit(True).alias("due")),
     )
+    known = registers.where(F.col("ele_id").isNotNull()).select("register", "school_year_start", "ele_id", "grade_code")
     students = (
-        registers.where(F.col("ele_id").isNotNull()).select("ele_id", F.inline(marks)).where(F.col("register").isNotNull())
+        known.repartition(registers.count() // TASK_ROWS + 1, "ele_id").select("ele_id", F.inline(marks)).where(F.col("register").isNotNull())
         .groupBy("register", "school_year_start", "ele_id").agg(F.sum("row").alias("n"), F.max("due").alias("due"))
     )
     came = F.col("n") > 0

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortflow.config import DEFAULT_CONFIG
-from cohortflow.operators import deliveries_sql, panel, pooled, population, reconcile
+from cohortflow.operators import deliveries, deliveries_sql, panel, pooled, population, reconcile
 from cohortflow.plans import jobs, pipelines, selection
 from cohortflow.plans.backtest import backtest_config
 from cohortflow.sources import Registers
@@ -172,3 +172,13 @@ def test_doubled_and_partial_deliveries_stay_out(spark, small_dir, scratch):
         assert verdicts[register, 2023] == "doubled" and verdicts[register, 2021] == "partial" and verdicts[register, 2020] == "whole"
         held = {r[0] for r in df.select("school_year_start").distinct().collect()}
         assert held == {y for (g, y), v in verdicts.items() if g == register and v in ("whole", "unchecked")} and 2023 not in held
+
+
+def test_tasks_that_judge_deliveries_grow_in_number_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(deliveries, "TASK_ROWS", 100)
+    present = spark.range(600).select(F.explode(F.array(F.lit(2020), F.lit(2021))).alias("school_year_start"), F.col("id").alias("ele_id"))
+    verdicts = deliveries.delivery_gate(present.select(F.lit("secondary").alias("register"), "*", F.lit(8).alias("grade_code")))
+    assert "hashpartitioning(ele_id" in (plan := verdicts._jdf.queryExecution().executedPlan().toString()) and ", 13), REPARTITION_BY_NUM" in plan
+    assert sorted(map(tuple, verdicts.collect())) == [
+        ("secondary", 2020, 600, 600, 0, 0, "unchecked"), ("secondary", 2021, 600, 600, 600, 600, "whole"),
+    ]
