@@ -36,7 +36,8 @@ def _report(spark, rows, partitions=None):
     primary, secondary, communes = registers(spark, rows, [(10, "Alpha"), (20, "Beta")])
     if partitions:
         primary, secondary = primary.repartition(partitions), secondary.repartition(partitions)
-    return sorted(fc.enrolment_report(primary, secondary, communes).collect())
+    rows = fc.enrolment_report(primary, secondary, communes).collect()
+    return sorted(rows, key=lambda r: [(v is None, v) for v in r])  # unknown communes have no name
 
 
 @SETTINGS
