@@ -25,6 +25,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,9 +39,16 @@ _BITS = 18
 _BINS = 1 << _BITS
 #: Words whose ids a Python worker remembers before it forgets the later half.
 REMEMBERED = 1_000_000
-#: How the byte-level vocabulary spells a space.
-_SPACE = "\u0120"
-_RUN = re.compile(r"\s\s")
+#: Bytes of text whose words are looked up together.
+LOOKED_UP = 8_000_000
+#: How the byte-level vocabulary spells a space and a line end.
+_OPENING = ("\u0120", "\u010a")
+_HEAD = re.compile(r"[^ \n]*")
+_RUN = r"[\s\x0b\x{85}\pZ]{2}(?:[\s\x0b\x{85}\pZ]|\z)"  # for Arrow, whose \s is ASCII only
+#: Latin, Greek and Cyrillic letters, then marks: the split pattern parts such a word between the two and nowhere else.
+_PLAIN = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0391-\u03a1\u03a3-\u03ce\u0400-\u0481]+)([.,;:!?]*)")
+#: How the byte-level vocabulary spells bytes that are no visible Latin-1 characters.
+_SPELLED = dict(zip([*range(33), *range(127, 161), 173], range(256, 324)))
 #: Marks document ends while rules are made, so that none crosses them; the end id itself may also stand for text.
 _END = -1
 BLOCKS = "part int, block int, size long, doc_ids array<long>, ends array<long>, first_rule int, rules binary, lengths binary, symbols binary"
@@ -56,21 +64,25 @@ def repair(ids: np.ndarray, first_rule: int, least: int = 8) -> tuple[np.ndarray
     while len(seq) > 1:
         left, right = seq[:-1], seq[1:]
         bins = ((left * np.int32(-1640531527) + right * np.int32(-2048144777)) >> np.int32(32 - _BITS)) & np.int32(_BINS - 1)
+        bins = bins.astype(np.intp)  # once, not at each lookup
         bins[(left | right) < 0] = _BINS  # the bin of pairs that no rule may replace
         counts = np.bincount(bins, minlength=_BINS + 1)[:_BINS]
         frequent = np.append(counts >= max(least, int(counts.max()) // 64), False)
-        at = np.flatnonzero(frequent[bins])
+        at = np.flatnonzero(frequent.take(bins))
+        own, a, b = bins.take(at), left.take(at), right.take(at)
         pair = np.zeros((2, _BINS), dtype=np.int32)
-        pair[0, bins[at]], pair[1, bins[at]] = left[at], right[at]
-        at = at[(pair[0, bins[at]] == left[at]) & (pair[1, bins[at]] == right[at])]
+        pair[0, own], pair[1, own] = a, b
+        same = np.flatnonzero((pair[0].take(own) == a) & (pair[1].take(own) == b))
+        at, own = at.take(same), own.take(same)
         start = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, at, 0))
-        at = at[(at - start) % 2 == 0]
-        used = np.flatnonzero(np.bincount(bins[at], minlength=_BINS) >= least)
+        apart = np.flatnonzero((at - start) & 1 == 0)
+        at, own = at.take(apart), own.take(apart)
+        used = np.flatnonzero(np.bincount(own, minlength=_BINS) >= least)
         if not len(used):
             break
         number = np.zeros(_BINS, dtype=np.int32)
         number[used] = next_rule + np.arange(len(used))
-        symbols = number[bins[at]]
+        symbols = number.take(own)
         at, symbols = at[symbols > 0], symbols[symbols > 0]
         rules.append(pair[:, used].T)
         next_rule += len(used)
@@ -128,11 +140,14 @@ def spell(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarray
 class WordEncoder:
     """Ids of whole texts by the tokenizers library, which sees each distinct word once.
 
-    The byte-level split pattern never joins characters across a space that
-    stands alone, so the ids of a text are those of its words, each with the
-    space before it. New words go to the library many at a time; the tokens
-    that begin with a space tell them apart again. A text with runs of white
-    space goes to the library whole.
+    The byte-level split pattern lets no piece begin before a space or line
+    end and go on after it, unless white space comes before. So the ids of a
+    text are those of its words, each with the one space or line end before it.
+    Of new words, plain ones go straight to the library's model, as splitting
+    them would cost about as much as their ids. Others go to the library many at
+    a time; the tokens that begin with a space or line end tell them apart again.
+    A text where three characters of white space meet, or two at its end, goes
+    to the library whole.
     """
 
     def __init__(self, definition: str) -> None:
@@ -140,32 +155,58 @@ class WordEncoder:
         self.library, self.known = Tokenizer.from_str(definition), {}
         self.library.encode_special_tokens = True
         self.size = self.library.get_vocab_size()
-        self.spaced = np.array([(self.library.id_to_token(i) or "").startswith(_SPACE) for i in range(self.size)])
+        self.opening = np.array([(self.library.id_to_token(i) or "").startswith(_OPENING) for i in range(self.size)])
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("i", e.ids).tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: set[str]) -> None:
-        last = [w for w in words if not w or w[-1].isspace()]  # only found at the end of a text
-        self.known.update(zip(last, self._ids([" " + w for w in last])))
-        words = list(words.difference(last))
+    def _learn(self, words: list[str]) -> None:
+        known, marks, tokenize, others = self.known, {"": b""}, self.library.model.tokenize, []
+        for word in words:
+            if not (plain := _PLAIN.fullmatch(word)):
+                others.append(word)
+                continue
+            letters, tail = plain.groups()
+            if (ids := known.get(letters)) is None:
+                piece = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_SPELLED)
+                ids = array("i", [t.id for t in tokenize(_OPENING[0] + piece)]).tobytes()
+            if tail not in marks:
+                (marks[tail],) = self._ids([tail])
+            known[word] = ids + marks[tail]
+        words = others
+        open_end = [w for w in words if not w or w[-1].isspace()]  # white space that the next word could join
+        self.known.update(zip(open_end, self._ids([w if w[:1] == "\n" else " " + w for w in open_end])))
+        words = [w for w in words if w and not w[-1].isspace()]
         for start in range(0, len(words), 500):
             some = words[start : start + 500]
-            (ids,) = self._ids([" " + " ".join(some)])
-            at = (4 * np.flatnonzero(self.spaced[np.frombuffer(ids, dtype=np.int32)])).tolist()
+            (ids,) = self._ids([(" " + " ".join(some)).replace(" \n", "\n")])
+            at = (4 * np.flatnonzero(self.opening[np.frombuffer(ids, dtype=np.int32)])).tolist()
             self.known.update(zip(some, (ids[i:j] for i, j in zip(at, [*at[1:], len(ids)])), strict=True))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        whole = [t for t in texts if _RUN.search(t)]
-        done = dict(zip(whole, self._ids(whole)))
-        words = [t.split(" ") if t not in done else [] for t in texts]
-        heads = self._ids([w.pop(0) if w else "" for w in words])
-        new = set().union(*words).difference(self.known)
+    def _spell(self, words: list[str]) -> list[bytes]:
+        """The ids of each of the distinct ``words``."""
+        new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > REMEMBERED:
             self.known = dict(islice(self.known.items(), REMEMBERED // 2))  # common words are met early
-            new = set().union(*words).difference(self.known)
+            new = [w for w in words if w not in self.known]
         self._learn(new)
-        return [done.get(t) or head + b"".join(map(self.known.__getitem__, w)) for t, head, w in zip(texts, heads, words)]
+        return list(map(self.known.__getitem__, words))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        runs = pc.match_substring_regex(pa.array(texts, pa.large_string()), _RUN).to_pylist()
+        heads = [t if run else _HEAD.match(t)[0] for t, run in zip(texts, runs)]
+        rests = [t[len(h) :].replace("\n", " \n") for t, h in zip(texts, heads)]
+        words = pc.split_pattern(pa.array(["".join(rests)], pa.large_string()), " ").values[1:].dictionary_encode()
+        spelled = self._spell(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        at = words.indices.to_numpy()
+        sizes = np.fromiter(map(len, spelled), dtype=np.int64, count=len(spelled)) // 4
+        begins, n = np.cumsum(sizes) - sizes, sizes[at]
+        ends = np.concatenate([[0], np.cumsum(n)])
+        places = np.repeat((begins[at] - ends[:-1]).astype(np.int32), n)
+        places += np.arange(len(places), dtype=np.int32)
+        ids = np.frombuffer(b"".join(spelled), dtype=np.int32)[places]
+        cuts = ends[np.cumsum([0] + [r.count(" ") for r in rests])].tolist()
+        return [head + ids[i:j].tobytes() for head, i, j in zip(self._ids(heads), cuts, cuts[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -198,15 +239,17 @@ def write_token_blocks(docs: DataFrame, definition: str, path: str, end_id: int)
         layout = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("size", pa.int64()), ("doc_ids", long), ("ends", long), ("first_rule", pa.int32()),
                             ("rules", pa.binary()), ("lengths", pa.binary()), ("symbols", pa.binary())])
         for batch in batches:
-            for start in range(0, batch.num_rows, 200):
-                some = batch.slice(start, 200)
+            filled = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(), dtype=np.int64) // LOOKED_UP
+            cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), batch.num_rows]
+            for start, stop in zip(cuts, cuts[1:]):
+                some = batch.slice(start, stop - start)
                 for doc, own in zip(some.column(0).to_pylist(), encoder.encode(some.column(1).to_pylist())):
                     ids.append(doc)
                     parts += own, end
                     size += len(own) // 4 + 1
-                if size >= BLOCK_IDS:
-                    yield block()
-                    ids, parts, size, number = [], [], 0, number + 1
+                    if size >= BLOCK_IDS:
+                        yield block()
+                        ids, parts, size, number = [], [], 0, number + 1
         if ids:
             yield block()
 

@@ -313,6 +313,20 @@ def test_ids_of_words_are_those_of_the_whole_text(monkeypatch):
         assert [list(memoryview(ids).cast("i")) for ids in encoder.encode(texts)] == want
 
 
+def test_known_words_of_paragraphs_are_not_encoded_again():
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = token_blocks.WordEncoder(f.read())
+    ids, seen = encoder._ids, []
+    encoder.encode(["Some words.\n\nOther words, then\nmore."])
+    encoder._ids = lambda texts: seen.extend(texts) or ids(texts)
+    text = "Some words, then words.\n\nOther words.\nmore."
+    assert encoder.encode([text]) == ids([text]) and seen == ["Some"]
+    assert encoder.encode([]) == [] and encoder.encode([""]) == [b""]
+    r, parts = random.Random(13), ["Word", "État", "же", "λόγος", "naïve", "ſß", "3", ".", ",", "?!", "'s", "\n", "\n", " ", " ", " ", "\r"]
+    texts = ["".join(r.choice(parts) for _ in range(r.randrange(30))) for _ in range(3000)]
+    assert encoder.encode(texts) == ids(texts)
+
+
 def test_unlike_texts_with_one_id_are_both_kept(spark):
     """Made-up texts: an id that a page had before and after a rewrite, and near copies of each version."""
     r = random.Random(12)
