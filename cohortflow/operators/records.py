student_dossier: exchange rows once, by student

Symptom: Building the dossiers moved about five times the size of the tables over the network.
Evidence: Rows were exchanged by all columns to count equal ones, then again by student, as one-entry arrays, to gather them: 215 and 319 MB over 0.10 GB of tables.
Fix: Rows are placed by student at once. Equal rows are counted where they lie, over sorted rows, which can spill, instead of in a hash table.
Effect: at 1 GB of input CPU 1287 -> 889 s, shuffle 5.35 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 18 -> 30 s, peak JVM execution memory of a task 604 -> 336 MB; at 6 GB of input CPU 5792 -> 3117 s, shuffle 31.78 -> 12.78 GB, spill 13.72 -> 0.00 GB, read 6.29 -> 6.29 GB, longest task 41 -> 32 s, peak JVM execution memory of a task 940 -> 336 MB; with hot keys, at 1 GB of input CPU 1076 -> 506 s, shuffle 5.35 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 604 -> 336 MB.

@@ -69,7 +69,10 @@ def student_dossier(registers: DataFrame, corrections: DataFrame) -> DataFrame:
         "source": F.lit("register"), "action": F.lit(None).cast("string"), "correction_id": F.lit(None).cast("long"),
     })
     rows = stored.unionByName(corrections.withColumn("source", F.lit("correction"))).where(F.col("ele_id").isNotNull())
-    return (
-        rows.groupBy("ele_id", *entry).agg(F.count(F.lit(1)).alias("copies"))
-        .groupBy("ele_id").agg(F.sort_array(F.collect_list(F.struct(*entry, "copies"))).alias("records"))
-    )
+    # One exchange by student serves both steps: equal rows lie side by side once sorted, and the first stands for all.
+    equal = Window.partitionBy("ele_id", *entry).orderBy("ele_id")
+    counted = rows.repartition("ele_id").select(
+        "ele_id", *entry, F.count(F.lit(1)).over(equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("copies"),
+        F.row_number().over(equal).alias("place"),
+    ).where("place = 1")
+    return counted.groupBy("ele_id").agg(F.sort_array(F.collect_list(F.struct(*entry, "copies"))).alias("records"))

@@ -119,3 +119,8 @@ def test_report_shuffles_student_rows_once(built):
     assert exchanges, "no exchange found"
     by_student = [a for a in exchanges if "ele_id" in a]
     assert len(by_student) == 1, by_student
+
+
+def test_dossiers_exchange_rows_once(built):
+    plan = plan_of(built["student_dossier"][0])
+    assert re.findall(r"Exchange\s*\nInput \[\d+\]: [^\n]*\nArguments: (\w+\(\w+)", plan) == ["hashpartitioning(ele_id"]

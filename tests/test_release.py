@@ -116,3 +116,20 @@ def test_dossiers_hold_every_row_once(spark, sf_dir, odd_dir, which):
     for r in dossiers[:500]:
         keys = [tuple((v is not None, v.encode() if isinstance(v, str) else v or 0) if not hasattr(v, "year") else (True, v) for v in x) for x in r.records]
         assert keys == sorted(keys) and len(set(keys)) == len(keys)
+
+
+def test_dossiers_count_equal_rows_and_keep_missing_values(spark):
+    from cohortflow.operators.records import student_dossier
+
+    held = [("primary", 2020, 1, 7, "France", 21, 3), ("primary", 2020, 1, 7, "france", 21, 3), ("secondary", None, 1, None, None, None, None), ("primary", 2020, None, 7, "France", 21, 3)]
+    registers = spark.createDataFrame(held * 3 + held[:1], "register string, school_year_start int, ele_id long, com_id int, pays_res string, grade_code int, loaded_at int")
+    sent = [(5, "primary", 2020, 1, 7, "France", 21, "upsert", 3), (None, None, None, 2, None, None, None, None, None)]
+    feed = spark.createDataFrame(sent * 2, "correction_id long, register string, school_year_start int, ele_id long, com_id int, pays_res string, "
+                                 "grade_code int, action string, recorded_at int")
+    got = {r.ele_id: [tuple(x) for x in r.records] for r in student_dossier(registers, feed).collect()}
+    assert got == {
+        1: [(None, "register", "secondary", None, None, None, None, None, None, 3), (3, "correction", "primary", 2020, 7, "France", 21, "upsert", 5, 2),
+            (3, "register", "primary", 2020, 7, "France", 21, None, None, 4), (3, "register", "primary", 2020, 7, "france", 21, None, None, 3)],
+        2: [(None, "correction", None, None, None, None, None, None, None, 2)],
+    }
+    assert student_dossier(registers.limit(0), feed.limit(0)).count() == 0
