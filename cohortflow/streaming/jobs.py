register_correction_stream: write partitions without sorting rows first

Symptom: Writing the corrected registers spilled to disk, and more so the larger the registers.
Evidence: Over 0.29 GB of tables, on 6 cores with 5.4 GB of heap, both writes of the tables spilled, 355 MB in all. Each task held and sorted all its rows (up to 520 MB) by register and school year.
Fix: A task keeps a file open for each of up to 16 partitions and passes rows on as they come. Only rows of further partitions are sorted.
Effect: at 1 GB of input CPU 1152 -> 992 s, shuffle 2.14 -> 2.14 GB, spill 0.66 -> 0.00 GB, read 3.68 -> 3.68 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 738 -> 101 MB; at 6 GB of input CPU 4515 -> 3837 s, shuffle 25.78 -> 25.78 GB, spill 9.64 -> 0.00 GB, read 21.49 -> 21.49 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 906 -> 303 MB; with hot keys, at 1 GB of input CPU 1111 -> 986 s, shuffle 2.14 -> 2.14 GB, spill 0.66 -> 0.00 GB, read 3.68 -> 3.68 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 738 -> 101 MB.

@@ -49,6 +49,8 @@ HEADCOUNT_SCHEMA = T.StructType(
 
 #: How the corrected registers are laid out.
 PARTITIONS = ["register", "school_year_start"]
+#: Partitions for which a task keeps files open at once; it sorts only the rows of further ones.
+OPEN_PARTITIONS = 16
 
 
 @contextmanager
@@ -64,6 +66,22 @@ def _rocksdb_state(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Tables written inside get a file per task and partition as ever, but tasks need not hold and sort their rows first.
+
+    A number of open files that the session sets itself is kept.
+    """
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    if int(before) == 0:
+        spark.conf.set(key, OPEN_PARTITIONS)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def stream_folder(spark: SparkSession, job: str, output_root: str | None, *identity: str) -> str:
     """Folder holding a stream job's checkpoint and tables, stable for the same inputs."""
     root = (output_root or f"{st.shared_root(spark)}/cohortflow").rstrip("/")
@@ -253,11 +271,13 @@ def register_correction_stream(
                 here = [(F.col("register") == t.register) & (F.col("school_year_start") == t.school_year_start) for t in touched]
                 current = spark.read.schema(schema).parquet(tables).where(reduce(or_, here, F.lit(False)))
             merged = cr.merge_corrections(current, batch).hint("rebalance", *map(F.col, PARTITIONS))
-            changed = st.publish_once(spark, merged, f"{folder}/changed", f"{batch_id:012d}", PARTITIONS)
+            with _unsorted_writes(spark):
+                changed = st.publish_once(spark, merged, f"{folder}/changed", f"{batch_id:012d}", PARTITIONS)
         finally:
             batch.unpersist()
         writer = spark.read.schema(schema).parquet(changed).write.partitionBy(*PARTITIONS)
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(tables)
+        with _unsorted_writes(spark):
+            writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(tables)
 
     source = read_stream(spark, data_dir, "register_corrections", max_files_per_trigger)
     with _rocksdb_state(spark):
