@@ -145,6 +145,20 @@ def broader(entity: Column) -> Column:
     )
 
 
+def near_copies(texts: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of near copies among ``texts`` (``node`` and its ``least`` shingle hashes): each text and the first of a band.
+
+    Most bands hold one text, so only hashes are exchanged to find those that hold more. Shingles are looked up for these.
+    """
+    bands = F.array(*(F.xxhash64(F.lit(i), F.col("least")[i], F.col("least")[i + 1]) for i in range(0, len(_ORDERS), 2)))
+    placed = texts.select("node", F.explode(bands).alias("band"))
+    heads = placed.groupBy("band").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1").select("band", "head")
+    known = heads.join(texts.select(F.col("node").alias("head"), F.col("least").alias("head_least")), "head")
+    met = placed.join(known, "band").where("node <> head").select("node", "head", "head_least").join(texts.select("node", "least"), "node")
+    same = F.size(F.filter(F.zip_with("least", "head_least", lambda a, b: a == b), lambda x: x))
+    return met.where(same >= _ALIKE).select(F.col("node").alias("a"), F.col("head").alias("b"))
+
+
 def copy_groups(docs: DataFrame) -> DataFrame:
     """``node`` (the hash of a text) and ``group`` of each text that has copies or near copies."""
     words = F.split(F.lower(whole_text()), r"[^\p{L}]+")
@@ -159,12 +173,7 @@ def copy_groups(docs: DataFrame) -> DataFrame:
         hashes.select("node", F.array(*map(least, _ORDERS)).alias("least"))
         .groupBy("node").agg(F.first("least").alias("least"), F.count("*").alias("n"))
     )
-    bands = F.array(*(F.xxhash64(F.lit(i), F.col("least")[i], F.col("least")[i + 1]) for i in range(0, len(_ORDERS), 2)))
-    placed = texts.select("node", "least", F.explode(bands).alias("band"))
-    heads = placed.groupBy("band").agg(F.min(F.struct("node", "least")).alias("head"), F.count("*").alias("n")).where("n > 1")
-    same = F.size(F.filter(F.zip_with("least", "head.least", lambda a, b: a == b), lambda x: x))
-    edges = placed.join(heads, "band").where((F.col("node") != F.col("head.node")) & (same >= _ALIKE))
-    near = connected_components(edges.select(F.col("node").alias("a"), F.col("head.node").alias("b")))
+    near = connected_components(near_copies(texts))
     exact = texts.where("n > 1").select("node", F.col("node").alias("root"))
     return reliable(near.union(exact).groupBy("node").agg(F.min("root").alias("group")))
 
@@ -220,7 +229,7 @@ def disclosing_spans(docs: DataFrame, threshold: float, contexts: int) -> DataFr
     )
     found = (
         holders.select("group", F.explode(F.array_distinct(outside(F.col("entities"))["value"])).alias("word"))
-        .distinct().withColumn("__word", F.xxhash64("word")).join(counts, "__word").drop("__word")
+        .distinct().join(counts, F.xxhash64("word") == F.col("__word")).drop("__word")
     )
     held = levels.join(judged.select("entity").distinct(), "entity", "left_semi").select("group", "entity").distinct().join(known, "entity")
     own = F.log(total / F.col("n_entity"))
@@ -231,9 +240,9 @@ def disclosing_spans(docs: DataFrame, threshold: float, contexts: int) -> DataFr
         .where(F.col("both") >= contexts)
         .where(F.log(total * F.col("both") / (F.col("n_entity") * F.col("n_word"))) >= threshold * own)
     )
-    revealed = judged.join(pairs, "entity").groupBy("node").agg(F.collect_set("word").alias("words"))
+    revealed = reliable(judged.join(pairs, "entity").groupBy("node").agg(F.collect_set("word").alias("words")))
     spans = F.filter(outside(F.col("entities")), lambda w: F.array_contains("words", w["value"]))
-    return holders.join(revealed, "node").select("node", spans.alias("disclosing"))
+    return possibly_among(holders, revealed).join(revealed, "node").select("node", spans.alias("disclosing"))
 
 
 def outside(entities: Column) -> Column:

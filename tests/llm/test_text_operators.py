@@ -32,6 +32,8 @@ from cohortflow.llm import (
 from cohortflow.llm.common import WHITE_SPACE, tokenizer_file
 from cohortflow.llm.components import connected_components
 
+from ..test_plans import plan_of
+
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard string, _row string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -519,6 +521,30 @@ def test_names_disclose_entities_anywhere_in_a_document(spark):
     assert "Zorblat" not in disclosure.sanitise(found).where("doc_id = 0").first().text
 
 
+def test_words_are_counted_once_for_each_group_of_copies(spark, docs):
+    """Null, empty and repeated texts count as well."""
+    groups = disclosure.copy_groups(docs)
+    counts, total = disclosure.words_of_texts(docs, groups)
+    group_of = {r.node: r.group for r in groups.collect()}
+    held = defaultdict(set)
+    nodes = docs.select(F.xxhash64(F.coalesce("text", F.lit(""))).alias("node"), F.lower(F.coalesce("text", F.lit(""))).alias("text"))
+    members = nodes.select("node", F.explode(F.array_distinct(F.split("text", r"[^\p{L}]+"))).alias("word")).select("node", F.xxhash64("word").alias("word"))
+    for r in members.collect():
+        held[r.word].add(group_of.get(r.node, r.node))
+    assert len(group_of) > 10 and {r["__word"]: r.n_word for r in counts.collect()} == {w: len(g) for w, g in held.items()}
+    assert total == len({group_of.get(r.node, r.node) for r in nodes.collect()})
+
+
+def test_near_copies_are_met_by_hashes_alone(spark):
+    """Texts that share a band with its first text and agree in eight hashes; rows exchanged by band hold no hashes of shingles but the first text's."""
+    first = list(range(12))
+    texts = spark.createDataFrame([(5, first), (-3, first[:8] + [90] * 4), (7, first[:7] + [91] * 5), (9, [92] * 12), (None, None)], "node long, least array<int>")
+    pairs = disclosure.near_copies(texts)
+    assert {tuple(r) for r in pairs.collect()} == {(5, -3)}
+    inputs = re.findall(r"\) Exchange\s*\nInput \[\d+\]: ([^\n]*)\nArguments: hashpartitioning\(band", plan_of(pairs))
+    assert inputs and not any(re.search(r"\bleast#", columns) for columns in inputs)
+
+
 def test_queries_and_stages_run_on_odd_tables(spark, odd_dir):
     import corpus_pipeline
 
